@@ -12,7 +12,6 @@ from holdfast.operators.reshape import side_by_side
 from holdfast.operators.versions import current_snapshots
 from holdfast.sources.inputs import RawTables
 from holdfast.sources.workspace import Workspace
-from holdfast.threads import run_concurrently
 
 
 def headline_figures(raw: RawTables) -> DataFrame:
@@ -42,5 +41,5 @@ def explore(raw: RawTables, workspace: Workspace) -> DataFrame:
         "win_back_rate": withdrawals.win_backs(raw.withdrawals, raw.accounts),
         "lifetime_stats": accounts.lifetimes(raw.accounts),
     }
-    run_concurrently(workspace.spark, lambda name: workspace.table(f"report/{name}").replace(report[name]), list(report))
+    workspace.replace_tables("report", report)
     return workspace.table("report/headline").read()

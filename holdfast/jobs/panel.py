@@ -20,11 +20,17 @@ from holdfast.sources.workspace import Workspace
 log = logging.getLogger(__name__)
 
 
+def panel_notes(policy: LabelPolicy) -> dict[str, object]:
+    """How a panel was labelled. It is stored with the panel."""
+    return {"policy": repr(policy)}
+
+
 def prepare_panel(raw: RawTables, workspace: Workspace, policy: LabelPolicy = STRICT) -> dict[str, int]:
     """Replace the stored panel, and return how many labels were backfilled and what was removed."""
     outcomes = labels.resolve_outcomes(pinned(labels.churn_evidence(raw, policy)), policy)
     labelled = labels.label_snapshots(raw.snapshots, labels.month_labels(outcomes))
-    workspace.panel.replace(labelled.where(~labels.is_idle(policy)).select(schemas.PANEL.names))
+    panel = labelled.where(~labels.is_idle(policy)).select(schemas.PANEL.names)
+    workspace.panel.replace(panel, panel_notes(policy))
 
     # The idle rows are the remainder, which saves a second pass over the snapshots.
     counts, panel_rows = count_outcomes(outcomes).first(), workspace.panel.read().count()
@@ -53,7 +59,7 @@ def refresh_panel(raw: RawTables, workspace: Workspace, policy: LabelPolicy = ST
     months = sorted(period for (period,) in changes.select("period_int").distinct().collect())
     if months:
         refreshed = apply_changes(stored.where(F.col("period_int").isin(months)), changes, ACCOUNT_MONTH)
-        panel.replace_partitions(refreshed, cleared=months)
+        panel.replace_partitions(refreshed, cleared=months, notes=panel_notes(policy))
     log.info("Refreshed %d months of the panel in %s", len(months), panel.root)
     return changes.select(
         *ACCOUNT_MONTH, "merge_action", F.col("old.churn").alias("old_churn"), F.col("new.churn").alias("new_churn")

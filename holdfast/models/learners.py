@@ -8,25 +8,28 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from holdfast.columns import MODEL_FEATURES
 from holdfast.models.model import ChurnModel, feature_encoder
 from holdfast.models.training_set import TrainingSet
 from holdfast.operators.reshape import each_value
-from holdfast.sources.scratch import shared_folder
+from holdfast.sources.scratch import pinned
 
 # Lies below every real value, so that a tree can split the missing values off from the rest.
 MISSING = -1e30
 
+TREES_PER_CHECKPOINT = 20
+
 
 class Learner(ABC):
     """Fits a :class:`ChurnModel`. To use another Spark ML classifier, subclass this and return it."""
 
     @abstractmethod
     def estimator(self, training: TrainingSet) -> Estimator:
-        """A classifier that reads ``features`` and ``churn`` and whose model writes ``probability``."""
+        """A classifier that gives probabilities, or a regressor, of ``churn`` on ``features``."""
 
     def inputs(self, training: TrainingSet, features: Sequence[str]) -> dict[str, str]:
         """For each feature, the SQL expression that the classifier sees in its place."""
@@ -36,9 +39,10 @@ class Learner(ABC):
         """Fit on all of ``training``, rows with null features included."""
         if not training.n_rows:
             raise ValueError("There are no rows in the training months")
-        shared_folder(training.rows.sparkSession)
         encoder = feature_encoder(self.inputs(training, features))
-        encoded = encoder.transform(training.in_fixed_order(features)).select("churn", "features")
+        # Hundreds of jobs read these rows. Pinned, they survive a lost executor in the same order, and
+        # no task has to carry the plan that made them.
+        encoded = pinned(encoder.transform(training.in_fixed_order(features)).select("churn", "features"))
         return ChurnModel(PipelineModel([*encoder.stages, self.estimator(training).fit(encoded)]))
 
 
@@ -73,12 +77,17 @@ class BoostedTrees(Learner):
             subsamplingRate=self.row_sample,
             featureSubsetStrategy=str(float(self.column_sample)),
             seed=self.seed,
+            checkpointInterval=TREES_PER_CHECKPOINT,
         )
 
 
 @dataclass(frozen=True)
 class RandomForest(Learner):
-    """A random forest whose leaves are large enough to estimate a rare event."""
+    """A random forest that averages the churn rates of its leaves.
+
+    It regresses on the 0/1 label, which picks the same splits as the Gini index. MLlib's classifier merges
+    leaves that vote for the same class, and with an event this rare that would leave nothing but stumps.
+    """
 
     trees: int = 100
     depth: int = 6
@@ -86,7 +95,7 @@ class RandomForest(Learner):
     seed: int = 1
 
     def estimator(self, training: TrainingSet) -> Estimator:
-        return RandomForestClassifier(
+        return RandomForestRegressor(
             labelCol="churn",
             numTrees=self.trees,
             maxDepth=self.depth,

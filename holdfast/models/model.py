@@ -54,7 +54,8 @@ class ChurnModel:
 
     def score(self, rows: DataFrame, output: str = "prob") -> DataFrame:
         """Add each row's churn probability. Works on streams, and needs neither a label nor a shuffle."""
-        probability = vector_to_array(F.col("probability"))[1]
+        is_regressor = not self.classifier.hasParam("probabilityCol")
+        probability = F.col("prediction") if is_regressor else vector_to_array(F.col("probability"))[1]
         return self.pipeline.transform(rows).select(*rows.columns, probability.alias(output))
 
     def loss_per_tree(self, rows: DataFrame) -> list[float]:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -17,11 +18,10 @@ from holdfast.threads import Item, Result, run_concurrently
 
 # Boosting runs three short jobs per tree. Below the first size a task costs more to start than to run;
 # above the second its cached rows no longer fit comfortably in memory.
-MIN_ROWS_PER_TASK = 20_000
+MIN_ROWS_PER_TASK = 15_000
 MAX_ROWS_PER_TASK = 500_000
 
 MAX_CONCURRENT_FITS = 16
-TASKS_PER_CORE = 6
 
 
 class MonthCount(NamedTuple):
@@ -31,19 +31,24 @@ class MonthCount(NamedTuple):
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Feature rows with a ``churn`` label. They are read several times, so they should be stored or pinned."""
+    """Feature rows with a ``churn`` label, and the ``cores`` that a fit on them may count on.
+
+    The rows are read several times, so they should be stored or pinned.
+    """
 
     rows: DataFrame
     counts: Mapping[int, MonthCount]
+    cores: int
 
     @classmethod
     def of(cls, rows: DataFrame) -> TrainingSet:
         by_month = rows.groupBy("period_int").agg(F.count("*"), F.sum("churn")).collect()
-        return cls(rows, {period: MonthCount(n_rows, churners) for period, n_rows, churners in sorted(by_month)})
+        counts = {period: MonthCount(n_rows, churners) for period, n_rows, churners in sorted(by_month)}
+        return cls(rows, counts, rows.sparkSession.sparkContext.defaultParallelism)
 
     def during(self, months: Months) -> TrainingSet:
         counts = {period: self.counts[period] for period in months if period in self.counts}
-        return TrainingSet(self.rows.where(in_months(months)), counts)
+        return replace(self, rows=self.rows.where(in_months(months)), counts=counts)
 
     @property
     def n_rows(self) -> int:
@@ -63,26 +68,20 @@ class TrainingSet:
 
     @property
     def n_tasks(self) -> int:
-        worthwhile = min(self._cores, self.n_rows // MIN_ROWS_PER_TASK)
+        worthwhile = min(self.cores, self.n_rows // MIN_ROWS_PER_TASK)
         return max(1, worthwhile, math.ceil(self.n_rows / MAX_ROWS_PER_TASK))
 
-    @property
-    def _cores(self) -> int:
-        return self.rows.sparkSession.sparkContext.defaultParallelism
-
     def in_fixed_order(self, features: Sequence[str]) -> DataFrame:
-        """The label and ``features``, partitioned and sorted by key.
-
-        MLlib samples rows and pairs them with their running predictions by position. A fixed order makes
-        a fit repeatable, and lets a partition that is recomputed after a lost executor line up again.
-        """
+        """The label and ``features`` in key order. MLlib samples rows by position, so this makes a fit repeatable."""
         needed = self.rows.select(*ACCOUNT_MONTH, "churn", *features)
         return needed.repartition(self.n_tasks, *ACCOUNT_MONTH).sortWithinPartitions(*ACCOUNT_MONTH)
 
-    def run_fits(self, fit: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
-        """``fit(item)`` for every item, where each fit is about as large as this set.
+    def run_fits(self, fit: Callable[[TrainingSet, Item], Result], items: Sequence[Item]) -> list[Result]:
+        """``fit(this set, item)`` for every item.
 
-        Small fits run side by side to keep the cores busy; a fit that fills the cluster runs alone.
+        Small fits spend most of their time between jobs, so they share the cores and run side by side.
+        A fit that fills the cluster runs alone.
         """
-        at_once = max(1, min(MAX_CONCURRENT_FITS, TASKS_PER_CORE * self._cores // self.n_tasks))
-        return run_concurrently(self.rows.sparkSession, fit, items, at_once)
+        shared = replace(self, cores=self.cores // max(len(items), 1))
+        at_once = max(1, min(MAX_CONCURRENT_FITS, 4 * self.cores // shared.n_tasks))
+        return run_concurrently(self.rows.sparkSession, partial(fit, shared), items, at_once)

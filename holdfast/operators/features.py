@@ -19,17 +19,17 @@ from holdfast.functions.dates import months_elapsed, parse_day
 from holdfast.functions.numeric import indicator, ratio_or_zero
 from holdfast.operators.versions import first_per_key
 
-Statistic = Callable[[Column], Column]
+Statistic = Callable[[Column, WindowSpec], Column]
 
 STATISTICS: Mapping[str, Statistic] = {
-    "mean": F.avg,
-    "std": F.stddev_samp,
-    "var": F.var_samp,
-    "min": F.min,
-    "max": F.max,
-    "sum": F.sum,
-    "count": F.count,
-    "median": lambda values: F.percentile(values, 0.5),
+    "mean": lambda values, window: F.avg(values).over(window),
+    "std": lambda values, window: F.stddev_samp(values).over(window),
+    "var": lambda values, window: F.var_samp(values).over(window),
+    "min": lambda values, window: F.min(values).over(window),
+    "max": lambda values, window: F.max(values).over(window),
+    "sum": lambda values, window: F.sum(values).over(window),
+    "count": lambda values, window: F.count(values).over(window),
+    "median": lambda values, window: F.percentile(values, 0.5).over(window),
 }
 
 
@@ -52,8 +52,11 @@ def add_tenure(panel: DataFrame, accounts: DataFrame) -> DataFrame:
     and otherwise from its first contract; it is null before that start. The dimension knows only the latest
     renewal, so the months before it look as if the account had never renewed.
     """
-    trial_start = _first_month_without_contract().over(_whole_history())
-    return _add_contract_ages(panel.withColumn("_trial_start", trial_start), accounts)
+    return _add_contract_ages(_add_trial_start(panel), accounts)
+
+
+def _add_trial_start(panel: DataFrame) -> DataFrame:
+    return panel.withColumn("_trial_start", _first_month_without_contract().over(_whole_history()))
 
 
 def _add_contract_ages(rows: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -101,7 +104,7 @@ def add_rolling(
     """Add statistics of each measure over the account's last ``months`` rows, this one included.
 
     The window counts rows, so it reaches across gaps, and nulls are skipped. ``statistics`` names entries
-    of :data:`STATISTICS` or maps new names to aggregate functions. With ``deltas``, a mean is followed by
+    of :data:`STATISTICS` or maps new names to functions like those. With ``deltas``, a mean is followed by
     the row's distance from it.
     """
     if not isinstance(statistics, Mapping):
@@ -110,21 +113,22 @@ def add_rolling(
     added = {}
     for measure in measures:
         value = F.col(measure)
-        for name, aggregate in statistics.items():
-            rolled = added[rolling_name(measure, name, months)] = aggregate(value).over(recent)
+        for name, statistic in statistics.items():
+            rolled = added[rolling_name(measure, name, months)] = statistic(value, recent)
             if deltas and name == "mean":
                 added[rolling_name(measure, "mean_delta", months)] = value - rolled
     return rows.withColumns(added)
 
 
-def _add_activity_features(rows: DataFrame) -> DataFrame:
-    featured = add_rolling(add_ratios(rows), columns.ROLLED, ["mean"])
-    return featured.select(*columns.ROW_IDENTITY, *columns.CANDIDATE_FEATURES)
+def _finish_features(rows: DataFrame, accounts: DataFrame) -> DataFrame:
+    """All features of rows that know their trial start. The join comes last because it forgets the month order."""
+    rolled = add_rolling(add_ratios(rows), columns.ROLLED, ["mean"])
+    return _add_contract_ages(rolled, accounts).select(*columns.ROW_IDENTITY, *columns.CANDIDATE_FEATURES)
 
 
 def build_features(panel: DataFrame, accounts: DataFrame) -> DataFrame:
     """The feature table: one row per panel row, with its keys, its label and the 65 candidate features."""
-    return _add_activity_features(add_tenure(panel, accounts))
+    return _finish_features(_add_trial_start(panel), accounts)
 
 
 def build_month_features(panel: DataFrame, accounts: DataFrame, period: int) -> DataFrame:
@@ -136,8 +140,8 @@ def build_month_features(panel: DataFrame, accounts: DataFrame, period: int) ->
     )
     so_far = panel.where(F.col("period_int") <= period)
     recent = first_per_key(so_far, ["account_id"], [F.desc("period_int")], ROLLING_MONTHS)
-    aged = _add_contract_ages(recent.join(trial_starts, "account_id", "left"), accounts)
-    return _add_activity_features(aged).where(F.col("period_int") == period)
+    features = _finish_features(recent.join(trial_starts, "account_id", "left"), accounts)
+    return features.where(F.col("period_int") == period)
 
 
 def _mark_flips(panel: DataFrame) -> DataFrame:

@@ -9,21 +9,24 @@ from pyspark.sql import functions as F
 
 from holdfast.sources.scratch import pinned
 
+# A slice holds at most 2 ** 16 consecutive rows.
+SLICE_BITS = 16
+
 
 def running_totals(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
 ) -> DataFrame:
     """Add ``<amount>_so_far``, this row included, and ``<amount>_total`` within each group of ``by``.
 
-    A window over the group would sort all of it in one task. Here a range shuffle cuts the ordered rows
-    into even slices, each slice sums on its own, and a table with one row per group and slice supplies
-    what came before. The slices are checkpointed because their bounds are sampled and would move if
-    recomputed. ``order`` must leave no ties within a group.
+    A window over the group would sort all of it in one task. Here a distributed sort cuts the rows into
+    short slices, each slice sums on its own, and a table with one row per group and slice supplies what
+    came before. The slices are checkpointed because the sort samples its bounds, which would move if it
+    were recomputed. ``order`` must leave no ties within a group.
     """
-    ranged = rows.repartitionByRange(*by, *order)
-    sliced = pinned(ranged.withColumn("_slice", F.struct(*by, F.spark_partition_id().alias("_range"))))
+    slice_no = F.shiftright(F.monotonically_increasing_id(), SLICE_BITS).alias("_number")
+    sliced = pinned(rows.orderBy(*by, *order).withColumn("_slice", F.struct(*by, slice_no)))
 
-    slices = Window.partitionBy(*(f"_slice.{name}" for name in by)).orderBy("_slice._range")
+    slices = Window.partitionBy(*(f"_slice.{name}" for name in by)).orderBy("_slice._number")
     earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
     whole = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = (

@@ -16,6 +16,8 @@ from holdfast.operators.ordering import running_totals
 from holdfast.periods import Fold
 from holdfast.sources.scratch import pinned
 
+FOLD_SPLIT = ("fold", "split")
+
 
 def _outcome_counts(label: str) -> list[Column]:
     return [F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")]
@@ -178,7 +180,7 @@ def constant_baselines(fold_scores: DataFrame) -> DataFrame:
     training_rate = _in_split("train", prevalence).over(Window.partitionBy("fold"))
     logloss = prevalence * cross_entropy(F.lit(1), score) + (1 - prevalence) * cross_entropy(F.lit(0), score)
     return (
-        fold_scores.groupBy("fold", "split")
+        fold_scores.groupBy(*FOLD_SPLIT)
         .agg(F.count("*").alias("n_rows"), F.avg("churn").alias("prevalence"))
         .withColumn("baseline_score", F.coalesce(training_rate, F.lit(0.0)))
         .withColumns(
@@ -195,7 +197,7 @@ def constant_baselines(fold_scores: DataFrame) -> DataFrame:
 def fold_summary(fold_scores: DataFrame, training_months: int = Fold.training_months) -> DataFrame:
     """One row per fold, with the ROC and precision-recall areas of both splits beside their baselines."""
     return (
-        ranking_quality(fold_scores, ["fold", "split"])
+        ranking_quality(fold_scores, FOLD_SPLIT)
         .groupBy("fold")
         .agg(
             F.add_months("fold", training_months).alias("val_month"),

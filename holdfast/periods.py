@@ -49,6 +49,9 @@ class Months:
             yield period
             period = shift(period, 1)
 
+    def __len__(self) -> int:
+        return sum(1 for _ in self)
+
     def __str__(self) -> str:
         return f"{first_day(self.first):%Y-%m} to {first_day(self.last):%Y-%m}"
 

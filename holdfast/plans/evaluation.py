@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +10,6 @@ from holdfast.operators import campaign, curves, ranking
 from holdfast.sources.inputs import read_table
 from holdfast.sources.workspace import Workspace
 
-FOLD_SPLIT = ("fold", "split")
-
 
 def _fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "past_fold_scores")
@@ -37,12 +33,12 @@ def log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole ROC curve of every backtest fold and split."""
-    return ranking.roc_points(_fold_scores(spark, data_dir), FOLD_SPLIT)
+    return ranking.roc_points(_fold_scores(spark, data_dir), ranking.FOLD_SPLIT)
 
 
 def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole precision-recall curve of every backtest fold and split."""
-    return ranking.precision_recall_points(_fold_scores(spark, data_dir), FOLD_SPLIT)
+    return ranking.precision_recall_points(_fold_scores(spark, data_dir), ranking.FOLD_SPLIT)
 
 
 def baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +53,7 @@ def fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC-AUC and average precision per fold and split to within 0.005, from binned scores."""
-    return ranking.estimate_ranking_quality(_fold_scores(spark, data_dir), FOLD_SPLIT)
+    return ranking.estimate_ranking_quality(_fold_scores(spark, data_dir), ranking.FOLD_SPLIT)
 
 
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,9 +86,9 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaign.sweep_thresholds(_validation_scores(spark, data_dir), ["fold"])
 
 
-def threshold_spread(spark: SparkSession, data_dir: str, steps: Sequence[int] = range(0, 37, 2)) -> DataFrame:
+def threshold_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """How profit and return vary over the validation folds at thresholds from 0 to 0.36."""
-    return campaign.spread_across_folds(threshold_sweep(spark, data_dir), steps)
+    return campaign.spread_across_folds(threshold_sweep(spark, data_dir))
 
 
 def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,54 +10,45 @@ from pyspark.sql import functions as F
 from holdfast.columns import MODEL_FEATURES
 from holdfast.config import BACKTEST_FOLDS, BACKTEST_MONTHS, HOLDOUT_FOLD, TRAINING_MONTHS
 from holdfast.functions.dates import to_period
-from holdfast.jobs.backtest import Backtest
+from holdfast.jobs.backtest import BACKTEST_LEARNER, Backtest
 from holdfast.jobs.end_to_end import run_stages
 from holdfast.jobs.exports import read_predictions
 from holdfast.jobs.scoring import predict, score_and_export
-from holdfast.jobs.training import train_and_store
+from holdfast.jobs.training import train_and_store, training_notes
 from holdfast.models import experiments
-from holdfast.models.learners import BoostedTrees, Logistic, RandomForest
+from holdfast.models.learners import BoostedTrees, Learner, Logistic, RandomForest
 from holdfast.models.training_set import TrainingSet
 from holdfast.operators.ranking import calibration, ranking_quality
 from holdfast.operators.reshape import literal_rows, stack
 from holdfast.operators.splits import in_months
 from holdfast.periods import Months
-from holdfast.plans.features import derive_features
+from holdfast.plans.stages import derive_features, workspace_with_features
 from holdfast.sources.model_store import model_name
 from holdfast.sources.scratch import pinned
-from holdfast.sources.workspace import Workspace
-from holdfast.threads import run_concurrently
 
 HOLDOUT_MONTHS = Months(HOLDOUT_FOLD.start, HOLDOUT_FOLD.val.last)
 
 
-def workspace_with_features(spark: SparkSession, data_dir: str) -> Workspace:
-    """A new workspace in which the preparation and feature jobs have run."""
-    workspace = Workspace.scratch(spark)
-    run_stages(data_dir, workspace, ["panel", "features"])
-    return workspace
-
-
 def _labelled_features(spark: SparkSession, data_dir: str, months: Months) -> TrainingSet:
     return TrainingSet.of(pinned(derive_features(spark, data_dir).where(in_months(months))))
 
 
-def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_job(spark: SparkSession, data_dir: str, learner: BoostedTrees = BoostedTrees()) -> DataFrame:
     """Fit and store the boosted churn model on the training months, and return its loss after each tree."""
-    return train_and_store(workspace_with_features(spark, data_dir)).loss_history()
+    return train_and_store(workspace_with_features(spark, data_dir), learner=learner).loss_history()
 
 
-def scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every account month with the newest stored model, export the predictions and return them."""
+def scoring_job(spark: SparkSession, data_dir: str, learner: Learner = BoostedTrees()) -> DataFrame:
+    """Store a model, score every account month with the newest one, export the predictions and return them."""
     workspace = workspace_with_features(spark, data_dir)
-    train_and_store(workspace)
+    train_and_store(workspace, learner=learner)
     return score_and_export(workspace).predictions
 
 
-def raw_to_scores_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_to_scores_run(spark: SparkSession, data_dir: str, learner: Learner = BoostedTrees()) -> DataFrame:
     """Resume a run that stopped after its feature stage, and summarise the exported predictions by month."""
     workspace = workspace_with_features(spark, data_dir)
-    run_stages(data_dir, workspace)
+    run_stages(data_dir, workspace, learner=learner)
     predictions, by_month = read_predictions(workspace), ["month_period"]
     mean_scores = calibration(predictions, by_month, "y", "y_pred").select("month_period", "mean_score")
     return (
@@ -74,15 +65,15 @@ def raw_to_scores_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def score_with_named_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_with_named_model(spark: SparkSession, data_dir: str, learner: Learner = BoostedTrees()) -> DataFrame:
     """Store two monthly model versions and score the newest month with the older, by name, and the latest."""
     workspace = workspace_with_features(spark, data_dir)
     newer, older = model_name(datetime(2025, 1, 1)), model_name(datetime(2024, 12, 1))
     versions = {newer: Months.ending(202411, 6), older: Months.ending(202410, 6)}
     data = TrainingSet.of(workspace.features.read())
-    models = run_concurrently(spark, BoostedTrees().fit, [data.during(months) for months in versions.values()])
-    for name, model in zip(versions, models, strict=True):
-        workspace.models.save(name, model)
+    models = data.run_fits(lambda shared, months: learner.fit(shared.during(months)), list(versions.values()))
+    for (name, months), model in zip(versions.items(), models, strict=True):
+        workspace.models.save(name, model, training_notes(workspace, months, learner))
 
     unlabelled = data.rows.where(F.col("period_int") == max(data.counts)).drop("churn")
     return stack(
@@ -91,28 +82,27 @@ def score_with_named_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def walk_forward_backtest(spark: SparkSession, data_dir: str, learner: BoostedTrees = BACKTEST_LEARNER) -> DataFrame:
     """Refit the model for each of the 14 monthly folds and return its scores on both splits."""
     backtest = Backtest(workspace_with_features(spark, data_dir))
-    backtest.run()
+    backtest.run(learner=learner)
     return backtest.scores.read().select("fold", "account_id", "period_int", "split", "churn", "prob")
 
 
-def horizon_decay(spark: SparkSession, data_dir: str) -> DataFrame:
+def horizon_decay(spark: SparkSession, data_dir: str, learner: Learner = BoostedTrees(trees=300)) -> DataFrame:
     """How the first fold's model ages: its log loss in each of the 14 months after its training."""
     data = _labelled_features(spark, data_dir, BACKTEST_MONTHS)
-    return experiments.loss_by_horizon(data, BACKTEST_FOLDS[0].train, len(BACKTEST_FOLDS), BoostedTrees(trees=300))
+    return experiments.loss_by_horizon(data, BACKTEST_FOLDS[0].train, len(BACKTEST_FOLDS), learner)
 
 
-def train_validated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training and holdout loss after each of up to 300 trees, until the holdout month stops improving."""
-    data = _labelled_features(spark, data_dir, HOLDOUT_MONTHS)
-    return experiments.validate_boosting(data, HOLDOUT_FOLD, BoostedTrees(trees=300))
+def train_validated(spark: SparkSession, data_dir: str, learner: BoostedTrees = BoostedTrees(trees=300)) -> DataFrame:
+    """Training and holdout loss after each tree, until the holdout month stops improving."""
+    return experiments.validate_boosting(_labelled_features(spark, data_dir, HOLDOUT_MONTHS), HOLDOUT_FOLD, learner)
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, learner: Learner = BoostedTrees()) -> DataFrame:
     """The 59 features of the churn model, ranked by their share of its split gain."""
-    model = BoostedTrees().fit(_labelled_features(spark, data_dir, TRAINING_MONTHS))
+    model = learner.fit(_labelled_features(spark, data_dir, TRAINING_MONTHS))
     ranked = ((place, *gain) for place, gain in enumerate(model.split_gains(), start=1))
     return literal_rows(spark, ranked, "place int, feature string, n_splits int, importance double, mean_gain double")
 
@@ -124,25 +114,27 @@ def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return literal_rows(spark, coefficients.items(), "term string, coefficient double")
 
 
-def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_models(spark: SparkSession, data_dir: str, boosted: BoostedTrees = BoostedTrees()) -> DataFrame:
     """Holdout scores and ranking quality of logistic regression, a random forest and boosted trees."""
-    learners = {"boosted_trees": BoostedTrees(), "random_forest": RandomForest(), "logistic_regression": Logistic()}
+    learners = {"boosted_trees": boosted, "random_forest": RandomForest(), "logistic_regression": Logistic()}
     candidates = {kind: (learner, MODEL_FEATURES) for kind, learner in learners.items()}
     scores = experiments.score_candidates(_labelled_features(spark, data_dir, HOLDOUT_MONTHS), HOLDOUT_FOLD, candidates)
     return scores.withColumnRenamed("candidate", "model_kind").drop("n_features")
 
 
-def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_ablation(spark: SparkSession, data_dir: str, learner: Learner = BACKTEST_LEARNER) -> DataFrame:
     """Holdout scores and ranking quality as contract age, tenure and the renewal flag are taken away in turn."""
-    candidates = {name: (BoostedTrees(trees=200), features) for name, features in experiments.ABLATIONS.items()}
+    candidates = {name: (learner, features) for name, features in experiments.ABLATIONS.items()}
     scores = experiments.score_candidates(_labelled_features(spark, data_dir, HOLDOUT_MONTHS), HOLDOUT_FOLD, candidates)
     return scores.withColumnRenamed("candidate", "feature_set")
 
 
-def dominant_feature_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
+def dominant_feature_elimination(
+    spark: SparkSession, data_dir: str, learner: Learner = BoostedTrees(trees=30, learning_rate=0.05)
+) -> DataFrame:
     """Remove the feature that dominates the gain and refit until none does, showing the loss given up.
 
-    Each fit waits for the one before, so it takes a third of the usual trees at three times the rate.
+    Each fit has to wait for the one before, so it takes a fifth of the usual trees at five times the rate.
     """
     data = _labelled_features(spark, data_dir, HOLDOUT_MONTHS)
-    return experiments.eliminate_dominant_features(data, HOLDOUT_FOLD, BoostedTrees(trees=50, learning_rate=0.03))
+    return experiments.eliminate_dominant_features(data, HOLDOUT_FOLD, learner)

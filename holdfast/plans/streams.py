@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.jobs.training import train_and_store
-from holdfast.plans.modelling import workspace_with_features
+from holdfast.models.learners import BoostedTrees, Learner
+from holdfast.plans.stages import workspace_with_features
 from holdfast.sources.workspace import Workspace
 from holdfast.streaming import requests, scoring, snapshots
 
@@ -41,10 +42,10 @@ def stream_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drain(spark, data_dir, snapshots.start_rolling_features, snapshots.ROLLING_FEATURES).drop("window")
 
 
-def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_scoring(spark: SparkSession, data_dir: str, learner: Learner = BoostedTrees()) -> DataFrame:
     """The stored model's prediction for every row of the stored feature table, read as a stream."""
     workspace = workspace_with_features(spark, data_dir)
-    train_and_store(workspace)
+    train_and_store(workspace, learner=learner)
     (features_dir,) = workspace.features.write_folders()
     scoring.start_scoring(features_dir, workspace).awaitTermination()
     return scoring.read_live_predictions(workspace)

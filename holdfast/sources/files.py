@@ -28,6 +28,10 @@ class Files:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
 
+    def remove(self, folder: str) -> None:
+        """Remove a folder that the caller created in this run."""
+        self._fs.delete(self._path(folder), True)
+
     def read_json(self, path: str) -> Any:
         stream = self._fs.open(self._path(path))
         try:

@@ -16,7 +16,9 @@ from __future__ import annotations
 import re
 import threading
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping
+from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,11 +62,16 @@ class StoredTable:
         self._options = CSV_OPTIONS if file_format == "csv" else {}
         self._files = Files(spark, root)
         self._publishing = threading.Lock()
+        self._own_writes: list[str] = []
 
     def version(self) -> int:
-        """Number of writes published so far."""
-        names = self._files.names(f"{self.root}/_manifests")
-        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        """Number of writes published so far. Manifests are numbered without gaps, so a few probes find it."""
+
+        def is_unused(version: int) -> bool:
+            return not self._files.exists(self._manifest_path(version))
+
+        beyond = next(filter(is_unused, (4**power for power in count())))
+        return bisect_left(range(1, beyond), True, key=is_unused)
 
     def exists(self) -> bool:
         return self.version() > 0
@@ -87,6 +94,19 @@ class StoredTable:
         writes = (f"{self.root}/{name}" for name in self._files.names(self.root) if name.startswith("write="))
         return [folder for folder in writes if folder not in live]
 
+    def discard_own_stale_writes(self, spare: int = 3) -> None:
+        """Remove the folders that this object wrote and has since replaced, as a long-running stream must.
+
+        What the last ``spare`` versions refer to stays, for readers that are still at work on one of them.
+        """
+        if len(self._own_writes) <= spare:
+            return
+        recent = (self._files.read_json(self._manifest_path(v)) for v in range(1, self.version() + 1)[-spare:])
+        in_use = {f"{self.root}/{write}" for manifest in recent for write in manifest["folders"].values()}
+        for folder in set(self._own_writes) - in_use:
+            self._files.remove(folder)
+            self._own_writes.remove(folder)
+
     def read(self) -> DataFrame:
         """The current contents. Later writes do not change the returned DataFrame."""
         manifest = self._manifest()
@@ -143,6 +163,7 @@ class StoredTable:
         self._check(rows.schema)
         write = f"write={self.version() + 1:06d}-{uuid.uuid4().hex[:8]}"
         folder = f"{self.root}/{write}"
+        self._own_writes.append(folder)
         if not self.partition_by:
             rows.write.save(folder, self.file_format, **self._options)
             return {_UNPARTITIONED: write}

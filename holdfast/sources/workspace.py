@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from holdfast.sources import schemas
 from holdfast.sources.model_store import ModelStore
 from holdfast.sources.scratch import scratch_folder
 from holdfast.sources.stored import StoredTable
+from holdfast.threads import run_concurrently
 
 
 class Workspace:
@@ -28,6 +31,10 @@ class Workspace:
     ) -> StoredTable:
         return StoredTable(self.spark, f"{self.root}/{name}", schema, partition_by, file_format)
 
+    def replace_tables(self, folder: str, tables: Mapping[str, DataFrame]) -> None:
+        """Replace ``<folder>/<name>`` by each of the named tables, writing them side by side."""
+        run_concurrently(self.spark, lambda name: self.table(f"{folder}/{name}").replace(tables[name]), list(tables))
+
     @property
     def panel(self) -> StoredTable:
         return self.table("panel", schemas.PANEL, "period_int")

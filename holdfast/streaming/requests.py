@@ -14,7 +14,7 @@ from holdfast.operators.reshape import stack
 from holdfast.operators.versions import first_per_key
 from holdfast.operators.withdrawals import request_month
 from holdfast.sources.workspace import Workspace
-from holdfast.streaming.runtime import Pace, read_arrivals, resumable_writer
+from holdfast.streaming.runtime import Pace, read_arrivals, resumable_writer, start_updating
 
 REQUEST_COUNTS = "live/request_counts"
 FIRST_CHURNS = "live/first_churns"
@@ -45,7 +45,7 @@ def start_request_counts(
     )
     table = workspace.table(REQUEST_COUNTS)
     writer = resumable_writer(counts, workspace, REQUEST_COUNTS, pace).outputMode("complete")
-    return writer.foreachBatch(lambda all_months, _: table.replace(all_months)).start()
+    return start_updating(writer, table.replace, table)
 
 
 def start_first_churns(
@@ -80,4 +80,4 @@ def start_first_churns(
 
     table = workspace.table(FIRST_CHURNS)
     writer = resumable_writer(matches, workspace, FIRST_CHURNS, pace).outputMode("update")
-    return writer.foreachBatch(lambda batch, _: table.merge(batch, earliest)).start()
+    return start_updating(writer, lambda batch: table.merge(batch, earliest), table)

@@ -6,15 +6,17 @@ kept for good; on a cluster, use the RocksDB state store.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from holdfast.sources.files import Files
 from holdfast.sources.inputs import table_path
 from holdfast.sources.schemas import INPUT_TABLES, require_schema
+from holdfast.sources.stored import StoredTable
 from holdfast.sources.workspace import Workspace
 
 
@@ -56,3 +58,16 @@ def resumable_writer(rows: DataFrame, workspace: Workspace, name: str, pace: Pac
     """A writer that saves its progress in the workspace and goes on from there when started again."""
     writer = rows.writeStream.option("checkpointLocation", f"{workspace.root}/stream_progress/{name}")
     return writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)
+
+
+def start_updating(
+    writer: DataStreamWriter, absorb: Callable[[DataFrame], object], *tables: StoredTable
+) -> StreamingQuery:
+    """Start passing each batch to ``absorb``, which updates ``tables`` and must be safe to repeat."""
+
+    def on_batch(batch: DataFrame, _: int) -> None:
+        absorb(batch)
+        for table in tables:
+            table.discard_own_stale_writes()
+
+    return writer.foreachBatch(on_batch).start()

@@ -17,7 +17,7 @@ from holdfast.functions.dates import to_period
 from holdfast.operators.activity import TREND_MEASURES, monthly_totals
 from holdfast.operators.versions import current_snapshots, first_per_key
 from holdfast.sources.workspace import Workspace
-from holdfast.streaming.runtime import Pace, read_arrivals, resumable_writer
+from holdfast.streaming.runtime import Pace, read_arrivals, resumable_writer, start_updating
 
 MONTHLY_TOTALS = "live/monthly_totals"
 ROLLING_FEATURES = "live/rolling_features"
@@ -33,7 +33,7 @@ def start_monthly_totals(data_dir: str, workspace: Workspace, pace: Pace = Pace(
     versions = workspace.table(f"{MONTHLY_TOTALS}_versions", partition_by="period_int")
     totals = workspace.table(MONTHLY_TOTALS)
 
-    def absorb(batch: DataFrame, _: int) -> None:
+    def absorb(batch: DataFrame) -> None:
         months = versions.merge(batch, current_snapshots)
         updated = monthly_totals(versions.read().where(F.col("period_int").isin(months)))
         if totals.exists():
@@ -42,7 +42,7 @@ def start_monthly_totals(data_dir: str, workspace: Workspace, pace: Pace = Pace(
 
     arrivals = read_arrivals(workspace.spark, data_dir, "snapshots", pace)
     needed = arrivals.select(*ACCOUNT_MONTH, "loaded_at", *TREND_MEASURES)
-    return resumable_writer(needed, workspace, MONTHLY_TOTALS, pace).foreachBatch(absorb).start()
+    return start_updating(resumable_writer(needed, workspace, MONTHLY_TOTALS, pace), absorb, versions, totals)
 
 
 def latest_windows(snapshots: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -70,11 +70,11 @@ def start_rolling_features(
     """Keep the :func:`latest_windows` of all accounts in :data:`ROLLING_FEATURES`."""
     table = workspace.table(ROLLING_FEATURES)
 
-    def absorb(batch: DataFrame, _: int) -> None:
+    def absorb(batch: DataFrame) -> None:
         if table.exists():
             batch = batch.unionByName(table.read().select("account_id", F.inline("window")))
         table.replace(latest_windows(batch, measures))
 
     arrivals = read_arrivals(workspace.spark, data_dir, "snapshots", pace)
     needed = arrivals.select(*ACCOUNT_MONTH, "loaded_at", *measures)
-    return resumable_writer(needed, workspace, ROLLING_FEATURES, pace).foreachBatch(absorb).start()
+    return start_updating(resumable_writer(needed, workspace, ROLLING_FEATURES, pace), absorb, table)
