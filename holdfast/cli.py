@@ -23,7 +23,7 @@ from holdfast.jobs.features import store_features, store_month_features
 from holdfast.jobs.importing import import_extract
 from holdfast.jobs.panel import prepare_panel, refresh_panel
 from holdfast.jobs.scoring import score_and_export
-from holdfast.jobs.training import train_and_store
+from holdfast.jobs.training import train_and_store, with_best_tree_count
 from holdfast.jobs.validation import validate_inputs
 from holdfast.models.learners import BoostedTrees
 from holdfast.periods import Months, first_day, now, sliding_folds
@@ -107,8 +107,10 @@ def _append_month(workspace: Workspace, args: Namespace) -> None:
 
 def _train(workspace: Workspace, args: Namespace) -> None:
     """Fit and store a churn model."""
-    months = Months.ending(args.last_month, args.months)
-    run = train_and_store(workspace, months, BoostedTrees(args.trees), model_name(now(), args.label))
+    months, learner = Months.ending(args.last_month, args.months), BoostedTrees(args.trees)
+    if args.stop_early:
+        learner = with_best_tree_count(workspace, months, learner)
+    run = train_and_store(workspace, months, learner, model_name(now(), args.label))
     print(json.dumps({"model": run.name, **run.loss_history().tail(1)[0].asDict()}))
 
 
@@ -121,7 +123,8 @@ def _score(workspace: Workspace, args: Namespace) -> None:
 def _run(workspace: Workspace, args: Namespace) -> None:
     """Go from the raw tables to exported predictions, keeping the stages that are finished."""
     months, learner = Months.ending(args.last_month, args.months), BoostedTrees(args.trees)
-    ran = run_stages(args.input, workspace, args.stage or STAGES, _policy(args), months, learner, args.run_at, args.redo)
+    stages = args.stage or STAGES
+    ran = run_stages(args.input, workspace, stages, _policy(args), months, learner, args.run_at, args.redo)
     print(json.dumps({"stages_run": ran}))
 
 
@@ -210,6 +213,7 @@ def _parser() -> ArgumentParser:
 
     command = add(_train, reads=None)
     add_training_options(command)
+    command.add_argument("--stop-early", action="store_true", help="let the last month choose the number of trees")
     command.add_argument("--label", default="churn", help="follows the time in the model's name")
 
     command = add(_score, reads=None)

@@ -147,6 +147,30 @@ def churn_by_band(panel: DataFrame, measures: Sequence[str], starts: Sequence[in
     return churn_rates(values, "measure_name", band.otherwise(f"{starts[-1]}+").alias("band"))
 
 
+def revenue_lost(panel: DataFrame) -> DataFrame:
+    """Per month: the revenue invoiced to the accounts at risk, and the part of it that churns in the next."""
+    invoice = F.col("monthly_total_invoice")
+    churned_invoice = F.when(F.col("churn") == 1, invoice)
+    return panel.groupBy("month_period").agg(
+        sum_or_zero(invoice).alias("invoiced"),
+        sum_or_zero(churned_invoice).alias("churned_invoice"),
+        ratio_or_zero(sum_or_zero(churned_invoice), F.sum(invoice)).alias("revenue_churn_rate"),
+        F.avg("churn").alias("churn_rate"),
+        F.avg(churned_invoice).alias("invoice_per_churner"),
+    )
+
+
+def survival_by_tenure(aged: DataFrame) -> DataFrame:
+    """The Kaplan-Meier share of accounts that is ``retained`` beyond each month of ``tenure``.
+
+    An account counts only at the tenures at which the panel sees it, so those that signed before the
+    first snapshot or are still active do not bias the curve.
+    """
+    rates = churn_rates(aged.where(F.isnotnull("tenure")), "tenure", count_as="at_risk")
+    # One row per month of tenure.
+    return rates.withColumn("retained", F.product(1 - F.col("churn_rate")).over(Window.orderBy("tenure")))
+
+
 def first_account_with_requests(raw: RawTables) -> int | None:
     """The smallest account id that has both snapshots and requests."""
     observed, requesting = (table.select("account_id").distinct() for table in (raw.snapshots, raw.withdrawals))

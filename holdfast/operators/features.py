@@ -7,7 +7,7 @@ Every window here has the same partitioning and order: the feature table needs o
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import add, or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -104,20 +104,20 @@ def add_rolling(
     """Add statistics of each measure over the account's last ``months`` rows, this one included.
 
     The window counts rows, so it reaches across gaps, and nulls are skipped. ``statistics`` names entries
-    of :data:`STATISTICS` or maps new names to functions like those. With ``deltas``, a mean is followed by
+    of :data:`STATISTICS` or maps new names to functions like those. With ``deltas``, a mean comes with
     the row's distance from it.
     """
     if not isinstance(statistics, Mapping):
         statistics = {name: STATISTICS[name] for name in statistics}
     recent = _history().rowsBetween(1 - months, Window.currentRow)
-    added = {}
+    rolled, distances = {}, {}
     for measure in measures:
-        value = F.col(measure)
-        for name, statistic in statistics.items():
-            rolled = added[rolling_name(measure, name, months)] = statistic(value, recent)
-            if deltas and name == "mean":
-                added[rolling_name(measure, "mean_delta", months)] = value - rolled
-    return rows.withColumns(added)
+        value, named = F.col(measure), partial(rolling_name, measure, months=months)
+        rolled |= {named(name): statistic(value, recent) for name, statistic in statistics.items()}
+        if deltas and "mean" in statistics:
+            # By name, because Spark would evaluate a repeated window expression twice.
+            distances[named("mean_delta")] = value - F.col(named("mean"))
+    return rows.withColumns(rolled).withColumns(distances)
 
 
 def _finish_features(rows: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -128,7 +128,9 @@ def _finish_features(rows: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def build_features(panel: DataFrame, accounts: DataFrame) -> DataFrame:
     """The feature table: one row per panel row, with its keys, its label and the 65 candidate features."""
-    return _finish_features(_add_trial_start(panel), accounts)
+    # Left to itself, Spark derives the ratios first and carries them through the shuffle and the sort.
+    in_order = panel.repartition("account_id").sortWithinPartitions(*columns.ACCOUNT_MONTH)
+    return _finish_features(_add_trial_start(in_order), accounts)
 
 
 def build_month_features(panel: DataFrame, accounts: DataFrame, period: int) -> DataFrame:

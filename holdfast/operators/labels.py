@@ -103,9 +103,10 @@ def label_snapshots(snapshots: DataFrame, labels: DataFrame) -> DataFrame:
     """The current snapshots that have a label, idle ones included, with ``month_period`` and that label."""
     current = current_snapshots(snapshots).drop("loaded_at")
     added = [name for name in labels.columns if name not in ACCOUNT_MONTH]
-    return current.join(labels, list(ACCOUNT_MONTH)).select(
-        *current.columns, period_month().alias("month_period"), *added
-    )
+    # The snapshots are already sorted for a merge join, and Spark's size estimate, which ignores the
+    # exploding of periods, would have it broadcast far too many labels.
+    joined = current.join(labels.hint("merge"), list(ACCOUNT_MONTH))
+    return joined.select(*current.columns, period_month().alias("month_period"), *added)
 
 
 def build_panel(raw: RawTables, policy: LabelPolicy = STRICT) -> DataFrame:

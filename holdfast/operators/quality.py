@@ -70,14 +70,19 @@ def account_findings(raw: RawTables) -> DataFrame:
 
 def snapshot_findings(raw: RawTables) -> DataFrame:
     """Snapshots that are repeated, superseded, of an unknown account, or hold NaN or a negative measure."""
-    months = raw.snapshots.groupBy(*ACCOUNT_MONTH).agg(F.max("loaded_at").alias("_latest"))
-    context = months.join(_known(raw.accounts), "account_id", "left")
+    suspect_months = (
+        raw.snapshots.groupBy(*ACCOUNT_MONTH)
+        .agg(F.min("loaded_at").alias("_earliest"), F.max("loaded_at").alias("_latest"))
+        .join(_known(raw.accounts), "account_id", "left")
+        .withColumn("_unknown", F.isnull("_known"))
+        .where(F.col("_unknown") | (F.col("_earliest") < F.col("_latest")))
+    )
     return _offenders(
-        salted_join(_with_copies(raw.snapshots), context, ACCOUNT_MONTH, "loaded_at", "left"),
+        salted_join(_with_copies(raw.snapshots), suspect_months, ACCOUNT_MONTH, "loaded_at", "left"),
         raw.snapshots,
         repeated_row=F.col("copies") > 1,
         superseded=F.col("loaded_at") < F.col("_latest"),
-        unknown_account=F.isnull("_known"),
+        unknown_account=F.col("_unknown"),
         nan_measure=reduce(or_, map(F.isnan, MONEY_MEASURES)),
         negative_measure=F.least(*MEASURES) < 0,
     )

@@ -143,6 +143,26 @@ def precision_recall_points(
     )
 
 
+def cumulative_lift(
+    scored: DataFrame, by: Sequence[str] = (), label: str = "churn", score: str = "prob"
+) -> DataFrame:
+    """Share of the churners ``captured`` by contacting the top one to ten tenths, and its ``lift`` over chance.
+
+    Where a cut falls among equal scores, their churners count in proportion to the part taken.
+    """
+    pos, neg, tp, fp = map(F.col, ("pos", "neg", "pos_so_far", "neg_so_far"))
+    contacts = (F.col("pos_total") + F.col("neg_total")) * F.col("decile") / 10
+    beyond_cut = tp + fp - contacts
+    captured = F.try_divide(tp - pos * beyond_cut / (pos + neg), "pos_total")
+    return (
+        _thresholds(scored, by, label, score)
+        .withColumn("decile", F.explode(F.sequence(F.lit(1), F.lit(10))))
+        .where((beyond_cut >= 0) & (beyond_cut < pos + neg))
+        .select(*by, "decile", "threshold", contacts.alias("contacts"), captured.alias("captured"))
+        .withColumn("lift", F.col("captured") * 10 / F.col("decile"))
+    )
+
+
 def calibration(
     scored: DataFrame, by: Sequence[Column | str] = (), label: str = "churn", score: str = "prob"
 ) -> DataFrame:

@@ -58,20 +58,29 @@ def describe(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     return complete(summary, names, ["n_values"]).drop("position")
 
 
-def describe_roughly(rows: DataFrame, by: Sequence[str], measures: Sequence[str], accuracy: int = 1000) -> DataFrame:
-    """Count, extremes and sketched quartiles, with a rank error of ``1 / accuracy``, per group and measure."""
-    fractions = ", ".join(map(str, QUARTILES.values()))
+def describe_roughly(rows: DataFrame, by: Sequence[str], measures: Sequence[str], sketch_size: int = 2000) -> DataFrame:
+    """Exact count and extremes, and estimated quartiles, per group and measure.
+
+    The quartiles come from KLL sketches, which at the default size are off by about 0.15% in rank and
+    take in values several times faster than ``percentile_approx``.
+    """
     summaries = (
-        F.expr(
-            f"struct('{name}' AS measure_name, count(`{name}`) AS n_values, double(min(`{name}`)) AS min_value, "
-            f"percentile_approx(double(`{name}`), array({fractions}), {accuracy}) AS quartiles, "
-            f"double(max(`{name}`)) AS max_value)"
+        F.struct(
+            F.lit(name).alias("measure_name"),
+            F.count(name).alias("n_values"),
+            F.min(name).alias("min_value"),
+            F.max(name).alias("max_value"),
+            F.kll_sketch_agg_double(name, sketch_size).alias("sketch"),
         )
         for name in measures
     )
-    quartiles = (F.get("quartiles", index).alias(name) for index, name in enumerate(QUARTILES))
+    quartiles = (
+        F.when(F.col("n_values") > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(fraction))).alias(name)
+        for name, fraction in QUARTILES.items()
+    )
     return (
-        rows.groupBy(*by)
+        rows.select(*by, *(F.col(name).cast("double") for name in measures))
+        .groupBy(*by)
         .agg(F.array(*summaries).alias("summaries"))
         .select(*by, F.inline("summaries"))
         .select(*by, "measure_name", "n_values", "min_value", *quartiles, "max_value")

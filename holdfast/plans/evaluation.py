@@ -96,6 +96,11 @@ def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaign.best_steps(threshold_sweep(spark, data_dir), ["fold"])
 
 
+def lift_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For a campaign of fixed size: the churners reached in the top tenths of each validation fold's scores."""
+    return ranking.cumulative_lift(_validation_scores(spark, data_dir), ["fold"])
+
+
 def retention_campaign_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export and return the accounts to contact: the latest run's newest scores, cut where it paid best."""
     predictions, accounts = (read_table(spark, data_dir, table) for table in ("past_predictions", "accounts"))

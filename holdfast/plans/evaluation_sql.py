@@ -124,7 +124,8 @@ LEARNING_CURVE_SPREAD = f"""
 """
 
 TOP_FEATURES = """
-    SELECT backtest_id, (row_number() OVER (PARTITION BY backtest_id ORDER BY mean_importance DESC, feature))::INT AS place,
+    SELECT backtest_id,
+        (row_number() OVER (PARTITION BY backtest_id ORDER BY mean_importance DESC, feature))::INT AS place,
         feature, n_folds, mean_importance
     FROM (
         SELECT backtest_id, feature, count(*) AS n_folds, avg(importance ORDER BY importance) AS mean_importance
@@ -164,6 +165,23 @@ BEST_THRESHOLD = " UNION ALL ".join(
     for objective in ("net_profit", "roi")
 )
 
+LIFT_BY_DECILE = """
+    WITH placed AS (
+        SELECT fold, prob, row_number() OVER (PARTITION BY fold ORDER BY prob DESC) - 1 AS ahead,
+            avg(churn) OVER (PARTITION BY fold, prob) AS chance, count(*) OVER (PARTITION BY fold) AS n_rows
+        FROM past_fold_scores
+        WHERE split = 'val'
+    ),
+    cuts AS (
+        SELECT *, n_rows * decile / 10 AS contacts FROM (SELECT *, unnest(range(1, 11))::INT AS decile FROM placed)
+    )
+    SELECT fold, decile, min(prob) FILTER (ahead < contacts) AS threshold, contacts,
+        sum(chance * greatest(0, least(1, contacts - ahead))) / nullif(sum(chance), 0) AS captured,
+        captured * 10 / decile AS lift
+    FROM cuts
+    GROUP BY fold, decile, contacts
+"""
+
 RETENTION_CAMPAIGN_LIST = """
     WITH run AS (
         FROM past_predictions WHERE y_pred IS NOT NULL QUALIFY rank() OVER (ORDER BY run_at DESC, model_name DESC) = 1

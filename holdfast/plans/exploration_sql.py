@@ -67,7 +67,8 @@ TABLE_PROFILE = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS table_name, '{field.name}' AS column_name, {ordinal} AS ordinal,
         '{field.dataType.simpleString()}' AS data_type, count(*) AS n_rows,
-        {count_where(f"NOT isnan({field.name})") if field.name in MONEY_MEASURES else f"count({field.name})"} AS non_null
+        {count_where(f"NOT isnan({field.name})") if field.name in MONEY_MEASURES else f"count({field.name})"}
+            AS non_null
     FROM {table}
     """
     for table in ("accounts", "snapshots", "withdrawals")
@@ -136,8 +137,12 @@ CORRELATIONS = f"WITH months AS MATERIALIZED {CURRENT_SNAPSHOTS}" + " UNION ALL
 
 PERIOD_COVERAGE = f"""
     WITH dated AS (SELECT account_id, {MONTH} AS seen FROM snapshots),
-    spans AS (SELECT account_id, min(seen) AS opens, max(seen) AS closes, list(seen) AS present FROM dated GROUP BY ALL),
-    calendar AS (SELECT unnest(generate_series(min(seen), max(seen), INTERVAL 1 MONTH))::DATE AS month_period FROM dated)
+    spans AS (
+        SELECT account_id, min(seen) AS opens, max(seen) AS closes, list(seen) AS present FROM dated GROUP BY ALL
+    ),
+    calendar AS (
+        SELECT unnest(generate_series(min(seen), max(seen), INTERVAL 1 MONTH))::DATE AS month_period FROM dated
+    )
     SELECT month_period,
         (SELECT count(*) FROM dated WHERE seen = month_period) AS raw_rows,
         (SELECT count(DISTINCT account_id) FROM dated WHERE seen = month_period) AS n_accounts,
@@ -165,9 +170,11 @@ FUNNEL_REPORT = f"""
         SELECT {MONTH} AS month_period, {count_where("in_funnel")} AS funnel_rows,
             {_total("visits", "visits", "in_funnel")}, {_total("total_calls", "calls", "in_funnel")},
             {_total("total_emails", "emails", "in_funnel")}, {_total("leads", "leads", "in_funnel")},
-            {_total("unique_published_ads", "unique_ads", "has_ads")}, {_total("distinct_ads", "distinct_ads", "has_ads")}
+            {_total("unique_published_ads", "unique_ads", "has_ads")},
+            {_total("distinct_ads", "distinct_ads", "has_ads")}
         FROM (
-            SELECT *, monthly_visits + monthly_total_calls + monthly_total_emails + monthly_leads IS NOT NULL AS in_funnel,
+            SELECT *,
+                monthly_visits + monthly_total_calls + monthly_total_emails + monthly_leads IS NOT NULL AS in_funnel,
                 monthly_unique_published_ads + monthly_distinct_ads IS NOT NULL AS has_ads
             FROM {CURRENT_SNAPSHOTS}
         )

@@ -101,6 +101,13 @@ CHURN_BY_CONTRACT_AGE = f"""
     GROUP BY ALL
 """
 
+RETENTION_CURVE = f"""
+    SELECT tenure, {churn_figures("at_risk")}, product(1 - avg(churn)) OVER (ORDER BY tenure) AS retained
+    FROM ({TENURE_FEATURES})
+    WHERE tenure IS NOT NULL
+    GROUP BY tenure
+"""
+
 RATIO_FEATURES = f"SELECT account_id, period_int, {_RATIOS} FROM {CURRENT_SNAPSHOTS}"
 
 PRICE_RATIOS = f"""

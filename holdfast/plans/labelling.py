@@ -31,6 +31,11 @@ def monthly_churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.churn_rates(labels.build_panel(read_raw(spark, data_dir)), "month_period", count_as="n_accounts")
 
 
+def revenue_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each month's revenue that leaves in the next, beside the share of accounts that do."""
+    return activity.revenue_lost(labels.build_panel(read_raw(spark, data_dir)))
+
+
 def label_horizon_comparison(spark: SparkSession, data_dir: str, horizons: Sequence[int] = (1, 2, 3)) -> DataFrame:
     """The monthly churn rate when the warning is to come one, two or three months ahead."""
     return label_audits.compare_horizons(read_raw(spark, data_dir), horizons)

@@ -10,9 +10,11 @@ from holdfast.plans.shared_sql import (
     churn_figures,
     count_where,
     period_before,
+    ratio_or_zero,
 )
 
 IDLE = "NOT has_active_contract AND monthly_published_ads = 0"
+LENIENT_IDLE = f"{IDLE} AND monthly_unique_published_ads = 0"
 REQUEST_PERIOD = period_before("withdrawal_creation_date")
 
 
@@ -57,7 +59,7 @@ STEPS = _steps()
 
 LABELLED_PANEL = f"{STEPS} SELECT * FROM panel"
 
-LABELLED_PANEL_LENIENT = f"{_steps(IS_LENIENT_CHURN, f'{IDLE} AND monthly_unique_published_ads = 0')} SELECT * FROM panel"
+LABELLED_PANEL_LENIENT = f"{_steps(IS_LENIENT_CHURN, LENIENT_IDLE)} SELECT * FROM panel"
 
 MONTHS_UNTIL_REQUEST = f"{STEPS} SELECT account_id, period_int, churn FROM before_backfill"
 
@@ -67,6 +69,15 @@ RESOLVED_MONTHS = f"{STEPS} SELECT account_id, period_int, churn FROM resolved"
 
 MONTHLY_CHURN_RATE = f"{STEPS} SELECT month_period, {churn_figures('n_accounts')} FROM panel GROUP BY ALL"
 
+REVENUE_CHURN = f"""{STEPS}
+    SELECT month_period, coalesce(sum(monthly_total_invoice), 0) AS invoiced,
+        coalesce(sum(monthly_total_invoice * churn), 0) AS churned_invoice,
+        {ratio_or_zero("churned_invoice", "invoiced")} AS revenue_churn_rate, avg(churn) AS churn_rate,
+        avg(monthly_total_invoice) FILTER (churn = 1) AS invoice_per_churner
+    FROM panel
+    GROUP BY month_period
+"""
+
 LABEL_HORIZON_COMPARISON = " UNION ALL ".join(
     f"""({_steps(horizon=horizon)}
     SELECT {horizon} AS horizon, month_period, {churn_figures("n_accounts")} FROM panel GROUP BY month_period)"""

@@ -16,7 +16,9 @@ ACCOUNT_DIMENSION_MERGE = """
 PANEL_MONTHLY_REFRESH = f"""
     WITH known_snapshots AS (FROM snapshots WHERE loaded_at < TIMESTAMP '2024-12-10'),
     known_withdrawals AS (FROM withdrawals WHERE withdrawal_creation_date < TIMESTAMP '2024-12-10'),
-    earlier AS (WITH snapshots AS (FROM known_snapshots), withdrawals AS (FROM known_withdrawals) FROM ({LABELLED_PANEL})),
+    earlier AS (
+        WITH snapshots AS (FROM known_snapshots), withdrawals AS (FROM known_withdrawals) FROM ({LABELLED_PANEL})
+    ),
     later AS ({LABELLED_PANEL})
     SELECT account_id, period_int,
         CASE WHEN o.churn IS NULL THEN 'insert' WHEN n.churn IS NULL THEN 'delete' ELSE 'update' END AS merge_action,

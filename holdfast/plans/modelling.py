@@ -38,10 +38,16 @@ def training_job(spark: SparkSession, data_dir: str, learner: BoostedTrees = Boo
     return train_and_store(workspace_with_features(spark, data_dir), learner=learner).loss_history()
 
 
-def scoring_job(spark: SparkSession, data_dir: str, learner: Learner = BoostedTrees()) -> DataFrame:
-    """Store a model, score every account month with the newest one, export the predictions and return them."""
-    workspace = workspace_with_features(spark, data_dir)
-    train_and_store(workspace, learner=learner)
+def scoring_job(
+    spark: SparkSession, data_dir: str, learner: Learner = BoostedTrees(), work_dir: str | None = None
+) -> DataFrame:
+    """Score every account month with the newest stored model, export the predictions and return them.
+
+    A model is trained first unless the workspace in ``work_dir`` already has one.
+    """
+    workspace = workspace_with_features(spark, data_dir, work_dir)
+    if not workspace.models.names():
+        train_and_store(workspace, learner=learner)
     return score_and_export(workspace).predictions
 
 

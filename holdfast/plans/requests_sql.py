@@ -55,7 +55,9 @@ WITHDRAWAL_REPORT = f"""
     SELECT *, (sum(n_requests) OVER (PARTITION BY withdrawal_month))::BIGINT AS month_requests,
         (sum(n_requests) OVER (PARTITION BY withdrawal_reason))::BIGINT AS reason_requests
     FROM (
-        SELECT {REQUEST_MONTH} AS withdrawal_month, withdrawal_reason, count(*) AS n_requests FROM {REQUESTS} GROUP BY ALL
+        SELECT {REQUEST_MONTH} AS withdrawal_month, withdrawal_reason, count(*) AS n_requests
+        FROM {REQUESTS}
+        GROUP BY ALL
     )
 """
 

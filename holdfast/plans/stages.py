@@ -17,8 +17,8 @@ def derive_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_features(build_panel(raw), raw.accounts)
 
 
-def workspace_with_features(spark: SparkSession, data_dir: str) -> Workspace:
-    """A new workspace in which a run has got as far as storing the feature table."""
-    workspace = Workspace.scratch(spark)
+def workspace_with_features(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> Workspace:
+    """A workspace, by default a new one, in which a run has got as far as storing the feature table."""
+    workspace = Workspace(spark, work_dir) if work_dir else Workspace.scratch(spark)
     run_stages(data_dir, workspace, ["panel", "features"])
     return workspace

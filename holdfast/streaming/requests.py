@@ -72,7 +72,8 @@ def start_first_churns(
         .groupBy(*ACCOUNT_MONTH)
         .agg(F.max("observed").alias("observed"), F.min("request").alias("request"))
         .where(F.col("observed") & F.isnotnull("request"))
-        .select("account_id", F.col("period_int").alias("churn_period"), "request.withdrawal_id", "request.requested_at")
+        .select(*ACCOUNT_MONTH, "request.withdrawal_id", "request.requested_at")
+        .withColumnRenamed("period_int", "churn_period")
     )
 
     def earliest(rows: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -34,15 +35,23 @@ class Pace:
     files_per_batch: int = 10_000
 
 
+def _check_waiting_files(spark: SparkSession, path: str, schema: StructType) -> None:
+    """A stream reads a missing column as nulls, so the files that are there at its start are checked first."""
+    try:
+        require_schema(spark.read.parquet(path).schema, schema, path)
+    except AnalysisException as error:
+        nothing_has_arrived = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
+        if not nothing_has_arrived:
+            raise
+
+
 def read_files(spark: SparkSession, path: str, schema: StructType, pace: Pace) -> DataFrame:
     """Stream the Parquet files that arrive in the folder ``path``, or the one file that it names."""
-    files = Files(spark, path)
-    if any(not name.startswith(("_", ".")) for name in files.names(path)):
-        require_schema(spark.read.parquet(path).schema, schema, path)
+    _check_waiting_files(spark, path, schema)
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", pace.files_per_batch)
     # By default, a file that is a week older than the newest one is silently passed over.
     reader = reader.option("maxFileAge", "36500d")
-    if files.is_file(path):
+    if Files(spark, path).is_file(path):
         # The source takes only folders and patterns, so name the file by a pattern with one alternative.
         folder, _, name = path.rpartition("/")
         path = f"{folder}/{{{name}}}"

@@ -79,7 +79,12 @@ def _score(random: Random) -> float:
 
 def _predictions(random: Random) -> list[dict]:
     # Two runs share the latest time, and one falls in an hour that European clocks skip.
-    runs = zip([*MODELS, MODELS[0]], [datetime(2024, 3, 31, 2, 30, 0, 250), *[datetime(2024, 9, 9)] * 2, datetime(2024, 6, 6)])
+    runs = [
+        (MODELS[0], datetime(2024, 3, 31, 2, 30, 0, 250)),
+        (MODELS[1], datetime(2024, 9, 9)),
+        (MODELS[2], datetime(2024, 9, 9)),
+        (MODELS[0], datetime(2024, 6, 6)),
+    ]
     return [
         {
             "account_id": random.randrange(90),

@@ -50,7 +50,8 @@ def test_the_monthly_routine(holdfast, small_dir, workspace):
 def test_merges_exports_and_streams(holdfast, small_dir, workspace):
     holdfast("merge-snapshots", "--input", f"{small_dir}/snapshots.parquet")
     assert_matches_sql(workspace.snapshots.read(), small_dir, maintenance_sql.SNAPSHOT_UPSERT)
-    holdfast("merge-accounts", f"--input={small_dir}/account_updates.parquet", f"--extract={small_dir}/accounts.parquet")
+    feed, extract = f"{small_dir}/account_updates.parquet", f"{small_dir}/accounts.parquet"
+    holdfast("merge-accounts", "--input", feed, "--extract", extract)
     assert_matches_sql(workspace.accounts.read(), small_dir, maintenance_sql.ACCOUNT_DIMENSION_MERGE)
     assert "score_sum" in holdfast("export", "--input", small_dir)
     holdfast("stream", "request-counts", "--input", small_dir)
@@ -73,7 +74,11 @@ def test_queries_are_listed_and_stored(holdfast, small_dir, workspace, capsys):
 
 @pytest.mark.parametrize(
     ("words", "message"),
-    [(["score"], "No model is stored"), (["train"], "No complete table"), (["prepare", "--input", "/no/such"], "exist")],
+    [
+        (["score"], "No model is stored"),
+        (["train"], "No complete table"),
+        (["prepare", "--input", "/no/such/folder"], "does not exist"),
+    ],
 )
 def test_mistakes_end_with_a_message(holdfast, words, message):
     with pytest.raises(SystemExit, match=message):

@@ -42,7 +42,9 @@ def test_preparation_reports_its_cleaning_after_a_stop(spark, awkward_dir, works
     assert not workspace.panel.exists()
 
     report = prepare_panel(raw, workspace)
-    audit = f"SELECT panel_rows, backfilled_labels, unresolved_accounts, idle_rows FROM ({labelling_sql.CLEANING_AUDIT})"
+    audit = f"""
+        SELECT panel_rows, backfilled_labels, unresolved_accounts, idle_rows FROM ({labelling_sql.CLEANING_AUDIT})
+    """
     assert all(report.values())
     assert [tuple(report.values())] == run_sql(awkward_dir, audit)[1]
     assert_matches_sql(workspace.panel.read(), awkward_dir, labelling_sql.LABELLED_PANEL)

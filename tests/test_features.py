@@ -58,8 +58,9 @@ def gappy(spark):
 
 
 def test_rolling_windows_count_rows_and_skip_nulls(gappy):
+    names = [f"x_3_months_{name}" for name in ("mean", "mean_delta", "std", "min", "max")]
     rolled = features.add_rolling(gappy, ["x"])
-    assert rolled.columns[3:] == [f"x_3_months_{name}" for name in ("mean", "mean_delta", "std", "min", "max")]
+    assert sorted(rolled.columns[3:]) == sorted(names)
     expected = [
         (1, 202301, 10, 10.0, 0.0, None, 10, 10),
         (1, 202302, 20, 15.0, 5.0, math.sqrt(50), 10, 20),
@@ -67,7 +68,7 @@ def test_rolling_windows_count_rows_and_skip_nulls(gappy):
         (1, 202306, 60, 40.0, 20.0, math.sqrt(800), 20, 60),
         (2, 202307, 5, 5.0, 0.0, None, 5, 5),
     ]
-    assert_same_rows(rolled, expected)
+    assert_same_rows(rolled.select(*gappy.columns, *names), expected)
 
 
 def test_other_rolling_statistics(gappy):

@@ -44,7 +44,8 @@ def test_an_impossible_period_is_an_error(spark, configure, ansi, period):
 
 def test_a_ratio_is_zero_without_a_positive_denominator(spark):
     operands = [(1, 4), (-1, 4), (1, 0), (1, -2), (1, None), (None, 0), (None, 4)]
-    assert evaluate(spark, numeric.ratio_or_zero("n", "d"), "n int, d int", *operands) == [0.25, -0.25, 0, 0, 0, 0, None]
+    found = evaluate(spark, numeric.ratio_or_zero("n", "d"), "n int, d int", *operands)
+    assert found == [0.25, -0.25, 0, 0, 0, 0, None]
 
 
 def test_cross_entropy_stays_finite(spark):
@@ -67,7 +68,8 @@ def test_cross_entropy_stays_finite(spark):
 )
 def test_request_rules(spark, fields, strict, lenient, change):
     rules = F.array(requests.is_churn(), requests.is_churn(accept_incomplete=True), requests.is_contract_change())
-    assert frame(spark, "withdrawals", [request(1, None, **fields)]).select(rules).first()[0] == [strict, lenient, change]
+    (found,) = frame(spark, "withdrawals", [request(1, None, **fields)]).select(rules).first()
+    assert found == [strict, lenient, change]
 
 
 @given(st.integers(1900, 2100), st.integers(1, 12), st.integers(0, 60))
@@ -84,7 +86,9 @@ def test_default_windows():
     assert Fold(202303, gap=3).val == Months(202312, 202312)
 
 
-@pytest.mark.parametrize("make", [lambda: first_day(202413), lambda: Months(202402, 202401), lambda: Fold(202401, gap=0)])
+@pytest.mark.parametrize(
+    "make", [lambda: first_day(202413), lambda: Months(202402, 202401), lambda: Fold(202401, gap=0)]
+)
 def test_impossible_windows_are_refused(make):
     with pytest.raises(ValueError):
         make()

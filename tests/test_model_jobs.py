@@ -11,7 +11,7 @@ from holdfast.jobs.backtest import Backtest
 from holdfast.jobs.end_to_end import run_stages
 from holdfast.jobs.exports import read_predictions
 from holdfast.jobs.scoring import score_and_export
-from holdfast.jobs.training import train_and_store
+from holdfast.jobs.training import train_and_store, with_best_tree_count
 from holdfast.models.learners import BoostedTrees
 from holdfast.periods import Fold, Months
 from holdfast.plans import features_sql, labelling_sql, modelling, streams
@@ -71,6 +71,19 @@ def test_scoring_exports_what_it_returns_and_keeps_earlier_runs(with_features):
     assert whole.average_precision == pytest.approx(brute_force.average_precision(labels, scores))
 
 
+def test_scoring_uses_a_model_that_is_already_stored(spark, small_dir, with_features):
+    train_and_store(with_features, learner=QUICK, name="20240101-000000_kept")
+    predictions = modelling.scoring_job(spark, small_dir, work_dir=with_features.root)
+    assert_same_rows(predictions.select("model_name").distinct(), [["20240101-000000_kept"]])
+
+
+def test_the_last_month_chooses_the_number_of_trees(spark, small_dir, with_features):
+    overfitting = BoostedTrees(trees=12, depth=6, learning_rate=1, min_leaf_weight=0)
+    losses = [row.eval_logloss for row in sorted(modelling.train_validated(spark, small_dir, overfitting).collect())]
+    chosen = with_best_tree_count(with_features, modelling.HOLDOUT_MONTHS, overfitting)
+    assert chosen.trees == losses.index(min(losses)) + 1 < 12
+
+
 def test_a_run_resumes_at_the_stage_that_was_stopped(small_dir, workspace, stop_before_publishing):
     for output in ("features", "models", "predictions"):
         stop_before_publishing(output)
@@ -176,8 +189,7 @@ def test_explanations_cover_every_feature(spark, awkward_dir):
 
 
 @pytest.mark.parametrize(
-    "query",
-    [modelling.walk_forward_backtest, modelling.train_validated, modelling.logistic_baseline, modelling.dominant_feature_elimination],
+    "name", ["walk_forward_backtest", "train_validated", "logistic_baseline", "dominant_feature_elimination"]
 )
-def test_empty_tables_give_no_rows(spark, empty_dir, query):
-    assert query(spark, empty_dir).isEmpty()
+def test_empty_tables_give_no_rows(spark, empty_dir, name):
+    assert getattr(modelling, name)(spark, empty_dir).isEmpty()

@@ -68,8 +68,12 @@ def test_sketched_quartiles_are_within_one_percent_in_rank(spark, request, table
 def test_estimated_contract_holders(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     holders = defaultdict(list)
-    under_contract = f"{CURRENT_SNAPSHOTS} LEFT JOIN accounts USING (account_id) WHERE has_active_contract"
-    for holder, province, year in run_sql(data_dir, f"SELECT account_id, province_id, period_int // 100 FROM {under_contract}")[1]:
+    under_contract = f"""
+        SELECT account_id, province_id, period_int // 100
+        FROM {CURRENT_SNAPSHOTS} LEFT JOIN accounts USING (account_id)
+        WHERE has_active_contract
+    """
+    for holder, province, year in run_sql(data_dir, under_contract)[1]:
         holders["province_year", province, year].append(holder)
         holders["province", province, None].append(holder)
         holders["year", None, year].append(holder)
