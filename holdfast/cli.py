@@ -162,7 +162,8 @@ def _contacts(workspace: Workspace, args: Namespace) -> None:
     """Export the accounts to contact, from the latest exported predictions."""
     campaign = config.Campaign(args.action_cost, args.account_value, args.success_rate)
     accounts = read_table(workspace.spark, args.input, "accounts")
-    exports.export_contact_list(exports.read_predictions(workspace), accounts, workspace, campaign)
+    predictions = exports.without_newest_labels(exports.read_predictions(workspace))
+    exports.export_contact_list(predictions, accounts, workspace, campaign, args.threshold)
 
 
 def _stream(workspace: Workspace, args: Namespace) -> None:
@@ -240,6 +241,7 @@ def _parser() -> ArgumentParser:
     add(_export)
 
     command = add(_contacts)
+    command.add_argument("--threshold", type=float, help="default: what paid best on the run's earlier months")
     command.add_argument("--action-cost", type=float, default=config.CAMPAIGN.action_cost)
     command.add_argument("--account-value", type=float, default=config.CAMPAIGN.account_value)
     command.add_argument("--success-rate", type=float, default=config.CAMPAIGN.success_rate)

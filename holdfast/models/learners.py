@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
@@ -18,6 +19,8 @@ from holdfast.models.training_set import TrainingSet
 from holdfast.operators.reshape import each_value
 from holdfast.sources.scratch import pinned
 
+log = logging.getLogger(__name__)
+
 # Lies below every real value, so that a tree can split the missing values off from the rest.
 MISSING = -1e30
 
@@ -68,6 +71,8 @@ class BoostedTrees(Learner):
         # A step of size s moves the log-odds by 8s times the residual, which makes 8 the exact divisor. But
         # MLlib starts every row near 12% and not at the churn rate, and takes twice the pace to work that off.
         step_size = self.learning_rate / (4 * row_weight)
+        if self.trees * self.learning_rate < 1:
+            log.warning("%d trees at rate %s will overstate a low risk of churn", self.trees, self.learning_rate)
         return GBTClassifier(
             labelCol="churn",
             maxIter=self.trees,

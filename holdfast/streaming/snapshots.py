@@ -67,13 +67,17 @@ def latest_windows(snapshots: DataFrame, measures: Sequence[str]) -> DataFrame:
 def start_rolling_features(
     data_dir: str, workspace: Workspace, pace: Pace = Pace(), measures: Sequence[str] = LIVE_MEASURES
 ) -> StreamingQuery:
-    """Keep the :func:`latest_windows` of all accounts in :data:`ROLLING_FEATURES`."""
+    """Keep the :func:`latest_windows` of all accounts in :data:`ROLLING_FEATURES`, redoing those in each batch."""
     table = workspace.table(ROLLING_FEATURES)
 
     def absorb(batch: DataFrame) -> None:
-        if table.exists():
-            batch = batch.unionByName(table.read().select("account_id", F.inline("window")))
-        table.replace(latest_windows(batch, measures))
+        if not table.exists():
+            table.replace(latest_windows(batch, measures))
+            return
+        stored, touched = table.read(), batch.select("account_id").distinct()
+        remembered = stored.join(touched, "account_id", "left_semi").select("account_id", F.inline("window"))
+        updated = latest_windows(batch.unionByName(remembered), measures)
+        table.replace(stored.join(touched, "account_id", "left_anti").unionByName(updated))
 
     arrivals = read_arrivals(workspace.spark, data_dir, "snapshots", pace)
     needed = arrivals.select(*ACCOUNT_MONTH, "loaded_at", *measures)

@@ -175,6 +175,14 @@ def test_a_contact_list_replaces_the_one_for_its_month(spark, workspace):
     assert listed(0.1) == []
 
 
+def test_provisional_labels_do_not_set_the_threshold(spark, workspace):
+    rows = [prediction(0, 0.5, y=1), *(prediction(number, 0.5, y=0, month=2) for number in range(10))]
+    predictions, accounts = frame(spark, "past_predictions", rows), frame(spark, "accounts", [])
+    assert exports.export_contact_list(predictions, accounts, workspace).count() == 0
+    assert exports.export_contact_list(exports.without_newest_labels(predictions), accounts, workspace).count() == 10
+    assert exports.export_contact_list(predictions, accounts, workspace, threshold=0.5).count() == 10
+
+
 def test_the_quarantine_names_the_broken_rules_and_is_replaced(spark, workspace):
     old = snapshot(1, 202301, monthly_leads=-1, loaded_at=datetime(2024, 1, 1))
     validate_inputs(raw_tables(spark, accounts=[account(1)], snapshots=[old, old, snapshot(1, 202301)]), workspace)
