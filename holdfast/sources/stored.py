@@ -43,7 +43,9 @@ _UNPARTITIONED = ""
 class StoredTable:
     """A Parquet or CSV table in the folder ``root``, optionally partitioned by one column.
 
-    If ``schema`` is given, both writes and reads are checked against it.
+    If ``schema`` is given, both writes and reads are checked against it. With ``rebalance``, the rows are
+    shuffled by partition before a write, so that not every task leaves a sliver of every partition.
+    Adaptive execution splits the large partitions of that shuffle, so no month ends up in a single task.
     """
 
     def __init__(
@@ -53,12 +55,14 @@ class StoredTable:
         schema: StructType | None = None,
         partition_by: str | None = None,
         file_format: str = "parquet",
+        rebalance: bool = True,
     ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.partition_by = partition_by
         self.file_format = file_format
+        self.rebalance = rebalance
         self._options = CSV_OPTIONS if file_format == "csv" else {}
         self._files = Files(spark, root)
         self._publishing = threading.Lock()
@@ -167,10 +171,9 @@ class StoredTable:
         if not self.partition_by:
             rows.write.save(folder, self.file_format, **self._options)
             return {_UNPARTITIONED: write}
-        # Without this, every task writes a sliver of every partition. Adaptive execution splits the
-        # large partitions of a rebalance, so no month ends up in a single task.
-        balanced = rows.hint("rebalance", self.partition_by)
-        balanced.write.save(folder, self.file_format, partitionBy=self.partition_by, **self._options)
+        if self.rebalance:
+            rows = rows.hint("rebalance", self.partition_by)
+        rows.write.save(folder, self.file_format, partitionBy=self.partition_by, **self._options)
         return {name: write for name in self._files.names(folder) if name.startswith(f"{self.partition_by}=")}
 
     def _publish(self, schema: StructType, folders: dict[str, str], notes: dict[str, Any]) -> None:

@@ -41,11 +41,11 @@ class Workspace:
 
     @property
     def features(self) -> StoredTable:
-        return self.table("features", schemas.FEATURES, "period_int")
+        return self._feature_stage("features")
 
     @property
     def repaired_features(self) -> StoredTable:
-        return self.table("repaired_features", schemas.FEATURES, "period_int")
+        return self._feature_stage("repaired_features")
 
     @property
     def models(self) -> ModelStore:
@@ -66,3 +66,8 @@ class Workspace:
     @property
     def current_risk(self) -> StoredTable:
         return self.table("current_risk")
+
+    def _feature_stage(self, name: str) -> StoredTable:
+        # A task's features are five times the size of the panel rows that it read. That makes decent files
+        # as it is, and a rebalance would move more data than all the other shuffles of a run together.
+        return StoredTable(self.spark, f"{self.root}/{name}", schemas.FEATURES, "period_int", rebalance=False)
