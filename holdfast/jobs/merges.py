@@ -26,7 +26,8 @@ def merge_account_updates(updates: DataFrame, workspace: Workspace, extract: Dat
     dimension = workspace.accounts
     if extract is not None and not dimension.exists():
         dimension.replace(extract.select(schemas.ACCOUNTS.names))
-    dimension.replace(apply_account_updates(dimension.read().select(schemas.ACCOUNTS.names), updates))
+    version, stored = dimension.version(), dimension.read().select(schemas.ACCOUNTS.names)
+    dimension.replace(apply_account_updates(stored, updates), based_on=version)
 
 
 def merge_risk(predictions: DataFrame, workspace: Workspace) -> None:

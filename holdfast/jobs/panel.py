@@ -52,14 +52,14 @@ def refresh_panel(raw: RawTables, workspace: Workspace, policy: LabelPolicy = ST
     refresh leaves the old panel and finds the same changes next time.
     """
     panel, change_log = workspace.panel, workspace.table("panel_changes")
-    stored = panel.read()
+    version, stored = panel.version(), panel.read()
     change_log.replace(changed_rows(stored, labels.build_panel(raw, policy).select(stored.columns), ACCOUNT_MONTH))
 
     changes = change_log.read()
     months = sorted(period for (period,) in changes.select("period_int").distinct().collect())
     if months:
         refreshed = apply_changes(stored.where(F.col("period_int").isin(months)), changes, ACCOUNT_MONTH)
-        panel.replace_partitions(refreshed, cleared=months, notes=panel_notes(policy))
+        panel.replace_partitions(refreshed, cleared=months, notes=panel_notes(policy), based_on=version)
     log.info("Refreshed %d months of the panel in %s", len(months), panel.root)
     return changes.select(
         *ACCOUNT_MONTH, "merge_action", F.col("old.churn").alias("old_churn"), F.col("new.churn").alias("new_churn")

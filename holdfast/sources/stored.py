@@ -16,9 +16,7 @@ from __future__ import annotations
 import re
 import threading
 import uuid
-from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping
-from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,15 +65,18 @@ class StoredTable:
         self._files = Files(spark, root)
         self._publishing = threading.Lock()
         self._own_writes: list[str] = []
+        self._last_seen = 0
 
     def version(self) -> int:
-        """Number of writes published so far. Manifests are numbered without gaps, so a few probes find it."""
-
-        def is_unused(version: int) -> bool:
-            return not self._files.exists(self._manifest_path(version))
-
-        beyond = next(filter(is_unused, (4**power for power in count())))
-        return bisect_left(range(1, beyond), True, key=is_unused)
+        """Number of writes published so far. The manifests are listed once; after that, only new ones are sought."""
+        version = self._last_seen
+        if not version:
+            names = self._files.names(f"{self.root}/_manifests")
+            version = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        while self._files.exists(self._manifest_path(version + 1)):
+            version += 1
+        self._last_seen = version
+        return version
 
     def exists(self) -> bool:
         return self.version() > 0
@@ -105,7 +106,7 @@ class StoredTable:
         """
         if len(self._own_writes) <= spare:
             return
-        recent = (self._files.read_json(self._manifest_path(v)) for v in range(1, self.version() + 1)[-spare:])
+        recent = map(self._manifest, range(1, self.version() + 1)[-spare:])
         in_use = {f"{self.root}/{write}" for manifest in recent for write in manifest["folders"].values()}
         for folder in set(self._own_writes) - in_use:
             self._files.remove(folder)
@@ -120,28 +121,38 @@ class StoredTable:
         reader = self.spark.read.options(basePath=self.root, **self._options)
         return reader.load(literal_paths, self.file_format, schema).select(schema.names)
 
-    def replace(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
-        """Replace the whole table by ``rows``, which may be derived from it."""
+    def replace(self, rows: DataFrame, notes: Mapping[str, Any] | None = None, based_on: int | None = None) -> None:
+        """Replace the whole table by ``rows``.
+
+        If they were derived from its version ``based_on`` and another writer has published since,
+        ``FileExistsError`` is raised, so that the other writer's rows are not lost.
+        """
         written = self._write(rows)
         with self._publishing:
-            self._publish(rows.schema, written, dict(notes or {}))
+            version = self.version() if based_on is None else based_on
+            self._publish(version + 1, rows.schema, written, dict(notes or {}))
 
     def replace_partitions(
-        self, rows: DataFrame, cleared: Iterable[object] = (), notes: Mapping[str, Any] | None = None
+        self,
+        rows: DataFrame,
+        cleared: Iterable[object] = (),
+        notes: Mapping[str, Any] | None = None,
+        based_on: int | None = None,
     ) -> None:
-        """Replace the partitions that occur in ``rows`` and leave all others as they are.
+        """As :meth:`replace`, for the partitions that occur in ``rows``. All others stay as they are.
 
-        The partitions whose values (numbers or dates) are listed in ``cleared`` are replaced too,
-        by nothing if ``rows`` has none of theirs.
+        The partitions whose values (numbers or dates) are listed in ``cleared`` are replaced too, by
+        nothing if ``rows`` has none of theirs.
         """
         if self.exists():
             require_schema(rows.schema, StructType.fromJson(self._manifest()["schema"]), self.root)
         written = self._write(rows)
         gone = {f"{self.partition_by}={value}" for value in cleared}
         with self._publishing:
-            before = self._manifest() if self.exists() else {"folders": {}, "notes": {}}
+            version = self.version() if based_on is None else based_on
+            before = self._manifest(version) if version else {"folders": {}, "notes": {}}
             kept = {partition: write for partition, write in before["folders"].items() if partition not in gone}
-            self._publish(rows.schema, kept | written, before["notes"] | dict(notes or {}))
+            self._publish(version + 1, rows.schema, kept | written, before["notes"] | dict(notes or {}))
 
     def merge(self, delivery: DataFrame, winners: Callable[[DataFrame], DataFrame]) -> list[Any]:
         """Store ``winners(stored rows + delivery)`` and return the values of the partitions touched.
@@ -149,17 +160,15 @@ class StoredTable:
         ``winners`` picks the rows to keep among those of one key. If it ignores row order and copies,
         deliveries may come in any order and be replayed. Only touched partitions are read and rewritten.
         """
-        if not self.partition_by:
-            self.replace(winners(self.read().unionByName(delivery) if self.exists() else delivery))
-            return []
-        touched = [value for (value,) in delivery.select(self.partition_by).distinct().collect()]
-        if None in touched:
-            raise ValueError(f"Cannot merge rows without a {self.partition_by} into {self.root}")
-        if not self.exists():
-            self.replace(winners(delivery))
-        elif touched:
-            stored = self.read().where(F.col(self.partition_by).isin(touched))
-            self.replace_partitions(winners(stored.unionByName(delivery)))
+        touched, is_touched = [], F.lit(True)
+        if self.partition_by:
+            touched = [value for (value,) in delivery.select(self.partition_by).distinct().collect()]
+            if None in touched:
+                raise ValueError(f"Cannot merge rows without a {self.partition_by} into {self.root}")
+            is_touched = F.col(self.partition_by).isin(touched)
+        version = self.version()
+        candidates = self.read().where(is_touched).unionByName(delivery) if version else delivery
+        self.replace_partitions(winners(candidates), based_on=version)
         return touched
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
@@ -176,12 +185,12 @@ class StoredTable:
         rows.write.save(folder, self.file_format, partitionBy=self.partition_by, **self._options)
         return {name: write for name in self._files.names(folder) if name.startswith(f"{self.partition_by}=")}
 
-    def _publish(self, schema: StructType, folders: dict[str, str], notes: dict[str, Any]) -> None:
+    def _publish(self, version: int, schema: StructType, folders: dict[str, str], notes: dict[str, Any]) -> None:
         manifest = {"notes": notes, "folders": folders, "schema": schema.jsonValue()}
-        self._files.publish_json(self._manifest_path(self.version() + 1), manifest)
+        self._files.publish_json(self._manifest_path(version), manifest)
 
-    def _manifest(self) -> dict[str, Any]:
-        version = self.version()
+    def _manifest(self, version: int | None = None) -> dict[str, Any]:
+        version = version or self.version()
         if not version:
             raise FileNotFoundError(f"No complete table is stored in {self.root}")
         return self._files.read_json(self._manifest_path(version))

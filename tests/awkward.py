@@ -15,7 +15,7 @@ HOT_ACCOUNT = 7
 PERIODS = [period for period in Months(202310, 202412) if period not in (202402, 202403)]
 BAD_DATES = ["", "pendiente", "2023-02-30", "0000-01-01", "2024-5-01", " 2024-05-01", "2024-05-01\n", "2024-05-01T10"]
 PROVINCES = [None, "", "Norte", "norte", "Norte ", "Ínsula", "Ínsula", "￮", "\U0001f3d4", *"ABCDEF"]
-MODELS = ["20240101-000000_plain", '20240202-000000_a,"b"/{c}*[d]=%20 ', "20240303-000000_two\nlines"]
+MODELS = ["20240101-000000_árbol", '20240202-000000_a,"b"/{c}*[d]=%20 ', "20240303-000000_two\nlines"]
 SCORES = [0.0, 1.0, 0.025, 0.075, 0.07, 0.29, 0.35, 0.35000000000000003, 0.57, 0.58, 1e-9, 0.5, 0.5]
 
 

@@ -69,6 +69,22 @@ def test_an_unpublished_write_is_ignored_and_reported(table, rows, stop_before_p
     assert len(table.stale_folders()) == 1
 
 
+def test_a_merge_that_was_overtaken_fails_and_loses_nothing(workspace, table, rows):
+    def overtaken(candidates):
+        workspace.table("notes", partition_by="month").merge(rows((1, "quicker")), lambda both: both)
+        return candidates
+
+    with pytest.raises(FileExistsError):
+        table.merge(rows((1, "slower")), overtaken)
+    assert_same_rows(table.read().where("month = 1"), [(1, "a"), (1, "quicker")])
+
+
+def test_only_the_newest_manifest_is_needed(workspace, table, rows):
+    table.replace_partitions(rows((4, "d")))
+    Path(table.root, "_manifests", "000001.json").unlink()
+    assert workspace.table("notes").read().count() == 4
+
+
 def test_a_table_that_was_never_published_cannot_be_read(workspace):
     with pytest.raises(FileNotFoundError, match="No complete table"):
         workspace.panel.read()
