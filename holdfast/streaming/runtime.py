@@ -10,7 +10,8 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -20,6 +21,8 @@ from holdfast.sources.schemas import INPUT_TABLES, require_schema
 from holdfast.sources.stored import StoredTable
 from holdfast.sources.workspace import Workspace
 
+KEY_COLUMNS = ("account_id", "period_int", "loaded_at", "withdrawal_id")
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -45,6 +48,11 @@ def _check_waiting_files(spark: SparkSession, path: str, schema: StructType) ->
             raise
 
 
+def _required(name: str) -> Column:
+    """Stops the stream at a row without this key, before the row can merge with others in the saved state."""
+    return F.coalesce(name, F.raise_error(F.lit(f"An arriving file has rows without {name}")))
+
+
 def read_files(spark: SparkSession, path: str, schema: StructType, pace: Pace) -> DataFrame:
     """Stream the Parquet files that arrive in the folder ``path``, or the one file that it names."""
     _check_waiting_files(spark, path, schema)
@@ -55,7 +63,8 @@ def read_files(spark: SparkSession, path: str, schema: StructType, pace: Pace) -
         # The source takes only folders and patterns, so name the file by a pattern with one alternative.
         folder, _, name = path.rpartition("/")
         path = f"{folder}/{{{name}}}"
-    return reader.parquet(path).select(schema.names)
+    keys = {name: _required(name) for name in KEY_COLUMNS if name in schema.names}
+    return reader.parquet(path).select(schema.names).withColumns(keys)
 
 
 def read_arrivals(spark: SparkSession, data_dir: str, table: str, pace: Pace) -> DataFrame:

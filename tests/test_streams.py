@@ -86,6 +86,15 @@ def test_files_with_a_missing_column_are_refused(spark, workspace, tmp_path):
         requests.start_request_counts(str(tmp_path), workspace)
 
 
+def test_rows_without_a_key_stop_the_stream_and_leave_the_table(workspace, tmp_path):
+    deliver(tmp_path, "withdrawals", [request(1, None)])
+    requests.start_request_counts(str(tmp_path), workspace).awaitTermination()
+    deliver(tmp_path, "withdrawals", [request(1, None) | {"withdrawal_id": None}])
+    with pytest.raises(StreamingQueryException, match="rows without withdrawal_id"):
+        requests.start_request_counts(str(tmp_path), workspace).awaitTermination()
+    assert_same_rows(workspace.table(requests.REQUEST_COUNTS).read(), [(None, 1, 1, 0)])
+
+
 def test_streamed_scores_equal_batch_scores_across_a_restart(small_dir, workspace, tmp_path):
     run_stages(small_dir, workspace, ["panel", "features", "training"], learner=BoostedTrees(3, min_leaf_weight=1))
     features, arrivals = workspace.features.read(), str(tmp_path / "arrivals")
