@@ -6,7 +6,7 @@ Lists of uneven length are held flat: ``values[offsets[i]:offsets[i + 1]]`` is l
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -76,3 +76,18 @@ def portions(batches: Iterable[pa.RecordBatch], limit: int = PORTION_BYTES) -> I
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         for start, stop in portion_bounds(sizes, limit):
             yield batch.slice(start, stop - start)
+
+
+def text_portions(texts: pa.Array) -> list[pa.Array]:
+    """As :func:`portions`, for a single column. There is always at least one."""
+    return [portion["text"] for portion in portions([pa.record_batch({"text": texts})])] or [texts]
+
+
+def sorted_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:
+    """Each value of the integer keys with its rows, from batches in which equal keys are adjacent."""
+    runs = (
+        batch[start:stop]
+        for batch in batches
+        for start, stop in pairwise(run_offsets(*(batch[key].to_numpy() for key in keys)))
+    )
+    return groupby(runs, lambda run: tuple(run[key][0].as_py() for key in keys))

@@ -12,6 +12,7 @@ from holdfast.sources.inputs import table_path
 from holdfast.sources.scratch import pinned
 
 BROADCAST_BYTES = 16 << 20
+BITMAP_WORDS = 1 << 20
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
@@ -53,3 +54,24 @@ def attach(rows: DataFrame, key: Column, results: DataFrame, how: str = "left")
     replaced = [column for column in results.columns if column != "key"]
     keyed = rows.withColumn(name, key).drop(*replaced)
     return keyed.join(pinned(results.withColumnRenamed("key", name)), name, how).drop(name)
+
+
+def split_by_bitmap(rows: DataFrame, id_col: str, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose integer id may be in the only column of ``ids``, and those whose id surely is not.
+
+    A shuffle join then has to move only the first kind. The ids are hashed into a bitmap of at most
+    ``BITMAP_WORDS`` rows, so the broadcast is bounded; the more ids there are, the more rows may be among them.
+    """
+
+    def place(value: Column) -> tuple[Column, Column]:
+        hashed = F.xxhash64(value.cast("long"))
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+        return F.pmod(F.shiftright(hashed, 6), F.lit(BITMAP_WORDS)), bit
+
+    word_col, bits_col = unused_name(rows, "word"), unused_name(rows, "bits")
+    word, bit = place(F.col(ids.columns[0]))
+    bitmap = ids.groupBy(word.alias(word_col)).agg(F.bit_or(bit).alias(bits_col))
+    word, bit = place(F.col(id_col))
+    marked = rows.join(F.broadcast(bitmap), word == F.col(word_col), "left")
+    is_set = F.coalesce(bits_col, F.lit(0)).bitwiseAND(bit) != 0
+    return marked.where(is_set).drop(word_col, bits_col), marked.where(~is_set).drop(word_col, bits_col)

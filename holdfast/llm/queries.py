@@ -2,17 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.llm import mixing, packing, sharding, token_files
+from holdfast.llm import mixing, packing, pseudonyms, quality, sharding, token_files
 from holdfast.llm.frames import read_corpus
+from holdfast.llm.jaccard_join import jaccard_join
+from holdfast.llm.neighbours import nearest_neighbours
 from holdfast.llm.tokens import token_count
 from holdfast.sources.scratch import pinned, scratch_folder
 
 END_ID = 0
 SHARDS = 40
 WEIGHT_CYCLE = (1, 2, 3)
+NEIGHBOURS = 20
+QUERY_STEP = 20
+
+
+def is_held_out() -> Column:
+    """True for the fifth of the documents whose labels no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def corpus_quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
+    """The classifier of a folder's documents, trained on the labels that are not held out."""
+    labels = read_corpus(spark, data_dir, "labels").where(~is_held_out())
+    return quality.train_quality_model(read_corpus(spark, data_dir), labels)
 
 
 def length_bucket_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,3 +58,27 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = sharding.number_slots(pinned(sharding.assign_shards(sizes, SHARDS)))
     grown = sharding.shard_of(placed, "doc_id", SHARDS + 1)
     return placed.select(*sizes.columns, F.lit("key").alias("law"), "shard", "slot", grown.alias("grown_shard"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's calibrated probability of being good, and whether that reaches the threshold."""
+    score = corpus_quality_model(spark, data_dir).score()
+    scored = read_corpus(spark, data_dir).select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= quality.THRESHOLD).cast("int"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 greatest inner products that each 20th embedding finds among all the others."""
+    embeddings = read_corpus(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % QUERY_STEP == 0), NEIGHBOURS)
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text with its personal data replaced, and the number and places of the replacements."""
+    rewritten = pseudonyms.pseudonymise(read_corpus(spark, data_dir), pseudonyms.session_key(spark))
+    return rewritten.select("doc_id", "text", F.size("pii_spans").alias("n_replaced"), "pii_spans")
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group among those linked by a Jaccard similarity of 0.8 on shingles of five words."""
+    return jaccard_join(read_corpus(spark, data_dir)).select("doc_id", "n_shingles", "component_id")

@@ -19,7 +19,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import groupby, pairwise
+from itertools import pairwise
 from urllib.parse import quote
 
 import numpy as np
@@ -34,7 +34,7 @@ from holdfast.llm.arrays import (
     offsets_of,
     portion_bounds,
     ranges,
-    run_offsets,
+    sorted_groups,
     to_binaries,
     to_lists,
     utf8_bytes,
@@ -100,8 +100,7 @@ def _write(coded: DataFrame, ids: DataFrame, folder: str, documents_per_file: in
     target = files.qualified(folder)
 
     def write_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs = (rows[low:high] for rows in batches for low, high in pairwise(run_offsets(rows["part"].to_numpy())))
-        for part, rows in groupby(runs, lambda run: run["part"][0].as_py()):
+        for (part,), rows in sorted_groups(batches, "part"):
             yield _write_file(target, part, rows, block_ids)
 
     parted = coded.withColumn("part", range_number(F.col("doc_id"), id_bounds(ids, documents_per_file)))
