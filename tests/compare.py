@@ -9,8 +9,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from holdfast.sources.schemas import INPUT_TABLES
-
 SPARK_TYPES = {
     "BIGINT": "bigint",
     "BOOLEAN": "boolean",
@@ -26,11 +24,9 @@ SPARK_TYPES = {
 def run_sql(data_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """Column names with their Spark types, and the rows, of a statement over the tables in ``data_dir``."""
     with duckdb.connect() as connection:
-        for table in INPUT_TABLES:
-            path = Path(data_dir, f"{table}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         result = connection.sql(sql)
         types = [SPARK_TYPES.get(str(kind), str(kind)) for kind in result.types]
         return list(zip(result.columns, types, strict=True)), result.fetchall()
