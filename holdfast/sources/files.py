@@ -3,10 +3,21 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def literal_path(path: str) -> str:
+    """``path`` in the form in which a Spark reader does not take any of it for a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def input_files(rows: DataFrame) -> list[str]:
+    """As ``rows.inputFiles()``, which would fetch the URIs from the JVM one at a time."""
+    return rows.sparkSession._jvm.scala.Predef.genericWrapArray(rows._jdf.inputFiles()).mkString("\n").splitlines()
 
 
 class Files:
@@ -26,6 +37,13 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self.exists(path) and self._fs.getFileStatus(self._path(path)).isFile()
 
+    def is_folder(self, path: str) -> bool:
+        return self.exists(path) and not self.is_file(path)
+
+    def size(self, folder: str) -> int:
+        """Bytes in all the files below a folder."""
+        return self._fs.getContentSummary(self._path(folder)).getLength()
+
     def names(self, folder: str) -> list[str]:
         """Sorted names of a folder's entries; none if the folder does not exist."""
         if not self.exists(folder):

@@ -9,7 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import wall_clock
-from holdfast.sources.schemas import INPUT_TABLES, require_schema
+from holdfast.sources.files import Files
+from holdfast.sources.footers import read_checked
+from holdfast.sources.schemas import INPUT_TABLES
+
+Origin = dict[str, str]
 
 
 class RawTables(NamedTuple):
@@ -32,12 +36,18 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read one input table as delivered, after checking it against its declared schema."""
-    rows = spark.read.parquet(table_path(data_dir, table))
-    require_schema(rows.schema, INPUT_TABLES[table], table)
-    return rows
+    """Read one input table as delivered, after checking each of its files against the declared schema."""
+    return read_checked(spark, table_path(data_dir, table), INPUT_TABLES[table])
 
 
 def read_raw(spark: SparkSession, data_dir: str) -> RawTables:
     """Read and check accounts, snapshots and withdrawals."""
     return RawTables(*(read_table(spark, data_dir, table) for table in RawTables._fields))
+
+
+def raw_origin(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> Origin:
+    """What identifies the raw tables as they are now. It changes when a file is added, removed or written anew."""
+    paths = [table_path(data_dir, table) for table in RawTables._fields]
+    listing = spark.read.load(paths, "binaryFile", recursiveFileLookup=True).drop("content")
+    digest = listing.coalesce(spark.sparkContext.defaultParallelism).agg(F.hex(F.bit_xor(F.xxhash64("*")))).first()[0]
+    return {"folder": Files(spark, data_dir).qualified(data_dir), "files": digest, "as_of": str(as_of or "now")}

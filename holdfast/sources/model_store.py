@@ -65,5 +65,12 @@ class ModelStore:
         """What was recorded about a model's training."""
         return self._files.read_json(self._record_path(self.resolve(name)))["notes"]
 
+    def find(self, notes: Mapping[str, Any]) -> str | None:
+        """The name of the newest model that was stored with exactly these notes."""
+        for name in reversed(self.names()):
+            if self._files.read_json(self._record_path(name))["notes"] == notes:
+                return name
+        return None
+
     def _record_path(self, name: str) -> str:
         return f"{self.root}/{name}/model.json"

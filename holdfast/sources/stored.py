@@ -13,7 +13,6 @@ A table takes one writing process at a time.
 
 from __future__ import annotations
 
-import re
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -23,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from holdfast.sources.files import Files
+from holdfast.sources.files import Files, literal_path
 from holdfast.sources.schemas import require_schema
 
 # RFC 4180 quoting, with texts kept exactly as they are.
@@ -44,6 +43,7 @@ class StoredTable:
     If ``schema`` is given, both writes and reads are checked against it. With ``rebalance``, the rows are
     shuffled by partition before a write, so that not every task leaves a sliver of every partition.
     Adaptive execution splits the large partitions of that shuffle, so no month ends up in a single task.
+    A writer of one partition at a time has no use for it.
     """
 
     def __init__(
@@ -61,6 +61,7 @@ class StoredTable:
         self.partition_by = partition_by
         self.file_format = file_format
         self.rebalance = rebalance
+        self.manifest_folder = f"{self.root}/_manifests"
         self._options = CSV_OPTIONS if file_format == "csv" else {}
         self._files = Files(spark, root)
         self._publishing = threading.Lock()
@@ -71,7 +72,7 @@ class StoredTable:
         """Number of writes published so far. The manifests are listed once; after that, only new ones are sought."""
         version = self._last_seen
         if not version:
-            names = self._files.names(f"{self.root}/_manifests")
+            names = self._files.names(self.manifest_folder)
             version = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
         while self._files.exists(self._manifest_path(version + 1)):
             version += 1
@@ -89,6 +90,10 @@ class StoredTable:
         """The folders that hold the current contents, for readers outside this library."""
         return self._paths(self._manifest())
 
+    def partitions(self) -> dict[str, str]:
+        """The current folder of each partition, by the text of its value."""
+        return {folder.rpartition("=")[2]: folder for folder in self.folders()}
+
     def write_folders(self) -> list[str]:
         """The writes that the current contents come from, oldest first."""
         return [f"{self.root}/{write}" for write in sorted(set(self._manifest()["folders"].values()))]
@@ -117,7 +122,7 @@ class StoredTable:
         manifest = self._manifest()
         schema = StructType.fromJson(manifest["schema"])
         self._check(schema)
-        literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in self._paths(manifest)]
+        literal_paths = list(map(literal_path, self._paths(manifest)))
         reader = self.spark.read.options(basePath=self.root, **self._options)
         return reader.load(literal_paths, self.file_format, schema).select(schema.names)
 
@@ -196,7 +201,7 @@ class StoredTable:
         return self._files.read_json(self._manifest_path(version))
 
     def _manifest_path(self, version: int) -> str:
-        return f"{self.root}/_manifests/{version:06d}.json"
+        return f"{self.manifest_folder}/{version:06d}.json"
 
     def _paths(self, manifest: dict[str, Any]) -> list[str]:
         folders = sorted(manifest["folders"].items())

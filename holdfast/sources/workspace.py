@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -27,9 +28,14 @@ class Workspace:
         return cls(spark, scratch_folder(spark))
 
     def table(
-        self, name: str, schema: StructType | None = None, partition_by: str | None = None, file_format: str = "parquet"
+        self,
+        name: str,
+        schema: StructType | None = None,
+        partition_by: str | None = None,
+        file_format: str = "parquet",
+        rebalance: bool = True,
     ) -> StoredTable:
-        return StoredTable(self.spark, f"{self.root}/{name}", schema, partition_by, file_format)
+        return StoredTable(self.spark, f"{self.root}/{name}", schema, partition_by, file_format, rebalance)
 
     def replace_tables(self, folder: str, tables: Mapping[str, DataFrame]) -> None:
         """Replace ``<folder>/<name>`` by each of the named tables, writing them side by side."""
@@ -53,7 +59,17 @@ class Workspace:
 
     @property
     def predictions(self) -> StoredTable:
-        return self.table("predictions", schemas.PREDICTIONS_CSV, "export_name", "csv")
+        return self.prediction_exports()
+
+    def prediction_exports(self, rebalance: bool = True) -> StoredTable:
+        return self.table("predictions", schemas.PREDICTIONS_CSV, "export_name", "csv", rebalance)
+
+    @property
+    def campaign_scores(self) -> StoredTable:
+        return self.table("campaign_scores", partition_by="campaign_month", rebalance=False)
+
+    def contact_list(self, month: date) -> StoredTable:
+        return self.table(f"contact_lists/{month:%Y-%m}", file_format="csv")
 
     @property
     def snapshots(self) -> StoredTable:
@@ -70,4 +86,4 @@ class Workspace:
     def _feature_stage(self, name: str) -> StoredTable:
         # A task's features are five times the size of the panel rows that it read. That makes decent files
         # as it is, and a rebalance would move more data than all the other shuffles of a run together.
-        return StoredTable(self.spark, f"{self.root}/{name}", schemas.FEATURES, "period_int", rebalance=False)
+        return self.table(name, schemas.FEATURES, "period_int", rebalance=False)

@@ -62,11 +62,11 @@ def raw_tables(spark: SparkSession, **rows: Sequence[dict]) -> RawTables:
     return RawTables(*(frame(spark, table, rows.get(table, [])) for table in RawTables._fields))
 
 
-def deliver(data_dir: Path, table: str, rows: Sequence[dict]) -> Path:
-    """Add one file to a table's folder."""
+def deliver(data_dir: Path, table: str, rows: Sequence[dict], without: str | None = None) -> Path:
+    """Add one file to a table's folder, optionally ``without`` one of its columns."""
     file = data_dir / f"{table}.parquet" / f"{uuid.uuid4().hex}.parquet"
     file.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(table, rows), file)
+    pq.write_table(_arrow(table, rows).drop_columns(without or []), file)
     return file
 
 

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdfast.operators.reshape import literal_rows
+from holdfast.plans.catalog import QUERIES
 from holdfast.sources.files import Files
-from holdfast.sources.inputs import read_table
+from holdfast.sources.footers import FOOTERS_PER_TASK
+from holdfast.sources.inputs import raw_origin, read_table
 from holdfast.sources.schemas import SchemaError
 from holdfast.sources.scratch import scratch_folder, shared_folder
 from tests.compare import assert_same_rows
-from tests.tables import Stopped
+from tests.tables import Stopped, deliver, frame, history, request, write_tables
 
 
 @pytest.fixture
@@ -39,6 +41,42 @@ def test_every_missing_or_mistyped_column_is_named_and_extra_ones_pass(spark, sm
         read_table(spark, f"{tmp_path}/bad", "accounts")
 
 
+@pytest.mark.parametrize("name", ["labelled_panel", "input_validation"])
+def test_one_file_without_a_column_stops_a_job_and_is_named(spark, tmp_path, name):
+    data_dir = write_tables(tmp_path, snapshots=history(1, [202301]))
+    file = deliver(tmp_path, "withdrawals", [request(1, "2023-02-02")], without="withdrawal_type")
+    file.rename(file.with_name("last [of all].parquet"))
+    with pytest.raises(SchemaError, match=r"last \[of all\].parquet does not match.*withdrawal_type is missing"):
+        QUERIES[name](spark, data_dir)
+
+
+@pytest.mark.parametrize("only_spark_reads", [False, True])
+def test_the_odd_one_among_many_files_is_found(spark, configure, tmp_path, only_spark_reads):
+    configure({"fs.viewfs.mounttable.deliveries.link./raw": tmp_path.as_uri(), "fs.viewfs.impl.disable.cache": "true"})
+    data_dir = "viewfs://deliveries/raw/a folder" if only_spark_reads else str(tmp_path / "a folder")
+    for account_id in range(FOOTERS_PER_TASK + 1):
+        deliver(tmp_path / "a folder", "snapshots", history(account_id, [202301]))
+    assert read_table(spark, data_dir, "snapshots").count() == FOOTERS_PER_TASK + 1
+    file = deliver(tmp_path / "a folder", "snapshots", [], without="has_active_contract")
+    with pytest.raises(SchemaError, match=f"{file.name} does not match.*has_active_contract is missing"):
+        read_table(spark, data_dir, "snapshots")
+
+
+def test_a_column_may_come_from_folder_names(spark, tmp_path):
+    snapshots = frame(spark, "snapshots", history(1, [202301, 202302]))
+    snapshots.write.partitionBy("period_int").parquet(f"{tmp_path}/snapshots.parquet")
+    assert_same_rows(read_table(spark, str(tmp_path), "snapshots").select(snapshots.columns), snapshots)
+
+
+def test_the_origin_changes_with_the_files_and_only_then(spark, tmp_path):
+    data_dir = write_tables(tmp_path)
+    origins = [raw_origin(spark, data_dir), raw_origin(spark, data_dir)]
+    file = deliver(tmp_path, "withdrawals", [request(1, None)])
+    origins.append(raw_origin(spark, data_dir))
+    deliver(tmp_path, "withdrawals", [request(1, None, reason="Another reason")]).replace(file)
+    assert origins[0] == origins[1] != origins[2] != raw_origin(spark, data_dir)
+
+
 def test_a_table_can_be_replaced_by_rows_derived_from_it(table):
     before = table.read()
     table.replace(before.where("month > 1").withColumn("text", F.upper("text")))
