@@ -14,38 +14,35 @@ from holdfast.sources.workspace import Workspace
 from holdfast.streaming import requests, scoring, snapshots
 
 
-def _drain(
-    spark: SparkSession, data_dir: str, start: Callable[[str, Workspace], StreamingQuery], table: str
-) -> DataFrame:
+def _drained(spark: SparkSession, data_dir: str, start: Callable[[str, Workspace], StreamingQuery]) -> Workspace:
     workspace = Workspace.scratch(spark)
     start(data_dir, workspace).awaitTermination()
-    return workspace.table(table).read()
+    return workspace
 
 
 def stream_churn_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly counts of requests, churn requests and denials, however late or often a request arrives."""
-    return _drain(spark, data_dir, requests.start_request_counts, requests.REQUEST_COUNTS)
+    return requests.read_request_counts(_drained(spark, data_dir, requests.start_request_counts))
 
 
 def stream_first_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's first churn, found by matching the request stream to the snapshot stream."""
-    return _drain(spark, data_dir, requests.start_first_churns, requests.FIRST_CHURNS)
+    return requests.read_first_churns(_drained(spark, data_dir, requests.start_first_churns))
 
 
 def stream_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly ad and revenue totals from a snapshot stream in which rows are restated."""
-    return _drain(spark, data_dir, snapshots.start_monthly_totals, snapshots.MONTHLY_TOTALS)
+    return snapshots.read_monthly_totals(_drained(spark, data_dir, snapshots.start_monthly_totals))
 
 
 def stream_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's latest three-month means and deltas from a snapshot stream in any order."""
-    return _drain(spark, data_dir, snapshots.start_rolling_features, snapshots.ROLLING_FEATURES).drop("window")
+    return snapshots.read_rolling_features(_drained(spark, data_dir, snapshots.start_rolling_features))
 
 
 def stream_scoring(spark: SparkSession, data_dir: str, learner: Learner = BoostedTrees()) -> DataFrame:
-    """The stored model's prediction for every row of the stored feature table, read as a stream."""
+    """The stored model's prediction for every row of the stored feature table, followed as a stream."""
     workspace = workspace_with_features(spark, data_dir)
     train_and_store(workspace, learner=learner)
-    (features_dir,) = workspace.features.write_folders()
-    scoring.start_scoring(features_dir, workspace).awaitTermination()
+    scoring.start_scoring(workspace.features.root, workspace).awaitTermination()
     return scoring.read_live_predictions(workspace)

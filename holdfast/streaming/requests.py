@@ -9,12 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from holdfast.columns import ACCOUNT_MONTH
 from holdfast.config import STRICT, LabelPolicy
 from holdfast.functions.dates import period_before
+from holdfast.functions.numeric import indicator
 from holdfast.functions.requests import is_churn, is_denied
 from holdfast.operators.reshape import stack
-from holdfast.operators.versions import first_per_key
 from holdfast.operators.withdrawals import request_month
 from holdfast.sources.workspace import Workspace
-from holdfast.streaming.runtime import Pace, read_arrivals, resumable_writer, start_updating
+from holdfast.streaming.runtime import Arrivals, Pace, start_batches
+from holdfast.streaming.sinks import RunningTotals, UpsertLog
 
 REQUEST_COUNTS = "live/request_counts"
 FIRST_CHURNS = "live/first_churns"
@@ -23,43 +24,50 @@ FIRST_CHURNS = "live/first_churns"
 def start_request_counts(
     data_dir: str, workspace: Workspace, pace: Pace = Pace(), policy: LabelPolicy = STRICT
 ) -> StreamingQuery:
-    """Keep each month's number of requests, churn requests and denied requests in :data:`REQUEST_COUNTS`."""
-    requests = read_arrivals(workspace.spark, data_dir, "withdrawals", pace).select(
+    """Keep the table of :func:`read_request_counts`.
+
+    The only state is one row per request. An aggregation holds it, because ``dropDuplicates`` would send a flood of
+    copies to one task. A request is counted in the batch in which all the copies seen so far have arrived.
+    """
+    arrivals = Arrivals.of_table(workspace.spark, data_dir, "withdrawals")
+    requests = arrivals.stream(pace).select(
         "withdrawal_id",
         request_month(),
-        is_churn(policy.terms, policy.accept_incomplete).alias("is_churn"),
-        is_denied(policy.terms).alias("is_denied"),
-        F.spark_partition_id().alias("input_split"),
+        indicator(is_churn(policy.terms, policy.accept_incomplete)).alias("churn_requests"),
+        indicator(is_denied(policy.terms)).alias("denied_requests"),
     )
-    # A stream drops duplicates only after the shuffle. Doing it per input split first keeps a flood of
-    # copies of one request from landing in a single task.
-    counts = (
-        requests.dropDuplicates(["withdrawal_id", "input_split"])
-        .dropDuplicates(["withdrawal_id"])
-        .groupBy("withdrawal_month")
-        .agg(
-            F.count("*").alias("n_requests"),
-            F.count_if("is_churn").alias("churn_requests"),
-            F.count_if("is_denied").alias("denied_requests"),
-        )
+    new_requests = (
+        requests.withColumn("batch_time", F.current_timestamp())
+        .groupBy(requests.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .select("withdrawal_month", F.lit(1).alias("n_requests"), "churn_requests", "denied_requests")
     )
-    table = workspace.table(REQUEST_COUNTS)
-    writer = resumable_writer(counts, workspace, REQUEST_COUNTS, pace).outputMode("complete")
-    return start_updating(writer, table.replace, table)
+    totals = RunningTotals(workspace, REQUEST_COUNTS, "withdrawal_month")
+    return start_batches(new_requests, totals.add, workspace, REQUEST_COUNTS, pace, arrivals)
+
+
+def read_request_counts(workspace: Workspace) -> DataFrame:
+    """Each month's number of requests, churn requests and denied requests, over all completed batches."""
+    return workspace.table(REQUEST_COUNTS).read()
+
+
+def _churn_log(workspace: Workspace) -> UpsertLog:
+    return UpsertLog(workspace, FIRST_CHURNS, "account_id", ["requested_at", "withdrawal_id"])
 
 
 def start_first_churns(
     data_dir: str, workspace: Workspace, pace: Pace = Pace(), policy: LabelPolicy = STRICT
 ) -> StreamingQuery:
-    """Keep each account's earliest churn request that has a snapshot to label in :data:`FIRST_CHURNS`.
+    """Keep the table of :func:`read_first_churns`. A batch writes only the matches that it takes part in.
 
     The two streams meet in an aggregation and not a join. Its state is one small row per account month,
     however many versions and requests that month has, and it matches whichever side comes first.
     """
-    spark = workspace.spark
-    observed = read_arrivals(spark, data_dir, "snapshots", pace).select(*ACCOUNT_MONTH, F.lit(True).alias("observed"))
+    snapshots, requests = (Arrivals.of_table(workspace.spark, data_dir, name) for name in ("snapshots", "withdrawals"))
+    observed = snapshots.stream(pace).select(*ACCOUNT_MONTH, F.lit(True).alias("observed"))
     requested = (
-        read_arrivals(spark, data_dir, "withdrawals", pace)
+        requests.stream(pace)
         .where(is_churn(policy.terms, policy.accept_incomplete) & F.isnotnull("withdrawal_creation_date"))
         .select(
             "account_id",
@@ -75,10 +83,14 @@ def start_first_churns(
         .select(*ACCOUNT_MONTH, "request.withdrawal_id", "request.requested_at")
         .withColumnRenamed("period_int", "churn_period")
     )
+    table = _churn_log(workspace)
+
+    def absorb(changed: DataFrame, _: int) -> None:
+        table.append(changed)
+
+    return start_batches(matches, absorb, workspace, FIRST_CHURNS, pace, snapshots, requests)
 
-    def earliest(rows: DataFrame) -> DataFrame:
-        return first_per_key(rows, ["account_id"], ["requested_at", "withdrawal_id"])
 
-    table = workspace.table(FIRST_CHURNS)
-    writer = resumable_writer(matches, workspace, FIRST_CHURNS, pace).outputMode("update")
-    return start_updating(writer, lambda batch: table.merge(batch, earliest), table)
+def read_first_churns(workspace: Workspace) -> DataFrame:
+    """Each account's earliest churn request that has a snapshot to label."""
+    return _churn_log(workspace).read()

@@ -9,16 +9,15 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from holdfast.sources.files import Files
+from holdfast.sources.files import Files, input_files
+from holdfast.sources.footers import require_files
 from holdfast.sources.inputs import table_path
-from holdfast.sources.schemas import INPUT_TABLES, require_schema
-from holdfast.sources.stored import StoredTable
+from holdfast.sources.schemas import INPUT_TABLES
 from holdfast.sources.workspace import Workspace
 
 KEY_COLUMNS = ("account_id", "period_int", "loaded_at", "withdrawal_id")
@@ -37,15 +36,14 @@ class Pace:
     every: str | None = None
     files_per_batch: int = 10_000
 
+    @property
+    def source_options(self) -> dict[str, object]:
+        """By default, a file source silently passes over a file that is a week older than the newest one."""
+        return {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": "36500d"}
 
-def _check_waiting_files(spark: SparkSession, path: str, schema: StructType) -> None:
-    """A stream reads a missing column as nulls, so the files that are there at its start are checked first."""
-    try:
-        require_schema(spark.read.parquet(path).schema, schema, path)
-    except AnalysisException as error:
-        nothing_has_arrived = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
-        if not nothing_has_arrived:
-            raise
+    @property
+    def trigger(self) -> dict[str, object]:
+        return {"processingTime": self.every} if self.every else {"availableNow": True}
 
 
 def _required(name: str) -> Column:
@@ -53,39 +51,54 @@ def _required(name: str) -> Column:
     return F.coalesce(name, F.raise_error(F.lit(f"An arriving file has rows without {name}")))
 
 
-def read_files(spark: SparkSession, path: str, schema: StructType, pace: Pace) -> DataFrame:
-    """Stream the Parquet files that arrive in the folder ``path``, or the one file that it names."""
-    _check_waiting_files(spark, path, schema)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", pace.files_per_batch)
-    # By default, a file that is a week older than the newest one is silently passed over.
-    reader = reader.option("maxFileAge", "36500d")
-    if Files(spark, path).is_file(path):
-        # The source takes only folders and patterns, so name the file by a pattern with one alternative.
-        folder, _, name = path.rpartition("/")
-        path = f"{folder}/{{{name}}}"
-    keys = {name: _required(name) for name in KEY_COLUMNS if name in schema.names}
-    return reader.parquet(path).select(schema.names).withColumns(keys)
-
-
-def read_arrivals(spark: SparkSession, data_dir: str, table: str, pace: Pace) -> DataFrame:
-    """Stream an input table against its declared schema."""
-    return read_files(spark, table_path(data_dir, table), INPUT_TABLES[table], pace)
-
-
-def resumable_writer(rows: DataFrame, workspace: Workspace, name: str, pace: Pace) -> DataStreamWriter:
-    """A writer that saves its progress in the workspace and goes on from there when started again."""
-    writer = rows.writeStream.option("checkpointLocation", f"{workspace.root}/stream_progress/{name}")
-    return writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)
-
-
-def start_updating(
-    writer: DataStreamWriter, absorb: Callable[[DataFrame], object], *tables: StoredTable
+class Arrivals:
+    """The Parquet files that arrive in the folder ``path``, or the one file that it names."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+        self.spark, self.path, self.schema = spark, path, schema
+        self._checked: set[str] = set()
+
+    @classmethod
+    def of_table(cls, spark: SparkSession, data_dir: str, table: str) -> Arrivals:
+        return cls(spark, table_path(data_dir, table), INPUT_TABLES[table])
+
+    def check(self) -> None:
+        """Raise :class:`SchemaError` if a file that came since the last check does not have the declared columns."""
+        present = set(input_files(self.spark.read.schema(self.schema).parquet(self.path)))
+        require_files(self.spark, self.path, sorted(present - self._checked), self.schema)
+        self._checked = present
+
+    def stream(self, pace: Pace) -> DataFrame:
+        """The rows of all files, after a check of those that are already there."""
+        self.check()
+        path = self.path
+        if Files(self.spark, path).is_file(path):
+            # The source takes only folders and patterns, so name the file by a pattern with one alternative.
+            folder, _, name = path.rpartition("/")
+            path = f"{folder}/{{{name}}}"
+        rows = self.spark.readStream.load(path, "parquet", self.schema, **pace.source_options).select(self.schema.names)
+        return rows.withColumns({name: _required(name) for name in KEY_COLUMNS if name in self.schema.names})
+
+
+def start_batches(
+    rows: DataFrame,
+    absorb: Callable[[DataFrame, int], object],
+    workspace: Workspace,
+    name: str,
+    pace: Pace,
+    *sources: Arrivals,
 ) -> StreamingQuery:
-    """Start passing each batch to ``absorb``, which updates ``tables`` and must be safe to repeat."""
+    """Start passing each batch's new or changed rows and its number to ``absorb``, which must be safe to repeat.
+
+    Progress is saved in the workspace under ``name``. A batch is taken only if the files of all ``sources`` have
+    their columns. Otherwise the stream stops with nothing changed: put a corrected file in the place of the one
+    that the error names, and start it again.
+    """
 
-    def on_batch(batch: DataFrame, _: int) -> None:
-        absorb(batch)
-        for table in tables:
-            table.discard_own_stale_writes()
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        for source in sources:
+            source.check()
+        absorb(batch, batch_id)
 
-    return writer.foreachBatch(on_batch).start()
+    writer = rows.writeStream.outputMode("update").trigger(**pace.trigger).foreachBatch(on_batch)
+    return writer.start(checkpointLocation=f"{workspace.root}/stream_progress/{name}")

@@ -1,31 +1,62 @@
-"""Scoring feature rows as they arrive."""
+"""Scoring feature rows as they arrive, with the model that is the newest when the stream starts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.jobs.scoring import predict
 from holdfast.sources import schemas
+from holdfast.sources.stored import StoredTable
 from holdfast.sources.workspace import Workspace
-from holdfast.streaming.runtime import Pace, read_files, resumable_writer
+from holdfast.streaming.runtime import Arrivals, Pace, start_batches
 
 LIVE_PREDICTIONS = "live/predictions"
+FILE_PREDICTIONS = "live/file_predictions"
 
 
-def start_scoring(features_dir: str, workspace: Workspace, pace: Pace = Pace()) -> StreamingQuery:
-    """Score the feature files that arrive in ``features_dir`` with the newest stored model.
+def _prediction_table(workspace: Workspace, name: str) -> StoredTable:
+    return workspace.table(name, partition_by="part", rebalance=False)
 
-    The model is loaded once per start. Spark's file sink logs each batch that it appends, so every
-    arriving row is scored exactly once across restarts.
+
+def start_scoring(table_root: str, workspace: Workspace, pace: Pace = Pace()) -> StreamingQuery:
+    """Keep one prediction in :data:`LIVE_PREDICTIONS` for every current row of the feature table in ``table_root``.
+
+    What arrives is the table's manifests, so an unpublished write is never seen. A batch scores the months whose
+    files have changed, and replaces or removes the earlier predictions of those months alone.
     """
     name, model = workspace.models.load()
-    predictions = predict(read_files(workspace.spark, features_dir, schemas.FEATURES, pace), name, model)
-    writer = resumable_writer(predictions, workspace, LIVE_PREDICTIONS, pace)
-    return writer.format("parquet").start(f"{workspace.root}/{LIVE_PREDICTIONS}")
+    features = StoredTable(workspace.spark, table_root, schemas.FEATURES, "period_int")
+    predictions = _prediction_table(workspace, LIVE_PREDICTIONS)
+
+    def score_changed_months(*_: object) -> None:
+        published, scored = features.partitions(), predictions.notes().get("scored", {})
+        changed = [int(month) for month in published | scored if published.get(month) != scored.get(month)]
+        rows = features.read().where(F.col("period_int").isin(changed)).withColumnRenamed("period_int", "part")
+        predictions.replace_partitions(predict(rows, name, model, "part"), changed, {"scored": published})
+        predictions.discard_own_stale_writes()
+
+    options = {"pathGlobFilter": "*.json", **pace.source_options}
+    manifests = workspace.spark.readStream.load(features.manifest_folder, "text", **options)
+    return start_batches(manifests, score_changed_months, workspace, LIVE_PREDICTIONS, pace)
+
+
+def start_file_scoring(features_dir: str, workspace: Workspace, pace: Pace = Pace()) -> StreamingQuery:
+    """Append one prediction to :data:`FILE_PREDICTIONS` for every row of the files that arrive in a plain folder."""
+    if StoredTable(workspace.spark, features_dir).exists():
+        raise ValueError(f"{features_dir} is a stored table and also holds replaced files; follow it as a table")
+    name, model = workspace.models.load()
+    predictions = _prediction_table(workspace, FILE_PREDICTIONS)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        predictions.replace_partitions(batch.withColumn("part", F.lit(batch_id)))
+
+    arrivals = Arrivals(workspace.spark, features_dir, schemas.FEATURES)
+    scored = predict(arrivals.stream(pace), name, model)
+    return start_batches(scored, append, workspace, FILE_PREDICTIONS, pace, arrivals)
 
 
-def read_live_predictions(workspace: Workspace) -> DataFrame:
+def read_live_predictions(workspace: Workspace, name: str = LIVE_PREDICTIONS) -> DataFrame:
     """The predictions of all completed batches."""
-    schema = "account_id bigint, month_period date, model_name string, y_pred double"
-    return workspace.spark.read.schema(schema).parquet(f"{workspace.root}/{LIVE_PREDICTIONS}")
+    return _prediction_table(workspace, name).read().drop("part")

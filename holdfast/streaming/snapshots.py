@@ -1,23 +1,20 @@
-"""Streams over monthly snapshots, which arrive restated, repeated and out of order.
-
-Each batch is merged into a stored table of the versions that count. Merging the same rows again changes
-nothing, so a batch that is replayed after a stop is not counted twice.
-"""
+"""Streams over monthly snapshots, which arrive restated, repeated and out of order."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from holdfast.columns import ACCOUNT_MONTH, ROLLING_MONTHS, rolling_name
-from holdfast.functions.dates import to_period
-from holdfast.operators.activity import TREND_MEASURES, monthly_totals
-from holdfast.operators.versions import current_snapshots, first_per_key
+from holdfast.columns import ROLLING_MONTHS, rolling_name
+from holdfast.functions.dates import period_month
+from holdfast.operators.activity import TREND_MEASURES
 from holdfast.sources.workspace import Workspace
-from holdfast.streaming.runtime import Pace, read_arrivals, resumable_writer, start_updating
+from holdfast.streaming.runtime import Arrivals, Pace, start_batches
+from holdfast.streaming.sinks import RunningTotals, UpsertLog
+from holdfast.streaming.versions import version_changes
 
 MONTHLY_TOTALS = "live/monthly_totals"
 ROLLING_FEATURES = "live/rolling_features"
@@ -25,60 +22,58 @@ LIVE_MEASURES = ("monthly_leads", "monthly_visits", "monthly_published_ads", "mo
 
 
 def start_monthly_totals(data_dir: str, workspace: Workspace, pace: Pace = Pace()) -> StreamingQuery:
-    """Keep each month's ad and revenue totals in :data:`MONTHLY_TOTALS`.
+    """Keep each month's ad and revenue totals for :func:`read_monthly_totals`.
 
-    The months that a batch touches are summed again from their current versions. That takes back what a
-    restated row replaces without the drift of subtracting doubles, and leaves other months unread.
+    A batch adds its versions and subtracts those that they replace. Money is kept in decimals, so that this leaves
+    no rounding error behind.
     """
-    versions = workspace.table(f"{MONTHLY_TOTALS}_versions", partition_by="period_int")
-    totals = workspace.table(MONTHLY_TOTALS)
 
-    def absorb(batch: DataFrame) -> None:
-        months = versions.merge(batch, current_snapshots)
-        updated = monthly_totals(versions.read().where(F.col("period_int").isin(months)))
-        if totals.exists():
-            updated = updated.unionByName(totals.read().where(~to_period("month_period").isin(months)))
-        totals.replace(updated)
+    def signed(amount: Column) -> Column:
+        return F.when(F.col("is_current"), amount).otherwise(-amount)
+
+    arrivals = Arrivals.of_table(workspace.spark, data_dir, "snapshots")
+    amounts = version_changes(arrivals.stream(pace).fillna(0, list(TREND_MEASURES)), TREND_MEASURES).select(
+        period_month().alias("month_period"),
+        signed(F.lit(1)).alias("n_accounts"),
+        signed(F.col("monthly_contracted_ads")).alias("contracted_ads"),
+        signed(F.col("monthly_published_ads")).alias("published_ads"),
+        signed(F.col("monthly_total_invoice").cast("decimal(38, 12)")).alias("total_invoice"),
+    )
+    totals = RunningTotals(workspace, MONTHLY_TOTALS, "month_period")
+    return start_batches(amounts, totals.add, workspace, MONTHLY_TOTALS, pace, arrivals)
+
 
-    arrivals = read_arrivals(workspace.spark, data_dir, "snapshots", pace)
-    needed = arrivals.select(*ACCOUNT_MONTH, "loaded_at", *TREND_MEASURES)
-    return start_updating(resumable_writer(needed, workspace, MONTHLY_TOTALS, pace), absorb, versions, totals)
+def read_monthly_totals(workspace: Workspace) -> DataFrame:
+    """Accounts, contracted ads, published ads and invoiced revenue per month, over all completed batches."""
+    return workspace.table(MONTHLY_TOTALS).read().withColumn("total_invoice", F.col("total_invoice").cast("double"))
 
 
-def latest_windows(snapshots: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Per account: the means and deltas at its newest period, and in ``window`` the versions behind them.
+def _rolling_log(workspace: Workspace) -> UpsertLog:
+    return UpsertLog(workspace, ROLLING_FEATURES, "account_id", [F.desc("segment")])
 
-    A period that has dropped out of the window can never come back, so ``window`` is all that has to be
-    remembered to take in any later arrival.
+
+def start_rolling_features(
+    data_dir: str, workspace: Workspace, pace: Pace = Pace(), measures: Sequence[str] = LIVE_MEASURES
+) -> StreamingQuery:
+    """Keep the table of :func:`read_rolling_features`. A batch writes a row for each of its own accounts.
+
+    A month that has dropped out of an account's window can never come back, so the state holds only the windows.
     """
-    recent = first_per_key(current_snapshots(snapshots), ["account_id"], [F.desc("period_int")], ROLLING_MONTHS)
-    features = []
+    features = [F.max("period_int").alias("period_int"), F.count("*").cast("int").alias("window_rows")]
     for name in measures:
         features.append(F.avg(name).alias(rolling_name(name, "mean")))
         features.append((F.max_by(name, "period_int") - F.avg(name)).alias(rolling_name(name, "mean_delta")))
-    return recent.groupBy("account_id").agg(
-        F.max("period_int").alias("period_int"),
-        F.count("*").cast("int").alias("window_rows"),
-        *features,
-        F.collect_list(F.struct("period_int", "loaded_at", *measures)).alias("window"),
-    )
+    table = _rolling_log(workspace)
 
+    def absorb(windows: DataFrame, _: int) -> None:
+        table.append(windows.groupBy("account_id").agg(*features))
 
-def start_rolling_features(
-    data_dir: str, workspace: Workspace, pace: Pace = Pace(), measures: Sequence[str] = LIVE_MEASURES
-) -> StreamingQuery:
-    """Keep the :func:`latest_windows` of all accounts in :data:`ROLLING_FEATURES`, redoing those in each batch."""
-    table = workspace.table(ROLLING_FEATURES)
-
-    def absorb(batch: DataFrame) -> None:
-        if not table.exists():
-            table.replace(latest_windows(batch, measures))
-            return
-        stored, touched = table.read(), batch.select("account_id").distinct()
-        remembered = stored.join(touched, "account_id", "left_semi").select("account_id", F.inline("window"))
-        updated = latest_windows(batch.unionByName(remembered), measures)
-        table.replace(stored.join(touched, "account_id", "left_anti").unionByName(updated))
-
-    arrivals = read_arrivals(workspace.spark, data_dir, "snapshots", pace)
-    needed = arrivals.select(*ACCOUNT_MONTH, "loaded_at", *measures)
-    return start_updating(resumable_writer(needed, workspace, ROLLING_FEATURES, pace), absorb, table)
+    arrivals = Arrivals.of_table(workspace.spark, data_dir, "snapshots")
+    snapshots = arrivals.stream(pace).withColumns({name: F.col(name).cast("double") for name in measures})
+    windows = version_changes(snapshots, measures, ROLLING_MONTHS).where("is_current")
+    return start_batches(windows, absorb, workspace, ROLLING_FEATURES, pace, arrivals)
+
+
+def read_rolling_features(workspace: Workspace) -> DataFrame:
+    """Per account: its newest period, and the means and deltas over the window that ends there."""
+    return _rolling_log(workspace).read()

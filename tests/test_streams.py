@@ -1,7 +1,10 @@
 """Streams fed in shuffled deliveries, stopped in the middle of a batch and started again."""
 
+from datetime import datetime
+from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -12,27 +15,33 @@ from holdfast.models.learners import BoostedTrees
 from holdfast.plans import streams_sql
 from holdfast.session import STREAMING_SETTINGS
 from holdfast.sources.schemas import SchemaError
+from holdfast.sources.stored import StoredTable
 from holdfast.streaming import requests, scoring, snapshots
 from holdfast.streaming.runtime import Pace
+from holdfast.streaming.sinks import RunningTotals, UpsertLog
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.tables import deliver, frame, history, request
+from tests.tables import Stopped, deliver, frame, history, request, snapshot
 
 ONE_FILE = Pace(files_per_batch=1)
 
-
-@pytest.mark.parametrize(
-    ("start", "table", "sql"),
-    [
-        (requests.start_request_counts, requests.REQUEST_COUNTS, streams_sql.STREAM_CHURN_REQUESTS),
-        (requests.start_first_churns, requests.FIRST_CHURNS, streams_sql.STREAM_FIRST_CHURN),
-        (snapshots.start_monthly_totals, snapshots.MONTHLY_TOTALS, streams_sql.STREAM_MONTHLY_TREND),
-        (snapshots.start_rolling_features, snapshots.ROLLING_FEATURES, streams_sql.STREAM_ROLLING_FEATURES),
-    ],
-    ids=["request counts", "first churns", "monthly totals", "rolling features"],
-)
-def test_a_restarted_stream_loses_and_doubles_nothing(workspace, tmp_path, stop_before_publishing, start, table, sql):
-    rows, arrivals = awkward_tables(), tmp_path / "arrivals"
+STREAMS = {
+    requests.REQUEST_COUNTS: (requests.start_request_counts, requests.read_request_counts),
+    requests.FIRST_CHURNS: (requests.start_first_churns, requests.read_first_churns),
+    snapshots.MONTHLY_TOTALS: (snapshots.start_monthly_totals, snapshots.read_monthly_totals),
+    snapshots.ROLLING_FEATURES: (snapshots.start_rolling_features, snapshots.read_rolling_features),
+}
+STATEMENTS = {
+    requests.REQUEST_COUNTS: streams_sql.STREAM_CHURN_REQUESTS,
+    requests.FIRST_CHURNS: streams_sql.STREAM_FIRST_CHURN,
+    snapshots.MONTHLY_TOTALS: streams_sql.STREAM_MONTHLY_TREND,
+    snapshots.ROLLING_FEATURES: streams_sql.STREAM_ROLLING_FEATURES,
+}
+
+
+@pytest.mark.parametrize("table", STREAMS)
+def test_a_restarted_stream_loses_and_doubles_nothing(workspace, tmp_path, monkeypatch, stop_before_publishing, table):
+    (start, read), rows, arrivals = STREAMS[table], awkward_tables(), tmp_path / "arrivals"
     for name in ("snapshots", "withdrawals"):
         Random(name).shuffle(rows[name])
 
@@ -40,16 +49,65 @@ def test_a_restarted_stream_loses_and_doubles_nothing(workspace, tmp_path, stop_
         for part in parts:
             for name in ("snapshots", "withdrawals"):
                 deliver(arrivals, name, rows[name][part::5])
-        return start(str(arrivals), workspace, ONE_FILE)
+        stream = start(str(arrivals), workspace, ONE_FILE)
+        stream.awaitTermination()
+        return stream
+
+    def stop_after_publishing(_):
+        raise Stopped(table)
 
-    arrive(0, 1).awaitTermination()
-    assert_matches_sql(workspace.table(table).read().drop("window"), str(arrivals), sql)
+    arrive(0, 1)
+    assert_matches_sql(read(workspace), str(arrivals), STATEMENTS[table])
     stop_before_publishing(table)
-    with pytest.raises(StreamingQueryException):
-        arrive(2, 3).awaitTermination()
-    arrive(4, 0).awaitTermination()
-    assert workspace.table(table).version() == 6
-    assert_matches_sql(workspace.table(table).read().drop("window"), str(arrivals), sql)
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        arrive(2, 3)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
+        patch.setattr(StoredTable, "discard_own_stale_writes", stop_after_publishing)
+        arrive()
+    assert arrive(4, 0).lastProgress.batchId == 5
+    assert_matches_sql(read(workspace), str(arrivals), STATEMENTS[table])
+
+
+@pytest.mark.parametrize("table", STREAMS)
+def test_ten_rows_on_top_of_a_long_history_cost_ten_rows(workspace, tmp_path, table):
+    (start, read), months = STREAMS[table], range(202301, 202306)
+    deliver(tmp_path, "snapshots", [row for account_id in range(5000) for row in history(account_id, months)])
+    deliver(tmp_path, "withdrawals", [request(account_id, "2023-05-09") for account_id in range(5000)] * 2)
+    start(str(tmp_path), workspace).awaitTermination()
+    files_before = set(Path(workspace.root).rglob("*.parquet"))
+
+    late = {"monthly_leads": 7, "monthly_total_invoice": 0.1, "loaded_at": datetime(2025, 2, 1)}
+    deliver(tmp_path, "snapshots", [snapshot(499 * number, months[number % 5], **late) for number in range(10)])
+    deliver(tmp_path, "withdrawals", [request(499 * number, f"2023-0{number % 5 + 2}-01") for number in range(10)])
+    stream = start(str(tmp_path), workspace)
+    stream.awaitTermination()
+
+    written = set(Path(workspace.root).rglob("*.parquet")) - files_before
+    assert 0 < sum(pq.read_metadata(file).num_rows for file in written) <= 10
+    (state,) = stream.lastProgress.stateOperators
+    assert state.numRowsUpdated <= 10
+    assert table != requests.REQUEST_COUNTS or state.numRowsTotal == 5010
+    assert_matches_sql(read(workspace), str(tmp_path), STATEMENTS[table])
+
+
+def test_small_segments_are_merged_and_the_large_one_is_left_alone(spark, workspace):
+    log = UpsertLog(workspace, "log", "id", [F.desc("segment")])
+    log.append(spark.range(50_000).withColumn("batch", F.lit(0)))
+    (large,) = log.stored.folders()
+    for batch in range(1, 10):
+        log.append(spark.range(batch, batch + 2, 1, 1).withColumn("batch", F.lit(batch)))
+    assert large in log.stored.folders() and len(log.stored.folders()) <= 5
+    assert log.read().count() == 50_000
+    assert_same_rows(log.read().where("batch > 0"), [(key, min(key, 9)) for key in range(1, 11)])
+
+
+def test_totals_refuse_the_batches_of_another_stream(spark, workspace):
+    totals, amounts = RunningTotals(workspace, "totals", "id"), spark.range(1).withColumn("amount", F.lit(1))
+    for batch_id in (0, 1, 1, 2):
+        totals.add(amounts, batch_id)
+    with pytest.raises(ValueError, match="ends at batch 2"):
+        totals.add(amounts, 0)
+    assert_same_rows(totals.stored.read(), [(0, 3)])
 
 
 def test_a_late_snapshot_moves_the_first_churn_earlier(workspace, configure, tmp_path):
@@ -57,7 +115,7 @@ def test_a_late_snapshot_moves_the_first_churn_earlier(workspace, configure, tmp
 
     def churn_periods():
         requests.start_first_churns(str(tmp_path), workspace).awaitTermination()
-        return [row.churn_period for row in workspace.table(requests.FIRST_CHURNS).read().collect()]
+        return [row.churn_period for row in requests.read_first_churns(workspace).collect()]
 
     deliver(tmp_path, "withdrawals", [request(1, "2023-03-05"), request(1, "2023-06-05")])
     for period, expected in ((202301, []), (202305, [202305]), (202302, [202302])):
@@ -76,7 +134,7 @@ def test_a_running_stream_takes_files_from_a_folder_that_was_empty(workspace, tm
             stream.processAllAvailable()
     finally:
         stream.stop()
-    totals = workspace.table(snapshots.MONTHLY_TOTALS).read()
+    totals = snapshots.read_monthly_totals(workspace)
     assert_same_rows(totals.select(F.month("month_period"), "n_accounts"), [(1, 1), (2, 2)])
 
 
@@ -86,19 +144,65 @@ def test_files_with_a_missing_column_are_refused(spark, workspace, tmp_path):
         requests.start_request_counts(str(tmp_path), workspace)
 
 
+def test_a_later_file_without_a_column_stops_a_running_stream_until_it_is_corrected(workspace, tmp_path):
+    deliver(tmp_path, "withdrawals", [request(1, None)])
+    second, rows = tmp_path / "withdrawals.parquet" / "second.parquet", [request(2, None)]
+    stream = requests.start_request_counts(str(tmp_path), workspace, Pace(every="100 milliseconds"))
+    try:
+        stream.processAllAvailable()
+        deliver(tmp_path / "draft", "withdrawals", rows, without="withdrawal_type").rename(second)
+        with pytest.raises(StreamingQueryException, match="second.parquet does not match.*withdrawal_type is missing"):
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert_same_rows(requests.read_request_counts(workspace), [(None, 1, 1, 0)])
+
+    deliver(tmp_path / "draft", "withdrawals", rows).replace(second)
+    requests.start_request_counts(str(tmp_path), workspace).awaitTermination()
+    assert_same_rows(requests.read_request_counts(workspace), [(None, 2, 2, 0)])
+
+
 def test_rows_without_a_key_stop_the_stream_and_leave_the_table(workspace, tmp_path):
     deliver(tmp_path, "withdrawals", [request(1, None)])
     requests.start_request_counts(str(tmp_path), workspace).awaitTermination()
     deliver(tmp_path, "withdrawals", [request(1, None) | {"withdrawal_id": None}])
     with pytest.raises(StreamingQueryException, match="rows without withdrawal_id"):
         requests.start_request_counts(str(tmp_path), workspace).awaitTermination()
-    assert_same_rows(workspace.table(requests.REQUEST_COUNTS).read(), [(None, 1, 1, 0)])
+    assert_same_rows(requests.read_request_counts(workspace), [(None, 1, 1, 0)])
 
 
-def test_streamed_scores_equal_batch_scores_across_a_restart(small_dir, workspace, tmp_path):
+@pytest.fixture
+def trained(small_dir, workspace):
     run_stages(small_dir, workspace, ["panel", "features", "training"], learner=BoostedTrees(3, min_leaf_weight=1))
-    features, arrivals = workspace.features.read(), str(tmp_path / "arrivals")
+    return workspace
+
+
+def test_streamed_scores_equal_batch_scores_across_a_restart(trained, tmp_path):
+    features, arrivals = trained.features.read(), str(tmp_path / "arrivals")
     for delivery in ("period_int >= 202401", "period_int < 202401"):
         features.where(delivery).repartition(2).write.parquet(arrivals, mode="append")
-        scoring.start_scoring(arrivals, workspace, ONE_FILE).awaitTermination()
-    assert_same_rows(scoring.read_live_predictions(workspace), predict(features, *workspace.models.load()))
+        scoring.start_file_scoring(arrivals, trained, ONE_FILE).awaitTermination()
+    streamed = scoring.read_live_predictions(trained, scoring.FILE_PREDICTIONS)
+    assert_same_rows(streamed, predict(features, *trained.models.load()))
+    with pytest.raises(ValueError, match="is a stored table"):
+        scoring.start_file_scoring(trained.features.root, trained)
+
+
+def test_scores_follow_new_republished_and_removed_months(trained, stop_before_publishing):
+    table, whole, model = trained.features, trained.features.read(), trained.models.load()
+
+    def scored_folders():
+        scoring.start_scoring(table.root, trained).awaitTermination()
+        assert_same_rows(scoring.read_live_predictions(trained), predict(table.read(), *model))
+        return trained.table(scoring.LIVE_PREDICTIONS).partitions()
+
+    table.replace(whole.where("period_int < 202412"))
+    before = scored_folders()
+    blanks = {name: F.lit(None).cast(whole.schema[name].dataType) for name in model[1].features}
+    table.replace_partitions(whole.where("period_int = 202412"))
+    table.replace_partitions(whole.where("period_int = 202411 AND account_id % 2 = 0").withColumns(blanks), [202301])
+    stop_before_publishing("features")
+    with pytest.raises(Stopped):
+        table.replace(whole.withColumns(blanks))
+    after = scored_folders()
+    assert {month for month, _ in before.items() ^ after.items()} == {"202301", "202411", "202412"}
