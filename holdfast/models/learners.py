@@ -11,21 +11,22 @@ from dataclasses import dataclass
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.columns import MODEL_FEATURES
-from holdfast.models.model import ChurnModel, feature_encoder
+from holdfast.models.encoding import BUCKETS, bucket_encoder, standard_encoder
+from holdfast.models.model import ChurnModel
 from holdfast.models.training_set import TrainingSet
-from holdfast.operators.reshape import each_value
 from holdfast.sources.scratch import pinned
 
 log = logging.getLogger(__name__)
 
-# Lies below every real value, so that a tree can split the missing values off from the rest.
-MISSING = -1e30
-
 TREES_PER_CHECKPOINT = 20
 
+# MLlib never shrinks its first tree. Where churners hold this share of the weight, that tree still counts for little.
+CHURNER_SHARE = 0.05
+
 
 class Learner(ABC):
     """Fits a :class:`ChurnModel`. To use another Spark ML classifier, subclass this and return it."""
@@ -34,19 +35,26 @@ class Learner(ABC):
     def estimator(self, training: TrainingSet) -> Estimator:
         """A classifier that gives probabilities, or a regressor, of ``churn`` on ``features``."""
 
-    def inputs(self, training: TrainingSet, features: Sequence[str]) -> dict[str, str]:
-        """For each feature, the SQL expression that the classifier sees in its place."""
-        return {name: f"coalesce(double(`{name}`), {MISSING}D)" for name in features}
+    def churner_weight(self, training: TrainingSet) -> float:
+        """The ``weight`` of a churner's row, where other rows weigh 1. The model's probabilities undo it."""
+        return 1.0
+
+    def encode(self, training: TrainingSet, features: Sequence[str]) -> tuple[PipelineModel, DataFrame]:
+        """The stages that build ``features``, and the training rows with that vector and their label."""
+        encoder = bucket_encoder(training.rows, features)
+        rows = encoder.transform(training.in_fixed_order(features)).select("churn", "features")
+        # The metadata would have the buckets taken for unordered categories. Hundreds of jobs read these rows:
+        # pinned, they survive a lost executor in the same order, and no task carries the plan that made them.
+        return encoder, pinned(rows.withMetadata("features", {}))
 
     def fit(self, training: TrainingSet, features: Sequence[str] = MODEL_FEATURES) -> ChurnModel:
         """Fit on all of ``training``, rows with null features included."""
         if not training.n_rows:
             raise ValueError("There are no rows in the training months")
-        encoder = feature_encoder(self.inputs(training, features))
-        # Hundreds of jobs read these rows. Pinned, they survive a lost executor in the same order, and
-        # no task has to carry the plan that made them.
-        encoded = pinned(encoder.transform(training.in_fixed_order(features)).select("churn", "features"))
-        return ChurnModel(PipelineModel([*encoder.stages, self.estimator(training).fit(encoded)]))
+        encoder, rows = self.encode(training, features)
+        weight = self.churner_weight(training)
+        weighted = rows.withColumn("weight", F.when(F.col("churn") == 1, weight).otherwise(1.0))
+        return ChurnModel.of(encoder, self.estimator(training).fit(weighted), weight)
 
 
 @dataclass(frozen=True)
@@ -54,8 +62,8 @@ class BoostedTrees(Learner):
     """Gradient-boosted trees with logistic loss.
 
     ``learning_rate`` and ``min_leaf_weight`` are on the scale of second-order boosting, where a row weighs
-    ``p(1 - p)``, so the same values suit any churn rate ``p``. MLlib boosts on gradients alone and counts
-    rows; both settings are converted with the training churn rate.
+    ``p(1 - p)``, so the same values suit any churn rate ``p``. MLlib boosts on gradients alone, which fade as
+    churn gets rarer. The churners are therefore weighted to a fixed share, at which the same step always suits.
     """
 
     trees: int = 150
@@ -66,18 +74,35 @@ class BoostedTrees(Learner):
     column_sample: float = 0.8
     seed: int = 1
 
+    def __post_init__(self) -> None:
+        if not all(0 < share <= 1 for share in (self.learning_rate, self.row_sample, self.column_sample)):
+            raise ValueError("The learning rate and the row and column samples must be above 0 and at most 1")
+        if self.trees < 1 or self.depth < 1:
+            raise ValueError("Boosting needs at least one tree, of depth 1 or more")
+
+    @property
+    def churner_share(self) -> float:
+        """A fast learner gets a greater share, which keeps its step within what MLlib accepts."""
+        return max(CHURNER_SHARE, self.learning_rate / 2)
+
+    def churner_weight(self, training: TrainingSet) -> float:
+        if not training.has_both_outcomes:
+            return 1.0
+        return self.churner_share / (1 - self.churner_share) * (1 - training.churn_rate) / training.churn_rate
+
     def estimator(self, training: TrainingSet) -> Estimator:
         row_weight = max(training.churn_rate * (1 - training.churn_rate), 0.25 / training.n_rows)
-        # A step of size s moves the log-odds by 8s times the residual, which makes 8 the exact divisor. But
-        # MLlib starts every row near 12% and not at the churn rate, and takes twice the pace to work that off.
-        step_size = self.learning_rate / (4 * row_weight)
         if self.trees * self.learning_rate < 1:
             log.warning("%d trees at rate %s will overstate a low risk of churn", self.trees, self.learning_rate)
         return GBTClassifier(
             labelCol="churn",
+            weightCol="weight",
             maxIter=self.trees,
             maxDepth=self.depth,
-            stepSize=min(step_size, 0.5),
+            maxBins=BUCKETS,
+            # A step of size s moves the log-odds by 8s times the residual, which makes 8 the exact divisor. But MLlib
+            # starts every row near 14% and not at the churners' share, and takes twice the pace to work that off.
+            stepSize=self.learning_rate / (4 * self.churner_share * (1 - self.churner_share)),
             minInstancesPerNode=max(1, min(math.ceil(self.min_leaf_weight / row_weight), 2**30)),
             subsamplingRate=self.row_sample,
             featureSubsetStrategy=str(float(self.column_sample)),
@@ -104,6 +129,7 @@ class RandomForest(Learner):
             labelCol="churn",
             numTrees=self.trees,
             maxDepth=self.depth,
+            maxBins=BUCKETS,
             minInstancesPerNode=self.min_leaf_rows,
             seed=self.seed,
         )
@@ -121,18 +147,10 @@ class Logistic(Learner):
     max_iterations: int = 500
     tolerance: float = 1e-8
 
-    def inputs(self, training: TrainingSet, features: Sequence[str]) -> dict[str, str]:
-        moments = (
-            training.rows.select(each_value(features))
-            .groupBy("position")
-            .agg(F.avg("value"), F.when(F.min("value") < F.max("value"), F.stddev_samp("value")))
-        )
-        inputs = dict.fromkeys(features, "0D")
-        for position, mean, deviation in moments.collect():
-            if deviation:
-                name = features[position]
-                inputs[name] = f"coalesce((`{name}` - ({mean!r}D)) / {deviation!r}D, 0D)"
-        return inputs
+    def encode(self, training: TrainingSet, features: Sequence[str]) -> tuple[PipelineModel, DataFrame]:
+        """This fit samples nothing, so the rows stay where they are."""
+        encoder = standard_encoder(training.rows, features)
+        return encoder, encoder.transform(training.rows).select("churn", "features")
 
     def estimator(self, training: TrainingSet) -> Estimator:
         return LogisticRegression(

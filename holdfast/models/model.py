@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import ElementwiseProduct, Normalizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_INPUT_PREFIX = "_input_"
+from holdfast.models.encoding import INPUT_PREFIX
+from holdfast.models.leaves import Leaf, expected_log_odds, read_leaves, shapley_values, staged_losses
 
 
 class SplitGain(NamedTuple):
@@ -26,17 +30,9 @@ class SplitGain(NamedTuple):
     mean_gain: float
 
 
-def feature_encoder(inputs: Mapping[str, str]) -> PipelineModel:
-    """The stages that build the ``features`` vector, from a SQL expression without nulls for each feature."""
-    expressions = ", ".join(f"{expression} AS `{_INPUT_PREFIX}{name}`" for name, expression in inputs.items())
-    fill = SQLTransformer(statement=f"SELECT *, {expressions} FROM __THIS__")
-    assemble = VectorAssembler(inputCols=[_INPUT_PREFIX + name for name in inputs], outputCol="features")
-    return PipelineModel([fill, assemble])
-
-
 @dataclass(frozen=True)
 class ChurnModel:
-    """A :func:`feature_encoder` followed by a classifier.
+    """An encoder of the features, a classifier and, if churners were weighted, the stages that undo that.
 
     The pipeline has only built-in stages and carries its own handling of nulls, so any Spark
     application can load it and get the same scores.
@@ -44,25 +40,52 @@ class ChurnModel:
 
     pipeline: PipelineModel
 
+    @classmethod
+    def of(cls, encoder: PipelineModel, classifier: Transformer, churner_weight: float = 1.0) -> ChurnModel:
+        """Weighting the churners multiplied the odds of churn, so the model divides them by the same weight."""
+        stages = [*encoder.stages, classifier]
+        if churner_weight != 1:
+            scale = Vectors.dense(1, 1 / churner_weight)
+            stages.append(ElementwiseProduct(scalingVec=scale, inputCol="probability", outputCol="_odds"))
+            stages.append(Normalizer(p=1, inputCol="_odds", outputCol="corrected_probability"))
+        return cls(PipelineModel(stages))
+
     @property
-    def features(self) -> list[str]:
-        return [name.removeprefix(_INPUT_PREFIX) for name in self.pipeline.stages[1].getInputCols()]
+    def encoder(self) -> PipelineModel:
+        kinds = [type(stage) for stage in self.pipeline.stages]
+        return PipelineModel(self.pipeline.stages[: kinds.index(VectorAssembler) + 1])
 
     @property
     def classifier(self) -> Transformer:
-        return self.pipeline.stages[-1]
+        return self.pipeline.stages[len(self.encoder.stages)]
+
+    @property
+    def features(self) -> list[str]:
+        return [name.removeprefix(INPUT_PREFIX) for name in self.encoder.stages[-1].getInputCols()]
 
     def score(self, rows: DataFrame, output: str = "prob") -> DataFrame:
         """Add each row's churn probability. Works on streams, and needs neither a label nor a shuffle."""
-        is_regressor = not self.classifier.hasParam("probabilityCol")
-        probability = F.col("prediction") if is_regressor else vector_to_array(F.col("probability"))[1]
-        return self.pipeline.transform(rows).select(*rows.columns, probability.alias(output))
+        return self.pipeline.transform(rows).select(*rows.columns, self._probability().alias(output))
 
     def loss_per_tree(self, rows: DataFrame) -> list[float]:
         """Boosted trees only: the log loss over labelled ``rows`` after each tree, found in one pass."""
-        encoded = PipelineModel(self.pipeline.stages[:-1]).transform(rows)
-        # MLlib reports the deviance, which is twice the cross-entropy.
-        return [deviance / 2 for deviance in self.classifier.evaluateEachIteration(encoded)]
+        encoded = self.encoder.transform(rows).select("churn", vector_to_array(F.col("features")).alias("inputs"))
+        return staged_losses(encoded, self.leaves, self.intercept)
+
+    def explain(self, rows: DataFrame, kept: Sequence[str], output: str = "prob") -> DataFrame:
+        """Boosted trees only: the ``kept`` columns of each row once per ``feature``, with its ``contribution``.
+
+        A contribution is the feature's Shapley value, and a null value has one like any other. With ``base_value``
+        they add up to the log-odds of the row's probability.
+        """
+        parts = F.arrays_zip(
+            F.lit(self.features).alias("feature"),
+            F.array(*self.features).cast("array<double>").alias("feature_value"),
+            shapley_values(vector_to_array(F.col("features")), self.leaves).alias("contribution"),
+        )
+        base_value = F.lit(self.intercept + expected_log_odds(self.leaves)).alias("base_value")
+        scored = self.pipeline.transform(rows).select(*kept, parts.alias("_parts"), self._probability().alias(output))
+        return scored.select(*kept, F.inline_outer("_parts"), base_value, output)
 
     def split_gains(self) -> list[SplitGain]:
         """Tree models only: the gain of every feature, greatest total first."""
@@ -77,4 +100,23 @@ class ChurnModel:
     def coefficients(self) -> dict[str, float]:
         """Linear models only: the intercept and each feature's weight."""
         weights = zip(self.features, self.classifier.coefficients.toArray().tolist(), strict=True)
-        return {"intercept": self.classifier.intercept, **dict(weights)}
+        return {"intercept": self.classifier.intercept + self.intercept, **dict(weights)}
+
+    @cached_property
+    def leaves(self) -> list[Leaf]:
+        """Boosted trees only: the leaves of all trees."""
+        return read_leaves(SparkSession.active(), self.classifier)
+
+    @property
+    def intercept(self) -> float:
+        """What the pipeline adds to the log-odds of its classifier."""
+        return math.log(self.pipeline.stages[-2].getScalingVec()[1]) if self._is_corrected else 0.0
+
+    @property
+    def _is_corrected(self) -> bool:
+        return self.pipeline.stages[-1] is not self.classifier
+
+    def _probability(self) -> Column:
+        if not self.classifier.hasParam("probabilityCol"):
+            return F.col("prediction")
+        return vector_to_array(F.col("corrected_probability" if self._is_corrected else "probability"))[1]

@@ -4,21 +4,22 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
-from functools import partial
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.columns import ACCOUNT_MONTH
+from holdfast.columns import ACCOUNT_MONTH, CANDIDATE_FEATURES, MODEL_FEATURES
+from holdfast.operators.features import keep_complete_accounts
 from holdfast.operators.splits import in_months
 from holdfast.periods import Months
+from holdfast.sources.scratch import pinned
 from holdfast.threads import Item, Result, run_concurrently
 
 # Boosting runs three short jobs per tree. Below the first size a task costs more to start than to run;
 # above the second its cached rows no longer fit comfortably in memory.
-MIN_ROWS_PER_TASK = 15_000
+MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 500_000
 
 MAX_CONCURRENT_FITS = 16
@@ -31,24 +32,19 @@ class MonthCount(NamedTuple):
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Feature rows with a ``churn`` label, and the ``cores`` that a fit on them may count on.
-
-    The rows are read several times, so they should be stored or pinned.
-    """
+    """Feature rows with a ``churn`` label. They are read several times, so they should be stored or pinned."""
 
     rows: DataFrame
     counts: Mapping[int, MonthCount]
-    cores: int
 
     @classmethod
     def of(cls, rows: DataFrame) -> TrainingSet:
         by_month = rows.groupBy("period_int").agg(F.count("*"), F.sum("churn")).collect()
-        counts = {period: MonthCount(n_rows, churners) for period, n_rows, churners in sorted(by_month)}
-        return cls(rows, counts, rows.sparkSession.sparkContext.defaultParallelism)
+        return cls(rows, {period: MonthCount(n_rows, churners) for period, n_rows, churners in sorted(by_month)})
 
     def during(self, months: Months) -> TrainingSet:
         counts = {period: self.counts[period] for period in months if period in self.counts}
-        return replace(self, rows=self.rows.where(in_months(months)), counts=counts)
+        return TrainingSet(self.rows.where(in_months(months)), counts)
 
     @property
     def n_rows(self) -> int:
@@ -68,20 +64,49 @@ class TrainingSet:
 
     @property
     def n_tasks(self) -> int:
-        worthwhile = min(self.cores, self.n_rows // MIN_ROWS_PER_TASK)
-        return max(1, worthwhile, math.ceil(self.n_rows / MAX_ROWS_PER_TASK))
+        """The number of tasks and their size grow together until a task is full."""
+        return max(1, math.isqrt(self.n_rows // MIN_ROWS_PER_TASK), math.ceil(self.n_rows / MAX_ROWS_PER_TASK))
 
     def in_fixed_order(self, features: Sequence[str]) -> DataFrame:
-        """The label and ``features`` in key order. MLlib samples rows by position, so this makes a fit repeatable."""
+        """The label and ``features`` in a layout that depends on the rows alone.
+
+        MLlib samples rows by partition and position, so this gives the same model on a cluster of any size.
+        """
         needed = self.rows.select(*ACCOUNT_MONTH, "churn", *features)
         return needed.repartition(self.n_tasks, *ACCOUNT_MONTH).sortWithinPartitions(*ACCOUNT_MONTH)
 
-    def run_fits(self, fit: Callable[[TrainingSet, Item], Result], items: Sequence[Item]) -> list[Result]:
-        """``fit(this set, item)`` for every item.
+    def run_fits(self, fit: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
+        """``fit(item)`` for every item, where no fit is larger than this set.
 
-        Small fits spend most of their time between jobs, so they share the cores and run side by side.
-        A fit that fills the cluster runs alone.
+        Small fits spend most of their time between jobs, so they run side by side. One that fills the cluster
+        runs alone.
         """
-        shared = replace(self, cores=self.cores // max(len(items), 1))
-        at_once = max(1, min(MAX_CONCURRENT_FITS, 4 * self.cores // shared.n_tasks))
-        return run_concurrently(self.rows.sparkSession, partial(fit, shared), items, at_once)
+        spark = self.rows.sparkSession
+        at_once = max(1, min(MAX_CONCURRENT_FITS, 4 * spark.sparkContext.defaultParallelism // self.n_tasks))
+        return run_concurrently(spark, fit, items, at_once)
+
+
+@dataclass(frozen=True)
+class FeatureSet:
+    """The columns of the feature table that a model learns from.
+
+    With ``complete_accounts``, it learns only from the accounts whose contract ages are known in every month.
+    """
+
+    names: tuple[str, ...] = MODEL_FEATURES
+    complete_accounts: bool = False
+
+    def __post_init__(self) -> None:
+        if unknown := set(self.names) - set(CANDIDATE_FEATURES):
+            raise ValueError(f"The feature table has no features named {sorted(unknown)}")
+        if not self.names or len(set(self.names)) < len(self.names):
+            raise ValueError("A model needs at least one feature, and each only once")
+
+    def notes(self) -> dict[str, object]:
+        return {"features": list(self.names), "complete_accounts": self.complete_accounts}
+
+    def rows_of(self, feature_table: DataFrame, months: Months) -> TrainingSet:
+        """The rows of ``months`` that such a model may learn from or be judged on."""
+        if not self.complete_accounts:
+            return TrainingSet.of(feature_table.where(in_months(months)))
+        return TrainingSet.of(pinned(keep_complete_accounts(feature_table).where(in_months(months))))

@@ -1,4 +1,7 @@
-"""The ranking measures, computed straight from their definitions."""
+"""Ranking measures and Shapley values, computed straight from their definitions."""
+
+import re
+from itertools import permutations
 
 import numpy as np
 
@@ -17,3 +20,36 @@ def average_precision(labels, scores) -> float:
 def log_loss(labels, scores) -> float:
     labels, scores = np.asarray(labels), np.asarray(scores)
     return float(-np.mean(np.log(np.where(labels == 1, scores, 1 - scores))))
+
+
+def parse_tree(description: str):
+    """A tree as MLlib prints it, as nested (feature, threshold, left, right) with numbers for leaves."""
+    nodes = re.finditer(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)", description)
+
+    def subtree():
+        feature, threshold, output = next(nodes).groups()
+        return float(output) if output else (int(feature), float(threshold), subtree(), subtree())
+
+    return subtree()
+
+
+def expected_output(tree, known: dict[int, float], inputs: np.ndarray, weights: np.ndarray) -> float:
+    """Follows the ``known`` features, and averages over the others by the weights of the training ``inputs``."""
+    if isinstance(tree, float):
+        return tree
+    feature, threshold, *children = tree
+    sides = inputs[:, feature] <= threshold, inputs[:, feature] > threshold
+    outputs = [expected_output(child, known, inputs[side], weights[side]) for child, side in zip(children, sides)]
+    if feature in known:
+        return outputs[int(known[feature] > threshold)]
+    return np.average(outputs, weights=[weights[side].sum() for side in sides])
+
+
+def shapley_values(worth, values) -> list[float]:
+    """What making each value known adds to ``worth``, averaged over all orders of doing so."""
+    gains = [[] for _ in values]
+    for order in permutations(range(len(values))):
+        worths = [worth({player: values[player] for player in order[:size]}) for size in range(len(values) + 1)]
+        for player, gain in zip(order, np.diff(worths), strict=True):
+            gains[player].append(gain)
+    return np.mean(gains, axis=1).tolist()

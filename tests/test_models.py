@@ -1,6 +1,10 @@
 """Fitting, judged on held-out months and against direct computations."""
 
+import json
+import subprocess
+import sys
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -9,6 +13,7 @@ from pyspark.sql import functions as F
 from holdfast.columns import MODEL_FEATURES
 from holdfast.config import TRAINING_MONTHS
 from holdfast.models import experiments
+from holdfast.models.encoding import bucket_edges
 from holdfast.models.learners import BoostedTrees, Logistic, RandomForest
 from holdfast.models.training_set import MonthCount, TrainingSet
 from holdfast.operators.splits import in_months
@@ -19,6 +24,7 @@ from tests import brute_force
 from tests.compare import assert_same_rows
 
 QUICK = BoostedTrees(trees=4, learning_rate=0.2)
+NO_SPLITS = replace(QUICK, trees=2, min_leaf_weight=10**6)
 FOLD = Fold(202401, training_months=3)
 
 
@@ -27,19 +33,20 @@ def sample(spark, medium_dir):
     return TrainingSet.of(pinned(derive_features(spark, medium_dir)))
 
 
+def planted_rows(spark, n_rows, risk, **features):
+    """Made-up rows of four months in which an account churns with the probability ``risk``."""
+    rows = spark.range(0, n_rows, 1, 2).selectExpr("id AS account_id", "int(202401 + id % 4) AS period_int")
+    for name, values in features.items():
+        rows = rows.withColumn(name, values)
+    return TrainingSet.of(pinned(rows.withColumn("churn", (F.rand(60) < F.expr(risk)).cast("int"))))
+
+
 @pytest.fixture(scope="module")
 def planted(spark):
     """Churn follows ``strong`` most, and equally a missing ``absent`` and a high ``weak``; ``noise`` is noise."""
-    rows = spark.range(0, 8000, 1, 2).select(
-        F.col("id").alias("account_id"),
-        (202401 + F.col("id") % 4).cast("int").alias("period_int"),
-        F.rand(10).alias("strong"),
-        F.rand(20).alias("weak"),
-        F.when(F.rand(30) < 0.5, F.randn(40)).alias("absent"),
-        F.rand(50).alias("noise"),
-    )
-    risk = F.expr("0.02 + 0.5 * int(strong > 0.5) + 0.2 * int(weak > 0.5) + 0.2 * int(absent IS NULL)")
-    return TrainingSet.of(pinned(rows.withColumn("churn", (F.rand(60) < risk).cast("int"))))
+    risk = "0.02 + 0.5 * int(strong > 0.5) + 0.2 * int(weak > 0.5) + 0.2 * int(absent IS NULL)"
+    absent = F.when(F.rand(30) < 0.5, F.randn(40))
+    return planted_rows(spark, 8000, risk, strong=F.rand(10), weak=F.rand(20), absent=absent, noise=F.rand(50))
 
 
 PLANTED = ["noise", "absent", "weak", "strong"]
@@ -149,7 +156,81 @@ def test_without_training_rows(planted):
     assert experiments.eliminate_dominant_features(planted, before, QUICK).isEmpty()
 
 
-@pytest.mark.parametrize(("n_rows", "n_tasks"), [(10, 1), (60_000, 4), (2_000_000, 8), (10**10, 20_000)])
+@pytest.mark.parametrize(("n_rows", "n_tasks"), [(10, 1), (60_000, 2), (2_000_000, 14), (10**10, 20_000)])
 def test_the_number_of_tasks_follows_the_rows(planted, n_rows, n_tasks):
-    data = TrainingSet(planted.rows, {202401: MonthCount(n_rows, 0), 202402: MonthCount(10**12, 0)}, cores=8)
+    data = TrainingSet(planted.rows, {202401: MonthCount(n_rows, 0), 202402: MonthCount(10**12, 0)})
     assert data.during(Months(202401, 202401)).n_tasks == n_tasks
+
+
+def test_a_fit_is_the_same_on_two_cores_and_on_eight(spark, tmp_path):
+    planted_rows(spark, 90_000, "0.02 + 0.1 * a * b", a=F.rand(1), b=F.rand(7)).rows.write.parquet(f"{tmp_path}/rows")
+    command, root = [sys.executable, "-m", "tests.fit_alone", f"{tmp_path}/rows"], Path(__file__).parents[1]
+    runs = [subprocess.Popen([*command, cores], cwd=root, stdout=subprocess.PIPE) for cores in "28"]
+    few, many = (json.loads(run.communicate(timeout=300)[0]) for run in runs)
+    assert len(few) == 90_000 and len(set(few)) > 10
+    assert np.allclose(few, many, rtol=0, atol=1e-12)
+
+
+def test_very_rare_churn_is_calibrated_too(spark):
+    rare = planted_rows(spark, 100_000, "0.001 + 0.004 * int(cause > 0.75)", cause=F.rand(1), noise=F.rand(7))
+    labels, scores = outcomes(BoostedTrees().fit(rare, ["cause", "noise"]), rare.rows)
+    assert labels.mean() == pytest.approx(0.002, rel=0.2)
+    assert 0.75 < scores.mean() / labels.mean() < 1.25
+
+
+def test_a_signal_in_rare_nulls_does_not_spill_into_low_values(spark):
+    data = planted_rows(spark, 60_000, "if(value IS NULL, 0.8, 0.03)", value=F.when(F.rand(1) > 0.01, F.rand(7)))
+    scored = BoostedTrees(trees=20, learning_rate=0.1).fit(data, ["value"]).score(data.rows)
+    missing, lowest = scored.selectExpr("avg(if(value IS NULL, prob, NULL))", "max(if(value < 0.02, prob, 0))").first()
+    assert missing == pytest.approx(0.8, abs=0.07)
+    assert lowest < 0.05
+
+
+def test_bucket_edges_keep_rare_values_apart_and_ignore_row_order(spark):
+    rows = spark.range(1000).selectExpr("id - 500 AS spread", "int(id > 0) AS flag", "7 AS same", "int(NULL) AS none")
+    expected = [[-250, 0, 250], [1], [], []]
+    assert bucket_edges(rows, rows.columns, 4) == bucket_edges(rows.repartition(3), rows.columns, 4) == expected
+
+
+def test_elimination_goes_on_until_ten_dominant_features_are_gone(spark):
+    causes = {f"cause_{number}": F.rand(100 * number) for number in range(4)}
+    total = sum(map(F.col, causes))
+    copies = {f"total_{number}": total + 0.002 * number * F.randn(1000 + 100 * number) for number in range(10)}
+    data = planted_rows(spark, 4000, "0.05 + 0.8 * int(total_0 > 2)", **causes, **copies)
+    stump = BoostedTrees(trees=1, learning_rate=1, min_leaf_weight=1, row_sample=1, column_sample=1)
+    steps = experiments.eliminate_dominant_features(data, FOLD, stump, [*causes, *copies], max_share=0.7).collect()
+    assert {step.removed_feature for step in steps[1:]} == set(copies)
+    assert [step.is_balanced for step in steps] == [False] * 10 + [True]
+
+
+def test_a_model_without_splits_is_not_called_balanced(planted):
+    (step,) = experiments.eliminate_dominant_features(planted, FOLD, NO_SPLITS, PLANTED).collect()
+    assert (step.top_feature, step.top_gain_share, step.is_balanced) == (None, None, None)
+
+
+def test_contributions_equal_shapley_values_over_all_coalitions(planted):
+    learner = replace(QUICK, trees=3, depth=5, min_leaf_weight=1, row_sample=1)
+    model, explained = learner.fit(planted, PLANTED), planted.rows.where("account_id < 6")
+    training = model.encoder.transform(planted.rows).orderBy("account_id").select("features", "churn").collect()
+    inputs = np.array([row.features.toArray() for row in training])
+    weights = np.where([row.churn for row in training], learner.churner_weight(planted), 1)
+    trees = [brute_force.parse_tree(tree.toDebugString) for tree in model.classifier.trees]
+
+    def log_odds(known):
+        margins = [brute_force.expected_output(tree, known, inputs, weights) for tree in trees]
+        return 2 * np.dot(model.classifier.treeWeights, margins) - np.log(learner.churner_weight(planted))
+
+    found = model.explain(explained, ["account_id"]).collect()
+    for row in explained.collect():
+        parts = [part for part in found if part.account_id == row.account_id]
+        assert [(part.feature, part.feature_value) for part in parts] == [(name, row[name]) for name in PLANTED]
+        contributions = [part.contribution for part in parts]
+        assert contributions == pytest.approx(brute_force.shapley_values(log_odds, inputs[row.account_id]), abs=1e-9)
+        assert parts[0].base_value == pytest.approx(log_odds({}))
+        assert parts[0].base_value + sum(contributions) == pytest.approx(np.log(parts[0].prob / (1 - parts[0].prob)))
+
+
+def test_a_model_without_splits_explains_nothing(planted):
+    model = NO_SPLITS.fit(planted, PLANTED)
+    assert_same_rows(model.explain(planted.rows, []).select("contribution").distinct(), [[0.0]])
+    assert model.loss_per_tree(planted.rows)[-1] == pytest.approx(brute_force.log_loss(*outcomes(model, planted.rows)))
