@@ -163,8 +163,8 @@ def revenue_lost(panel: DataFrame) -> DataFrame:
 def survival_by_tenure(aged: DataFrame) -> DataFrame:
     """The Kaplan-Meier share of accounts that is ``retained`` beyond each month of ``tenure``.
 
-    An account counts only at the tenures at which the panel sees it, so those that signed before the
-    first snapshot or are still active do not bias the curve.
+    An account is at risk at the tenures at which it has a row. It enters late if it signed before the first snapshot,
+    and is censored if its rows end without a churn, which assumes that it was no more likely to leave than others.
     """
     rates = churn_rates(aged.where(F.isnotnull("tenure")), "tenure", count_as="at_risk")
     # One row per month of tenure.

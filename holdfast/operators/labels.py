@@ -84,10 +84,10 @@ def periods_at_risk() -> Column:
     return F.filter("periods", lambda period: period <= F.col("last_period"))
 
 
-def month_labels(outcomes: DataFrame) -> DataFrame:
-    """``account_id``, ``period_int`` and ``churn`` of every month whose outcome is known."""
+def month_labels(outcomes: DataFrame, keep_unresolved: bool = False) -> DataFrame:
+    """``account_id``, ``period_int`` and ``churn`` of every month at risk, by default only if its outcome is known."""
     return (
-        outcomes.where(F.col("outcome") != "unresolved")
+        outcomes.where(F.lit(keep_unresolved) | (F.col("outcome") != "unresolved"))
         .select("account_id", F.explode(periods_at_risk()).alias("period_int"), "churn_period")
         .select(*ACCOUNT_MONTH, indicator(F.col("period_int") == F.col("churn_period")).alias("churn"))
     )
@@ -109,12 +109,13 @@ def label_snapshots(snapshots: DataFrame, labels: DataFrame) -> DataFrame:
     return joined.select(*current.columns, period_month().alias("month_period"), *added)
 
 
-def build_panel(raw: RawTables, policy: LabelPolicy = STRICT) -> DataFrame:
+def build_panel(raw: RawTables, policy: LabelPolicy = STRICT, keep_unresolved: bool = False) -> DataFrame:
     """The labelled panel. An account has at most one row with ``churn`` 1, and that is its last.
 
-    Left out are the months after a churn, the accounts that vanish without one, and idle months.
+    Left out are the months after a churn, idle months and, unless ``keep_unresolved`` gives them ``churn`` 0,
+    the accounts that vanish without one.
     """
-    labels = month_labels(resolve_outcomes(churn_evidence(raw, policy), policy))
+    labels = month_labels(resolve_outcomes(churn_evidence(raw, policy), policy), keep_unresolved)
     return label_snapshots(raw.snapshots, labels).where(~is_idle(policy))
 
 

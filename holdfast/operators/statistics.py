@@ -99,9 +99,9 @@ def correlate(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
         rows.select(F.array(*names).cast("array<double>").alias("measures"))
         .select("measures", F.posexplode("measures").alias("a", "x"))
         .where(F.isnotnull("x"))
-        .select("a", "x", F.posexplode("measures").alias("b", "y"))
-        .where((F.col("a") < F.col("b")) & F.isnotnull("y"))
-        .groupBy("a", "b")
+        .select("a", "x", F.posexplode(F.slice("measures", F.col("a") + 2, len(names))).alias("later", "y"))
+        .where(F.isnotnull("y"))
+        .groupBy("a", (F.col("a") + F.col("later") + 1).alias("b"))
         .agg(F.count("*").alias("n_rows"), F.when(varies, pearson).alias("correlation"))
     )
     grid = literal_rows(

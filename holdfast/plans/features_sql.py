@@ -1,7 +1,16 @@
 """DuckDB statements of the feature queries."""
 
-from holdfast.columns import CANDIDATE_FEATURES, DELTAS, MEANS, MEASURES, RATIOS, ROLLED, SPARSE_FEATURES
-from holdfast.plans.labelling_sql import LABELLED_PANEL
+from holdfast.columns import (
+    CANDIDATE_FEATURES,
+    DELTAS,
+    MEANS,
+    MEASURES,
+    MODEL_FEATURES,
+    RATIOS,
+    ROLLED,
+    SPARSE_FEATURES,
+)
+from holdfast.plans.labelling_sql import IDLE, LABELLED_PANEL, STEPS
 from holdfast.plans.shared_sql import CURRENT_SNAPSHOTS, DATED_ACCOUNTS, churn_figures, count_where, ratio_or_zero
 
 _HISTORY = "PARTITION BY account_id ORDER BY period_int"
@@ -101,9 +110,17 @@ CHURN_BY_CONTRACT_AGE = f"""
     GROUP BY ALL
 """
 
+_OBSERVED_AND_REPAIRED = f"""{STEPS}
+    SELECT * REPLACE (has_active_contract OR bool_or(flip) OVER (PARTITION BY account_id) AS has_active_contract)
+    FROM (
+        SELECT *, (NOT has_active_contract AND lag(has_active_contract) OVER ({_HISTORY})) IS TRUE AS flip
+        FROM after_backfill WHERE ({IDLE}) IS NOT TRUE
+    )
+"""
+
 RETENTION_CURVE = f"""
     SELECT tenure, {churn_figures("at_risk")}, product(1 - avg(churn)) OVER (ORDER BY tenure) AS retained
-    FROM ({TENURE_FEATURES})
+    FROM ({_with_tenure(_OBSERVED_AND_REPAIRED)})
     WHERE tenure IS NOT NULL
     GROUP BY tenure
 """
@@ -143,6 +160,39 @@ FEATURE_SCREENING = f"WITH featured AS MATERIALIZED ({_features(LABELLED_PANEL)}
     for name in CANDIDATE_FEATURES
 )
 
+FEATURE_DRIFT = f"""
+    WITH cells AS MATERIALIZED (
+        SELECT month_period, period_int BETWEEN 202406 AND 202411 AS in_baseline,
+            unnest({list(MODEL_FEATURES)}) AS feature,
+            unnest([{", ".join(f"{name}::DOUBLE" for name in MODEL_FEATURES)}]) AS value
+        FROM ({_features(LABELLED_PANEL)})
+    ),
+    cuts AS (
+        SELECT feature, [sorted[(k * len(sorted) + 9) // 10] FOR k IN range(1, 10)] AS edges
+        FROM (
+            SELECT feature, list(value ORDER BY value) AS sorted
+            FROM cells WHERE in_baseline AND value IS NOT NULL GROUP BY feature
+        )
+    ),
+    binned AS MATERIALIZED (
+        SELECT feature, month_period, in_baseline,
+            if(value IS NULL, 10, coalesce(len([edge FOR edge IN edges IF value - edge > 1e-9]), 0)) AS bin
+        FROM cells LEFT JOIN cuts USING (feature)
+    ),
+    tested AS (SELECT *, unnest(range(11)) AS tried FROM binned),
+    expected AS (
+        SELECT feature, tried, greatest(avg((bin = tried)::INT), 1e-4) AS b FROM tested WHERE in_baseline GROUP BY ALL
+    ),
+    actual AS (
+        SELECT feature, month_period, tried, count(*) AS n_rows, {count_where("bin = 10")} AS n_null,
+            greatest(avg((bin = tried)::INT), 1e-4) AS a
+        FROM tested GROUP BY ALL
+    )
+    SELECT feature, month_period, n_rows, n_null, sum((a - b) * ln(a / b)) AS psi
+    FROM actual JOIN expected USING (feature, tried)
+    GROUP BY ALL
+"""
+
 FORWARD_SPLIT = f"""
     WITH splits AS (
         SELECT fold::DATE AS fold, split, (fold + to_months(opens))::DATE AS first_month,
