@@ -104,4 +104,4 @@ def lift_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
 def retention_campaign_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export and return the accounts to contact: the latest run's newest scores, cut where it paid best."""
     predictions, accounts = (read_table(spark, data_dir, table) for table in ("past_predictions", "accounts"))
-    return export_contact_list(predictions, accounts, Workspace.scratch(spark))
+    return export_contact_list(predictions, accounts, Workspace.scratch(spark), require_outcomes=False)

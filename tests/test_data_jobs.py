@@ -183,6 +183,12 @@ def test_provisional_labels_do_not_set_the_threshold(spark, workspace):
     assert exports.export_contact_list(predictions, accounts, workspace, threshold=0.5).count() == 10
 
 
+def test_a_longer_horizon_leaves_more_months_provisional(spark):
+    predictions = frame(spark, "past_predictions", [prediction(1, 0.5, y=0, month=month) for month in (1, 2, 3)])
+    blanked = exports.without_newest_labels(predictions, horizon=2)
+    assert_same_rows(blanked.select(F.month("month_period"), "y"), [(1, 0), (2, None), (3, None)])
+
+
 def test_the_quarantine_names_the_broken_rules_and_is_replaced(spark, workspace):
     old = snapshot(1, 202301, monthly_leads=-1, loaded_at=datetime(2024, 1, 1))
     validate_inputs(raw_tables(spark, accounts=[account(1)], snapshots=[old, old, snapshot(1, 202301)]), workspace)

@@ -4,10 +4,14 @@ import re
 from datetime import datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import wall_clock
+from holdfast.jobs.end_to_end import run_stages
 from holdfast.jobs.panel import prepare_panel
+from holdfast.jobs.scoring import score_and_export
+from holdfast.models.learners import BoostedTrees
 from holdfast.operators.features import build_features
 from holdfast.operators.labels import build_panel
 from holdfast.operators.quality import snapshot_findings
@@ -64,6 +68,20 @@ def test_features_need_one_shuffle_of_the_panel_and_month_filters_prune(spark, s
     assert re.search(r"PartitionFilters: \[[^]]*202401[^]]*202403", pruned)
 
 
+def test_a_scoring_run_goes_from_the_features_to_its_export_unshuffled(small_dir, workspace, plan_of, monkeypatch):
+    run_stages(small_dir, workspace, ["panel", "features", "training"], learner=BoostedTrees(1))
+    plans, save = [], DataFrameWriter.save
+
+    def record(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        save(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", record)
+    score_and_export(workspace)
+    (plan,) = plans
+    assert "FileScan parquet" in plan and "Exchange" not in plan
+
+
 def test_reports_read_only_the_columns_that_they_need(spark, small_dir, plan_of):
     for name in ("monthly_trend", "monthly_churn_rate", "tenure_features", "ordered_preview"):
         assert "monthly_visits" not in plan_of(QUERIES[name](spark, small_dir))
