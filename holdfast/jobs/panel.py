@@ -13,24 +13,26 @@ from holdfast.operators import labels
 from holdfast.operators.label_audits import count_outcomes
 from holdfast.operators.versions import apply_changes, changed_rows
 from holdfast.sources import schemas
-from holdfast.sources.inputs import RawTables
+from holdfast.sources.inputs import Origin, RawTables
 from holdfast.sources.scratch import pinned
 from holdfast.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
 
-def panel_notes(policy: LabelPolicy) -> dict[str, object]:
-    """How a panel was labelled. It is stored with the panel."""
-    return {"policy": repr(policy)}
+def panel_notes(policy: LabelPolicy, origin: Origin | None) -> dict[str, object]:
+    """How a panel was labelled, and from which files if that is known. It is stored with the panel."""
+    return {"policy": repr(policy), "horizon": policy.horizon, "origin": origin}
 
 
-def prepare_panel(raw: RawTables, workspace: Workspace, policy: LabelPolicy = STRICT) -> dict[str, int]:
+def prepare_panel(
+    raw: RawTables, workspace: Workspace, policy: LabelPolicy = STRICT, origin: Origin | None = None
+) -> dict[str, int]:
     """Replace the stored panel, and return how many labels were backfilled and what was removed."""
     outcomes = labels.resolve_outcomes(pinned(labels.churn_evidence(raw, policy)), policy)
     labelled = labels.label_snapshots(raw.snapshots, labels.month_labels(outcomes))
     panel = labelled.where(~labels.is_idle(policy)).select(schemas.PANEL.names)
-    workspace.panel.replace(panel, panel_notes(policy))
+    workspace.panel.replace(panel, panel_notes(policy, origin))
 
     # The idle rows are the remainder, which saves a second pass over the snapshots.
     counts, panel_rows = count_outcomes(outcomes).first(), workspace.panel.read().count()
@@ -44,7 +46,9 @@ def prepare_panel(raw: RawTables, workspace: Workspace, policy: LabelPolicy = ST
     return report
 
 
-def refresh_panel(raw: RawTables, workspace: Workspace, policy: LabelPolicy = STRICT) -> DataFrame:
+def refresh_panel(
+    raw: RawTables, workspace: Workspace, policy: LabelPolicy = STRICT, origin: Origin | None = None
+) -> DataFrame:
     """Bring the stored panel up to date, rewriting only the months that differ, and return the changes.
 
     A new month moves the latest period, which can admit or remove any account's whole history, so all
@@ -59,7 +63,7 @@ def refresh_panel(raw: RawTables, workspace: Workspace, policy: LabelPolicy = ST
     months = sorted(period for (period,) in changes.select("period_int").distinct().collect())
     if months:
         refreshed = apply_changes(stored.where(F.col("period_int").isin(months)), changes, ACCOUNT_MONTH)
-        panel.replace_partitions(refreshed, cleared=months, notes=panel_notes(policy), based_on=version)
+        panel.replace_partitions(refreshed, cleared=months, notes=panel_notes(policy, origin), based_on=version)
     log.info("Refreshed %d months of the panel in %s", len(months), panel.root)
     return changes.select(
         *ACCOUNT_MONTH, "merge_action", F.col("old.churn").alias("old_churn"), F.col("new.churn").alias("new_churn")
