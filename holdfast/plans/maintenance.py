@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.dates import wall_clock
 from holdfast.jobs import exports, merges
+from holdfast.jobs.monitoring import backfill_outcomes
 from holdfast.jobs.panel import prepare_panel, refresh_panel
+from holdfast.operators.labels import build_panel
 from holdfast.sources.inputs import read_raw, read_table
 from holdfast.sources.workspace import Workspace
 
@@ -57,3 +59,9 @@ def current_risk_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     for delivery in (F.col("run_at") >= latest_run, F.col("run_at") < latest_run):
         merges.merge_risk(predictions.where(delivery), workspace)
     return workspace.current_risk.read()
+
+
+def prediction_outcome_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived predictions with the outcomes that are known today, and whether those confirm the recorded ones."""
+    predictions, panel = read_table(spark, data_dir, "past_predictions"), build_panel(read_raw(spark, data_dir))
+    return backfill_outcomes(predictions, panel, Workspace.scratch(spark))

@@ -41,3 +41,11 @@ CURRENT_RISK_MERGE = """
     WHERE y_pred IS NOT NULL
     ORDER BY month_period DESC, run_at DESC, model_name DESC, y_pred DESC
 """
+
+PREDICTION_OUTCOME_BACKFILL = f"""
+    SELECT model_name, run_at, account_id, month_period, max(y_pred) AS y_pred, max(y) AS recorded_y, churn AS outcome,
+        CASE WHEN churn IS NULL THEN 'unmatched' WHEN max(y) IS NULL THEN 'filled'
+            WHEN max(y) = churn THEN 'confirmed' ELSE 'revised' END AS status
+    FROM past_predictions LEFT JOIN ({LABELLED_PANEL}) USING (account_id, month_period)
+    GROUP BY model_name, run_at, account_id, month_period, churn
+"""

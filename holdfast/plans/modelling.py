@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.columns import MODEL_FEATURES
+from holdfast.columns import CONTRACT_AGES, MODEL_FEATURES
 from holdfast.config import BACKTEST_FOLDS, BACKTEST_MONTHS, HOLDOUT_FOLD, TRAINING_MONTHS
 from holdfast.functions.dates import to_period
 from holdfast.jobs.backtest import BACKTEST_LEARNER, Backtest
 from holdfast.jobs.end_to_end import run_stages
 from holdfast.jobs.exports import read_predictions
+from holdfast.jobs.monitoring import explain_month
+from holdfast.jobs.monthly import run_month
 from holdfast.jobs.scoring import predict, score_and_export
 from holdfast.jobs.training import train_and_store, training_notes
+from holdfast.jobs.tuning import candidate_grid, tune_and_store
 from holdfast.models import experiments
 from holdfast.models.learners import BoostedTrees, Learner, Logistic, RandomForest
-from holdfast.models.training_set import TrainingSet
+from holdfast.models.training_set import FeatureSet, TrainingSet
 from holdfast.operators.ranking import calibration, ranking_quality
 from holdfast.operators.reshape import literal_rows, stack
 from holdfast.operators.splits import in_months
@@ -25,8 +29,10 @@ from holdfast.periods import Months
 from holdfast.plans.stages import derive_features, workspace_with_features
 from holdfast.sources.model_store import model_name
 from holdfast.sources.scratch import pinned
+from holdfast.sources.workspace import Workspace
 
 HOLDOUT_MONTHS = Months(HOLDOUT_FOLD.start, HOLDOUT_FOLD.val.last)
+TUNED_SETTINGS = {"depth": (3, 5), "learning_rate": (0.01, 0.05)}
 
 
 def _labelled_features(spark: SparkSession, data_dir: str, months: Months) -> TrainingSet:
@@ -135,12 +141,40 @@ def feature_ablation(spark: SparkSession, data_dir: str, learner: Learner = BACK
     return scores.withColumnRenamed("candidate", "feature_set")
 
 
-def dominant_feature_elimination(
-    spark: SparkSession, data_dir: str, learner: Learner = BoostedTrees(trees=30, learning_rate=0.05)
-) -> DataFrame:
-    """Remove the feature that dominates the gain and refit until none does, showing the loss given up.
-
-    Each fit has to wait for the one before, so it takes a fifth of the usual trees at five times the rate.
-    """
+def dominant_feature_elimination(spark: SparkSession, data_dir: str, learner: Learner = BoostedTrees()) -> DataFrame:
+    """Remove the feature that dominates the gain and refit until none does, showing the loss given up."""
     data = _labelled_features(spark, data_dir, HOLDOUT_MONTHS)
     return experiments.eliminate_dominant_features(data, HOLDOUT_FOLD, learner)
+
+
+def model_tuning_job(
+    spark: SparkSession, data_dir: str, values: Mapping[str, Sequence[float]] = TUNED_SETTINGS
+) -> DataFrame:
+    """Try two depths and two learning rates on the holdout month, store the best, and return all their scores."""
+    run = tune_and_store(workspace_with_features(spark, data_dir), candidate_grid(values))
+    # One row per candidate.
+    scores = run.scores.join(F.broadcast(run.trials), "candidate").withColumnRenamed("depth", "max_depth")
+    return scores.select("candidate", "account_id", "max_depth", "learning_rate", "churn", "prob", "logloss", "is_best")
+
+
+def fold_model_replay(spark: SparkSession, data_dir: str, learner: BoostedTrees = BACKTEST_LEARNER) -> DataFrame:
+    """Backtest with the contract ages as features, then score all later months with each fold's reloaded model."""
+    backtest = Backtest(workspace_with_features(spark, data_dir))
+    backtest.run(learner=learner, features=FeatureSet((*MODEL_FEATURES, *CONTRACT_AGES), complete_accounts=True))
+    return backtest.replay()
+
+
+def score_explanations(spark: SparkSession, data_dir: str, learner: BoostedTrees = BoostedTrees()) -> DataFrame:
+    """Why each account is at risk: the log-odds of its newest score, split into what each of the 59 features adds."""
+    data = TrainingSet.of(workspace_with_features(spark, data_dir).features.read())
+    return explain_month(data.rows, learner.fit(data.during(TRAINING_MONTHS)), max(data.counts))
+
+
+def monthly_retention_run(
+    spark: SparkSession, data_dir: str, learner: Learner = BoostedTrees(), earlier: datetime = datetime(2024, 12, 10)
+) -> DataFrame:
+    """The stored scores and contacts of two monthly runs: one on what had arrived at ``earlier``, and one on it all."""
+    workspace = Workspace.scratch(spark)
+    for as_of in (earlier, None):
+        run_month(data_dir, workspace, learner=learner, as_of=as_of)
+    return workspace.campaign_scores.read()

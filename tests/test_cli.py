@@ -1,16 +1,20 @@
 """The command line, from an extract to a contact list."""
 
 import json
+import shutil
+from datetime import date
 
 import pytest
 
 from holdfast.cli import main
+from holdfast.jobs.backtest import Backtest
 from holdfast.jobs.exports import read_predictions
 from holdfast.plans import maintenance_sql, streams_sql
 from holdfast.plans.catalog import QUERIES
 from holdfast.plans.exploration_sql import SIGNUPS_BY_YEAR
 from holdfast.sources.inputs import read_table
 from tests.compare import assert_matches_sql, assert_same_rows
+from tests.tables import deliver, history
 
 
 @pytest.fixture
@@ -46,6 +50,52 @@ def test_the_monthly_routine(holdfast, small_dir, workspace):
     assert folds == {"fitted": [202405], "kept": [], "skipped": [202406]}
     assert workspace.table("backtests/1/report/fold_metrics").read().count() == 1
 
+    holdfast("score", "--month", "202412")
+    with pytest.raises(SystemExit, match="no known outcome"):
+        holdfast("contacts", *source)
+    holdfast("contacts", *source, "--backtest", "1")
+    threshold, newest = Backtest(workspace).best_threshold(), date(2024, 12, 1)
+    expected = read_predictions(workspace, export).where(f"month_period = '{newest}' AND y_pred >= {threshold}")
+    assert threshold > 0 and workspace.contact_list(newest).read().count() == expected.count()
+
+
+def test_a_run_notices_other_and_changed_input(holdfast, small_dir, awkward_dir, tmp_path):
+    def stages_run(data_dir):
+        return json.loads(holdfast("run", "--input", str(data_dir), "--stage", "panel"))["stages_run"]
+
+    growing = shutil.copytree(awkward_dir, tmp_path / "raw")
+    assert [stages_run(data_dir) for data_dir in (small_dir, growing, growing)] == [["panel"], ["panel"], []]
+    deliver(growing, "snapshots", history(123_456, [202412]))
+    assert stages_run(growing) == ["panel"]
+
+
+def test_tuning_and_watching_a_model_with_chosen_features(holdfast, small_dir, workspace):
+    chosen = ("--trees", "2", "--features", "monthly_leads", "has_renewed", "--add-features", "tenure")
+    chosen += ("--drop-features", "has_renewed", "--complete-accounts", "--min-leaf-weight", "1")
+    monthly = json.loads(holdfast("monthly", "--input", small_dir, *chosen))
+    assert monthly["campaign_month"] == "2024-12-01" and monthly["stages_run"][-1] == "contacts"
+    tuned = json.loads(holdfast("tune", *chosen, "--depth", "1", "2"))
+    assert [trial["depth"] for trial in tuned["trials"]] == [1, 2]
+    name, model = workspace.models.load()
+    assert (name, model.features) == (tuned["model"], ["monthly_leads", "tenure"])
+
+    assert "contribution" in holdfast("explain") and "psi" in holdfast("drift")
+    assert workspace.table(f"monitoring/drift/{name}").read().count() == 2 * 24
+    holdfast("outcomes", "--archive", f"{small_dir}/past_predictions.parquet")
+    settled = workspace.table("monitoring/prediction_outcomes").read()
+    assert_matches_sql(settled, small_dir, maintenance_sql.PREDICTION_OUTCOME_BACKFILL)
+    holdfast("backtest", *chosen, "--first-month", "202404", "--replay")
+    assert_same_rows(workspace.table("backtests/1/replay").read().select("n_features", "horizon").distinct(), [(2, 1)])
+
+
+def test_a_delivery_with_one_incomplete_file_is_not_merged(holdfast, workspace, tmp_path):
+    for without in (None, "monthly_leads"):
+        file = deliver(tmp_path, "snapshots", history(1, [202301]), without)
+    file.rename(file.with_name("last.parquet"))
+    with pytest.raises(SystemExit, match="last.parquet does not match.*monthly_leads is missing"):
+        holdfast("merge-snapshots", "--input", str(file.parent))
+    assert not workspace.snapshots.exists()
+
 
 def test_merges_exports_and_streams(holdfast, small_dir, workspace):
     holdfast("merge-snapshots", "--input", f"{small_dir}/snapshots.parquet")
@@ -77,6 +127,8 @@ def test_queries_are_listed_and_stored(holdfast, small_dir, workspace, capsys):
     [
         (["score"], "No model is stored"),
         (["train"], "No complete table"),
+        (["train", "--add-features", "age"], "no features named"),
+        (["backtest", "--learning-rate", "2"], "at most 1"),
         (["prepare", "--input", "/no/such/folder"], "does not exist"),
     ],
 )

@@ -4,22 +4,28 @@ import shutil
 from collections import defaultdict
 from datetime import date, datetime
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from holdfast.columns import MODEL_FEATURES
+from holdfast.config import BACKTEST_FOLDS, Campaign
 from holdfast.jobs.backtest import Backtest
 from holdfast.jobs.end_to_end import run_stages
 from holdfast.jobs.exports import read_predictions
+from holdfast.jobs.monthly import run_month
 from holdfast.jobs.scoring import score_and_export
 from holdfast.jobs.training import train_and_store, with_best_tree_count
+from holdfast.jobs.tuning import candidate_grid, tune_and_store
 from holdfast.models.learners import BoostedTrees
+from holdfast.models.training_set import FeatureSet, TrainingSet
 from holdfast.periods import Fold, Months
 from holdfast.plans import features_sql, labelling_sql, modelling, streams
 from holdfast.plans.stages import workspace_with_features
 from holdfast.sources.model_store import ModelNotFoundError, model_name
 from tests import brute_force
 from tests.compare import assert_same_rows, run_sql
-from tests.tables import Stopped
+from tests.tables import Stopped, history, write_tables
 
 QUICK = BoostedTrees(trees=3, learning_rate=0.2, min_leaf_weight=1)
 PANEL = f"({labelling_sql.LABELLED_PANEL})"
@@ -116,6 +122,8 @@ def test_a_backtest_keeps_finished_folds_and_skips_empty_ones(with_features, sto
         assert loss == pytest.approx(brute_force.log_loss(*zip(*scores.select("churn", "prob").collect(), strict=True)))
     with pytest.raises(ValueError, match="was started with"):
         backtest.run([first], BoostedTrees(trees=2))
+    with pytest.raises(ValueError, match="was started with other .'features'"):
+        backtest.run([first], QUICK, features=FeatureSet(("tenure",)))
 
 
 def test_the_backtest_scores_every_row_of_every_split(spark, small_dir):
@@ -156,7 +164,7 @@ def test_a_named_and_the_latest_model_score_the_newest_month(spark, small_dir):
     assert scores.select("account_id", "y_pred").distinct().count() > newest[1]
 
 
-def test_decay_is_reported_under_the_month_that_was_scored(spark, small_dir):
+def test_decay_is_reported_under_the_month_that_was_scored(spark, small_dir, prepared):
     expected = f"""
         SELECT month_period, date_diff('month', DATE '2023-09-01', month_period), count(*), sum(churn),
             avg(-ln(CASE WHEN churn = 1 THEN rate ELSE 1 - rate END))
@@ -164,9 +172,15 @@ def test_decay_is_reported_under_the_month_that_was_scored(spark, small_dir):
         WHERE period_int BETWEEN 202310 AND 202411
         GROUP BY month_period
     """
-    decay = modelling.horizon_decay(spark, small_dir, QUICK).where("logloss > 0")
+    decay = modelling.horizon_decay(spark, small_dir, QUICK)
     assert_same_rows(decay.drop("logloss"), run_sql(small_dir, expected)[1])
 
+    data = TrainingSet.of(prepared.features.read())
+    scored = QUICK.fit(data.during(Months(202303, 202309))).score(data.rows).toPandas()
+    for month, loss in decay.select("month_period", "logloss").collect():
+        rows = scored[scored.month_period == month]
+        assert loss == pytest.approx(brute_force.log_loss(rows.churn, rows.prob))
+
 
 @pytest.mark.parametrize(("query", "candidates"), [(modelling.compare_models, 3), (modelling.feature_ablation, 4)])
 def test_each_candidate_carries_the_measures_of_its_own_rows(spark, small_dir, query, candidates):
@@ -182,6 +196,134 @@ def test_each_candidate_carries_the_measures_of_its_own_rows(spark, small_dir, q
         assert average_precision == pytest.approx(brute_force.average_precision(labels, scores))
 
 
+def test_each_ablation_is_fitted_on_its_own_features(spark, small_dir):
+    fitted = []
+
+    class Recording(BoostedTrees):
+        def fit(self, training, features):
+            fitted.append(sorted(set(features) ^ set(MODEL_FEATURES)))
+            return QUICK.fit(training, features)
+
+    sizes = modelling.feature_ablation(spark, small_dir, Recording()).select("feature_set", "n_features").distinct()
+    expected = {"all_time_features": 61, "with_tenure": 60, "standard": 59, "no_time_features": 58}
+    assert_same_rows(sizes, expected.items())
+    assert sorted(fitted) == [[], ["has_renewed"], ["months_since_last_contract", "tenure"], ["tenure"]]
+
+
+def test_elimination_on_the_sample_tables_ends_balanced(spark, medium_dir):
+    *dominated, last = steps = modelling.dominant_feature_elimination(spark, medium_dir).collect()
+    assert [step.n_features for step in steps] == list(range(61, 61 - len(steps), -1))
+    assert [step.removed_feature for step in steps] == [None, *(step.top_feature for step in dominated)]
+    assert all(step.top_gain_share > 0.1 and not step.is_balanced for step in dominated)
+    assert 0 < last.top_gain_share <= 0.1 and last.is_balanced
+
+
+def test_the_full_backtest_model_ranks_and_is_calibrated_on_validation_months(spark, medium_dir):
+    backtest = Backtest(workspace_with_features(spark, medium_dir))
+    backtest.run(BACKTEST_FOLDS[::3])
+    labels, scores = np.array(backtest.validation_scores().select("churn", "prob").collect()).T
+    assert labels.sum() > 100
+    assert brute_force.roc_auc(labels, scores) >= 0.6
+    assert 0.7 <= scores.mean() / labels.mean() <= 1.4
+
+
+def test_reloaded_fold_models_give_their_stored_scores_and_score_later_months(spark, small_dir):
+    replay = modelling.fold_model_replay(spark, small_dir, QUICK).where("prob BETWEEN 0 AND 1")
+    expected = f"""
+        WITH folded AS (
+            SELECT *, (date_diff('month', fold, strptime(period_int::VARCHAR, '%Y%m')) - 6) AS horizon
+            FROM (
+                SELECT *, unnest(generate_series(DATE '2023-03-01', DATE '2024-04-01', INTERVAL 1 MONTH))::DATE AS fold
+                FROM ({features_sql.DROP_ACCOUNTS_WITH_NULLS})
+            )
+        )
+        SELECT fold, account_id, period_int, horizon, 61,
+            count(*) FILTER (horizon BETWEEN -6 AND 0) OVER (PARTITION BY fold), churn, if(horizon = 1, true, NULL)
+        FROM folded QUALIFY horizon > 0 AND period_int <= 202411
+    """
+    agrees = F.abs(F.col("prob") - F.col("backtest_prob")) < 1e-12
+    assert_same_rows(replay.select(*replay.columns[:-2], agrees), run_sql(small_dir, expected)[1])
+
+
+def test_unknown_features_and_settings_are_named():
+    with pytest.raises(ValueError, match="no features named .'churn', 'tenur'"):
+        FeatureSet(("tenur", "tenure", "churn"))
+    with pytest.raises(ValueError, match="Unknown model settings .'width'"):
+        candidate_grid({"depth": [2], "width": [3]})
+
+
+def test_tuning_stores_only_the_refitted_winner(with_features):
+    features = FeatureSet(("tenure", "monthly_leads", "monthly_visits"))
+    candidates = candidate_grid({"learning_rate": [0.2, 0.001], "min_leaf_weight": [1], "trees": [3, 3]})
+    run = tune_and_store(with_features, candidates, features=features)
+    trials, scores = sorted(with_features.table(f"tuning/{run.model}").read().collect()), run.scores.toPandas()
+    losses = [brute_force.log_loss(rows.churn, rows.prob) for _, rows in scores.groupby("candidate")]
+    assert [trial.logloss for trial in trials] == pytest.approx(losses)
+    assert losses[0] == losses[1] != losses[2] == losses[3]
+    best = losses.index(min(losses))
+    assert [(trial.learning_rate, trial.is_best) for trial in trials] == [
+        (candidate.learning_rate, place == best) for place, candidate in enumerate(candidates)
+    ]
+
+    assert with_features.models.names() == [run.model]
+    data = TrainingSet.of(with_features.features.read())
+    refitted = candidates[best].fit(data.during(Months(202406, 202411)), features.names)
+    assert_same_rows(with_features.models.load()[1].score(data.rows), refitted.score(data.rows))
+
+
+def test_every_tuning_candidate_scores_the_holdout_month(spark, small_dir):
+    found = modelling.model_tuning_job(spark, small_dir, {"trees": [2], **modelling.TUNED_SETTINGS})
+    ((n_rows,),) = run_sql(small_dir, f"SELECT count(*) FROM {PANEL} WHERE period_int = 202411")[1]
+    expected = [(1, 3, 0.01, n_rows), (2, 3, 0.05, n_rows), (3, 5, 0.01, n_rows), (4, 5, 0.05, n_rows)]
+    assert_same_rows(found.groupBy("candidate", "max_depth", "learning_rate").count(), expected)
+
+
+def test_contributions_add_up_to_each_newest_score(spark, awkward_dir):
+    explained = modelling.score_explanations(spark, awkward_dir, QUICK)
+    rest = F.sum("contribution") + F.col("base_value") - F.log(F.col("y_pred") / (1 - F.col("y_pred")))
+    totals = explained.groupBy("account_id", "base_value", "y_pred").agg(F.count_distinct("feature"), rest)
+    expected = f"SELECT account_id, 59, 0::DOUBLE FROM {PANEL} QUALIFY period_int = max(period_int) OVER ()"
+    assert_same_rows(totals.drop("base_value", "y_pred"), run_sql(awkward_dir, expected)[1])
+
+
+def test_each_monthly_run_cuts_at_the_best_threshold_of_its_held_out_month(spark, small_dir):
+    scores = modelling.monthly_retention_run(spark, small_dir, QUICK).toPandas()
+    assert sorted(set(scores.campaign_month)) == [date(2024, 11, 1), date(2024, 12, 1)]
+    for month, rows in scores.groupby("campaign_month"):
+        val, campaign = rows[rows.split == "val"], rows[rows.split == "campaign"]
+        assert set(val.month_period) == {month.replace(month=month.month - 1)} and set(campaign.month_period) == {month}
+        assert val.y.notna().all() and campaign.y.isna().all() and not val.contact.any()
+        profits = [(700 * val.y - 100)[val.y_pred >= step * 0.01].sum() for step in range(101)]
+        assert set(rows.threshold) == {np.argmax(profits) * 0.01}
+        assert campaign.contact.equals(campaign.y_pred >= campaign.threshold)
+
+
+def test_a_monthly_run_resumes_and_redoes_only_what_changed(small_dir, workspace, stop_before_publishing):
+    for output in ("campaign_scores", "contact_lists"):
+        stop_before_publishing(output)
+        with pytest.raises(Stopped):
+            run_month(small_dir, workspace, learner=QUICK)
+    assert run_month(small_dir, workspace, learner=QUICK).stages_run == ["contacts"]
+    assert run_month(small_dir, workspace, learner=QUICK).stages_run == []
+    cheap = run_month(small_dir, workspace, learner=QUICK, campaign=Campaign(action_cost=0))
+    assert cheap.stages_run == ["scoring", "contacts"] and workspace.models.names() == [cheap.model]
+
+    earlier = run_month(small_dir, workspace, learner=QUICK, as_of=datetime(2024, 12, 10))
+    assert earlier.stages_run == ["panel", "features", "training", "scoring", "contacts"]
+    for run in (earlier, cheap):
+        chosen = workspace.campaign_scores.read().where(f"contact AND campaign_month = '{run.campaign_month}'")
+        listed = workspace.contact_list(run.campaign_month).read()
+        assert_same_rows(listed.select("account_id", "y_pred"), chosen.select("account_id", "y_pred"))
+    assert not listed.isEmpty()
+
+
+@pytest.mark.parametrize(("periods", "message"), [([202301, 202303], "threshold"), ([202302, 202303], "training")])
+def test_a_monthly_run_with_an_empty_split_publishes_no_list(tmp_path, workspace, periods, message):
+    with pytest.raises(ValueError, match=f"no rows in the .*{message}"):
+        run_month(write_tables(tmp_path / "raw", snapshots=history(1, periods)), workspace, learner=QUICK)
+    assert not workspace.contact_list(date(2023, 3, 1)).exists() and not workspace.campaign_scores.exists()
+
+
 def test_explanations_cover_every_feature(spark, awkward_dir):
     importance = modelling.feature_importance(spark, awkward_dir, QUICK)
     assert_same_rows(importance.agg(F.count_distinct("feature"), F.max("place"), F.sum("importance")), [(59, 59, 1.0)])
@@ -189,7 +331,15 @@ def test_explanations_cover_every_feature(spark, awkward_dir):
 
 
 @pytest.mark.parametrize(
-    "name", ["walk_forward_backtest", "train_validated", "logistic_baseline", "dominant_feature_elimination"]
+    "name",
+    [
+        "walk_forward_backtest",
+        "fold_model_replay",
+        "train_validated",
+        "model_tuning_job",
+        "logistic_baseline",
+        "dominant_feature_elimination",
+    ],
 )
 def test_empty_tables_give_no_rows(spark, empty_dir, name):
     assert getattr(modelling, name)(spark, empty_dir).isEmpty()
