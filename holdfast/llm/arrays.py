@@ -78,11 +78,6 @@ def portions(batches: Iterable[pa.RecordBatch], limit: int = PORTION_BYTES) -> I
             yield batch.slice(start, stop - start)
 
 
-def text_portions(texts: pa.Array) -> list[pa.Array]:
-    """As :func:`portions`, for a single column. There is always at least one."""
-    return [portion["text"] for portion in portions([pa.record_batch({"text": texts})])] or [texts]
-
-
 def sorted_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:
     """Each value of the integer keys with its rows, from batches in which equal keys are adjacent."""
     runs = (

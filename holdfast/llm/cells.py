@@ -33,6 +33,7 @@ from holdfast.llm.arrays import (
     utf8_bytes,
 )
 from holdfast.llm.shingles import shingle_sets
+from holdfast.llm.tasks import map_batches
 
 # The most frequent shingles, up to this number, are counted beforehand so that their postings can be spread.
 HOT_SHINGLES = 1 << 17
@@ -64,7 +65,7 @@ def summarise(texts: DataFrame, width: int) -> DataFrame:
             yield pa.record_batch(columns | {"repeats": to_lists(repeats, np.searchsorted(listed, offsets))})
 
     schema = "doc_id long, n_shingles long, digest binary, repeats array<struct<shingle: long, count: long>>"
-    return texts.mapInArrow(summaries, schema)
+    return map_batches(texts, summaries, schema)
 
 
 def _hot_shingles(summaries: DataFrame) -> tuple[np.ndarray, ...]:
@@ -129,9 +130,9 @@ def _shared_shingles(texts: DataFrame, summaries: DataFrame, width: int) -> Data
             counted = shared.filter(levels > 1).group_by(shared.column_names, use_threads=False)
             yield from counted.aggregate([([], "count_all")]).rename_columns({"count_all": "shingles"}).to_batches()
 
-    blocks = texts.mapInArrow(deal, "part long, codes binary, gaps binary").repartition("part")
+    blocks = map_batches(texts, deal, "part long, codes binary, gaps binary").repartition("part")
     parts = blocks.sortWithinPartitions("part")
-    tallies = parts.mapInArrow(tally, "doc_id long, level int, anchor long, shingles long")
+    tallies = map_batches(parts, tally, "doc_id long, level int, anchor long, shingles long")
     return tallies.groupBy("doc_id", "level", "anchor").agg(F.sum("shingles").alias("shingles"))
 
 

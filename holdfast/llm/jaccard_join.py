@@ -21,12 +21,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.arrays import sorted_groups, text_portions, to_binaries, utf8_bytes
+from holdfast.llm.arrays import sorted_groups, to_binaries, utf8_bytes
 from holdfast.llm.cells import cell_members, summarise
 from holdfast.llm.components import connected_components
 from holdfast.llm.divide_skip import InvertedIndex
 from holdfast.llm.frames import split_by_bitmap
 from holdfast.llm.shingles import SHINGLE_WORDS, shingle_sets
+from holdfast.llm.tasks import map_batches, map_texts
 from holdfast.operators.skew import salted_join
 from holdfast.sources.scratch import pinned
 
@@ -90,7 +91,7 @@ def _search(members: DataFrame, threshold: Fraction, count_links: bool) -> DataF
     # Searching costs far more than its bytes suggest, so the partitions must not be merged by size.
     dealt = members.repartition(int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")), *task)
     ordered = dealt.sortWithinPartitions(*task, F.desc("visits"), F.desc("typicality"), "doc_id")
-    return ordered.mapInArrow(search, ", ".join(f"{name} {kind}" for name, kind in members.dtypes))
+    return map_batches(ordered, search, ", ".join(f"{name} {kind}" for name, kind in members.dtypes))
 
 
 def _blocks_needed(block_load: int) -> Column:
@@ -114,12 +115,9 @@ def _place(texts: DataFrame, members: DataFrame, width: int, block_load: int, co
         .agg(F.sort_array(F.collect_list(F.struct("cell", "blocks", "hub_id"))).alias("seats"))
     )
 
-    @F.arrow_udf("binary")
-    def set_of(column: pa.Array) -> pa.Array:
-        return pa.concat_arrays([to_binaries(*shingle_sets(portion, width)) for portion in text_portions(column)])
-
+    shingles = map_texts("text", lambda portion: to_binaries(*shingle_sets(portion, width)), "binary")
     likely, _ = split_by_bitmap(texts, "doc_id", seats.select("doc_id"))
-    loaded = likely.join(seats, "doc_id").withColumn("shingles", set_of("text")).drop("text")
+    loaded = likely.join(seats, "doc_id").withColumn("shingles", shingles).drop("text")
     seated = loaded.select("*", F.posexplode("seats").alias("earlier", "seat")).select("*", "seat.*")
     # A pair that shares several cells is counted in the first, and with no hub, since every pair must then meet.
     is_hub = (F.col("doc_id") == F.col("hub_id")) & F.lit(not count_links)

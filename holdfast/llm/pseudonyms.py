@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from holdfast.llm.feistel import Feistel
 from holdfast.llm.frames import unused_name
 from holdfast.llm.identifiers import FORMATS, HINT, KINDS, Format
+from holdfast.llm.tasks import map_texts
 
 # Spark hides settings with "secret" in their name from its logs.
 KEY_SETTING = "spark.holdfast.pseudonyms.secret"
@@ -83,13 +84,12 @@ def pseudonymise(
         raise ValueError(f"Pseudonyms need a key, and kinds among {', '.join(KINDS)}")
     cipher, formats = Feistel(key, -1 if reverse else 1), [known for known in FORMATS if known.kind in kinds]
 
-    @F.arrow_udf(_RESULT)
     def rewritten(texts: pa.Array) -> pa.Array:
         results = (rewrite(text.as_py(), cipher, formats) if text.is_valid else (None, []) for text in texts)
         return pa.array(results, pa.struct({"text": pa.string(), "spans": pa.list_(_SPAN)}), size=len(texts))
 
     name, text = unused_name(documents, "rewritten"), F.col(text_col)
     # Texts that cannot hold any of the formats never leave the JVM.
-    marked = documents.withColumn(name, rewritten(F.when(text.rlike(HINT), F.make_valid_utf8(text))))
+    marked = documents.withColumn(name, map_texts(F.when(text.rlike(HINT), F.make_valid_utf8(text)), rewritten, _RESULT))
     result = F.col(name)
     return marked.withColumns({text_col: F.coalesce(result["text"], text), "pii_spans": result["spans"]}).drop(name)

@@ -10,8 +10,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.arrays import from_lists, portions, text_portions, to_lists
+from holdfast.llm.arrays import from_lists, portions, to_lists
 from holdfast.llm.network import Network, fit_network
+from holdfast.llm.tasks import map_batches, map_texts
 from holdfast.llm.word_vectors import learn_word_vectors, pool
 
 MAX_EXAMPLES = 20_000
@@ -31,13 +32,7 @@ class QualityModel:
     def score(self, text: Column | str = "text") -> Column:
         """The probability of label 1 for each whole text, never null. A null text scores as an empty one does."""
         vectors, network = self.vectors, self.network
-
-        @F.arrow_udf("double")
-        def quality_of(texts: pa.Array) -> pa.Array:
-            scores = [network.probabilities(pool(vectors, portion)) for portion in text_portions(texts)]
-            return pa.array(np.concatenate(scores))
-
-        return quality_of(text)
+        return map_texts(text, lambda portion: pa.array(network.probabilities(pool(vectors, portion))), "double")
 
     def accepted(self, documents: DataFrame, threshold: float = THRESHOLD, text_col: str = "text") -> DataFrame:
         """The rows that score at least ``threshold``, unchanged and without a shuffle."""
@@ -62,7 +57,7 @@ def _examples(texts: DataFrame, labels: DataFrame, vectors: np.ndarray, limit: i
         .select("doc_id", "label", F.xxhash64(F.lit(seed), "doc_id").alias("draw"))
     )
     chosen = texts.join(F.broadcast(known.orderBy("draw").limit(limit)), "doc_id").select("draw", "label", "text")
-    rows = chosen.mapInArrow(pooled, "draw long, label int, features array<double>")
+    rows = map_batches(chosen, pooled, "draw long, label int, features array<double>")
     return rows.groupBy("draw", "label").agg(F.max("features").alias("features")).toArrow().sort_by("draw")
 
 

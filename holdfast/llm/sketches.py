@@ -9,15 +9,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.arrays import text_portions, to_lists
+from holdfast.llm.arrays import to_lists
 from holdfast.llm.frames import lookup_join
 from holdfast.llm.shingles import SHINGLE_WORDS, shingle_hashes, sorted_sets
+from holdfast.llm.tasks import map_texts
 from holdfast.sources.scratch import pinned
 
 
@@ -52,13 +54,7 @@ class ScaledSketcher:
 
     def sketch(self, text: Column | str) -> Column:
         """The sketch of each whole text. It depends on nothing else, so equal texts have equal sketches."""
-        width, highest = self.width, self.highest
-
-        @F.arrow_udf("array<long>")
-        def sketch_of(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([_retain(portion, width, highest) for portion in text_portions(texts)])
-
-        return sketch_of(text)
+        return map_texts(text, partial(_retain, width=self.width, highest=self.highest), "array<long>")
 
     def rescale(self, sketch: Column) -> Column:
         """This sketcher's sketch of a text, from one that was made with a greater fraction."""

@@ -40,6 +40,7 @@ from holdfast.llm.arrays import (
     utf8_bytes,
 )
 from holdfast.llm.id_ranges import id_bounds, range_number
+from holdfast.llm.tasks import map_batches
 from holdfast.llm.tokens import TextEncoder, read_vocabulary
 from holdfast.sources.files import Files
 
@@ -105,7 +106,7 @@ def _write(coded: DataFrame, ids: DataFrame, folder: str, documents_per_file: in
 
     parted = coded.withColumn("part", range_number(F.col("doc_id"), id_bounds(ids, documents_per_file)))
     ordered = parted.repartition("part").sortWithinPartitions("doc_id", "words")
-    ordered.mapInArrow(write_parts, _MANIFEST).write.parquet(f"{folder}/manifest")
+    map_batches(ordered, write_parts, _MANIFEST).write.parquet(f"{folder}/manifest")
     return read_manifest(spark, folder)
 
 
@@ -129,7 +130,7 @@ def write_token_ids(
                 yield _code(batch["doc_id"][first:last], *from_lists(batch["ids"][first:last]), block_ids)
 
     rows = sequences.select(F.col(id_col).cast("long").alias("doc_id"), F.array_compact(ids_col).alias("ids"))
-    return _write(rows.mapInArrow(code, _CODED), rows.select("doc_id"), folder, documents_per_file, block_ids)
+    return _write(map_batches(rows, code, _CODED), rows.select("doc_id"), folder, documents_per_file, block_ids)
 
 
 def write_texts(
@@ -157,7 +158,7 @@ def write_texts(
                 done += len(offsets) - 1
 
     rows = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.make_valid_utf8(text_col).alias("text"))
-    return _write(rows.mapInArrow(code, _CODED), rows.select("doc_id"), folder, documents_per_file, block_ids)
+    return _write(map_batches(rows, code, _CODED), rows.select("doc_id"), folder, documents_per_file, block_ids)
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -218,4 +219,4 @@ def read_token_ids(spark: SparkSession, folder: str, with_ids: bool = True) -> D
 
     schema = "doc_id long, start long, n_tokens long, ids_crc32 long, part int" + ", ids array<long>" * with_ids
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return read_manifest(spark, folder).repartition(tasks, "part").mapInArrow(read_files, schema)
+    return map_batches(read_manifest(spark, folder).repartition(tasks, "part"), read_files, schema)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from holdfast.llm.arrays import offsets_of, portion_bounds, ranges, to_binaries, to_lists, utf8_bytes
+from holdfast.llm.tasks import map_column
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
@@ -140,21 +141,19 @@ def token_ids(text: str = "text", tokenizer_path: str | None = None, end_id: int
     """The ids of each whole text, followed by ``end_id`` if one is given. A null text is empty."""
     vocabulary = read_vocabulary(tokenizer_path)
 
-    @F.arrow_udf("array<int>")
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = TextEncoder(vocabulary)
         return (to_lists(*run) for texts in batches for run in encoder.encode(texts, end_id))
 
-    return ids_of(F.make_valid_utf8(text))
+    return map_column(F.make_valid_utf8(text), ids_of, "array<int>")
 
 
 def token_count(text: str = "text", tokenizer_path: str | None = None, end_id: int | None = None) -> Column:
     """The size of :func:`token_ids`, without handing the ids to Spark."""
     vocabulary = read_vocabulary(tokenizer_path)
 
-    @F.arrow_udf("long")
     def count_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = TextEncoder(vocabulary)
         return (pa.array(np.diff(offsets)) for texts in batches for _, offsets in encoder.encode(texts, end_id))
 
-    return count_of(F.make_valid_utf8(text))
+    return map_column(F.make_valid_utf8(text), count_of, "long")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import portions, utf8_bytes
 from holdfast.llm.shingles import is_space, run_hashes
+from holdfast.llm.tasks import map_batches
 
 INDEX_SIGNS = (1, -1, 1, -1)
 
@@ -62,7 +63,7 @@ def learn_word_vectors(
         yield pa.record_batch([used, *table[used].T], ["slot", *names])
 
     schema = ", ".join(f"{name} long" for name in ["slot", *names])
-    partial = documents.select(F.col(text_col).alias("text")).mapInArrow(sum_contexts, schema)
+    partial = map_batches(documents.select(F.col(text_col).alias("text")), sum_contexts, schema)
     totals = partial.groupBy("slot").agg(*(F.sum(name).alias(name) for name in names)).toArrow()
 
     vectors = np.zeros((slots, dimensions), np.float32)
