@@ -72,7 +72,7 @@ def train_quality_model(
 ) -> QualityModel:
     """Learn word vectors from all documents, and the network from at most ``max_examples`` labelled ones.
 
-    Only the pooled features of those examples, about 1 KB each, leave the executors. Labels that are not 0 or 1,
+    Only the pooled features of those examples, under 1 KB each, leave the executors. Labels that are not 0 or 1,
     contradict each other or have no document are ignored, and a repeated id is one example. If both labels do not
     occur, the model gives every text the same score: 0.5 when there are no examples at all.
     """

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import portions, utf8_bytes
-from holdfast.llm.shingles import is_space, run_hashes
+from holdfast.llm.shingles import is_space, run_hashes, sorted_sets
 from holdfast.llm.tasks import map_batches
 
 INDEX_SIGNS = (1, -1, 1, -1)
@@ -79,20 +79,23 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 
 
 def pool(vectors: np.ndarray, texts: pa.Array) -> np.ndarray:
-    """A row per text: mean and mean square of its word vectors, their likeness at each lag, and its log length.
+    """A row per text that sums up its word vectors, however many there are.
 
-    A null text, or one without tokens, gives zeros. A long text is summed in steps, all of it.
+    It holds their mean; their mean likeness and the share that are equal, at each lag; the share that are distinct;
+    and the logarithm of their number. A null text, or one without tokens, gives zeros. A long text is summed in steps.
     """
     tokens, offsets = token_slots(texts, len(vectors))
     dimensions = vectors.shape[1]
-    sums = np.zeros((len(texts), 2 * dimensions + len(LAGS)))
+    sums = np.zeros((len(texts), dimensions + 2 * len(LAGS) + 1))
     for row, (start, stop) in zip(sums, pairwise(offsets.tolist()), strict=True):
-        for at in range(start, stop, _TOKENS_AT_ONCE):
-            reach = vectors.take(tokens[at : min(stop, at + _TOKENS_AT_ONCE + LAGS[-1])], axis=0)
+        words = tokens[start:stop]
+        for at in range(0, len(words), _TOKENS_AT_ONCE):
+            reach = vectors.take(words[at : at + _TOKENS_AT_ONCE + LAGS[-1]], axis=0)
             own = reach[:_TOKENS_AT_ONCE]
             row[:dimensions] += own.sum(axis=0)
-            row[dimensions : 2 * dimensions] += np.einsum("ij,ij->j", own, own)
             later = (reach[lag : lag + len(own)] for lag in LAGS)
-            row[2 * dimensions :] += [np.vdot(own[: len(others)], others) for others in later]
+            row[dimensions : dimensions + len(LAGS)] += [np.vdot(own[: len(others)], others) for others in later]
+        row[dimensions + len(LAGS) : -1] = [np.count_nonzero(words[lag:] == words[:-lag]) for lag in LAGS]
+    sums[:, -1] = np.diff(sorted_sets(tokens.astype(np.uint32), offsets)[1])
     lengths = np.diff(offsets)[:, None]
     return np.hstack([sums / np.maximum(lengths, 1), np.log1p(lengths)])

@@ -40,6 +40,11 @@ def test_pooling_in_steps_covers_the_whole_text(monkeypatch):
     assert pool(vectors, texts) == pytest.approx(whole)
 
 
+def test_pooling_shows_repetition():
+    (row,) = pool(np.eye(512), pa.array(["so so it it goes"]))
+    assert row[512:] == pytest.approx([0.4, 0, 0, 0.4, 0, 0, 0.6, np.log(6)])
+
+
 def test_the_hidden_layer_learns_what_no_line_separates():
     points = np.random.default_rng(1).normal(size=(3000, 2))
     labels = (points[:, 0] * points[:, 1] > 0).astype(int)
