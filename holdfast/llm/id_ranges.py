@@ -2,26 +2,28 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.llm.frames import uniform
 
-def id_bounds(ids: DataFrame, rows_per_range: int) -> list[int]:
-    """Ascending values of the only column that cut it into ranges of about ``rows_per_range`` rows.
+# So many ids per range are drawn to place the bounds, which makes the ranges differ in size by about an eighth.
+DRAWN_PER_RANGE = 64
 
-    Spark's own range partitioning computes every column to sample its bounds, and samples anew on each run.
-    This reads the ids alone, and one value per range reaches the application.
+
+def id_bounds(ids: DataFrame, n_ranges: int) -> list[int]:
+    """Ascending values of the only column that cut it into at most ``n_ranges`` ranges of similar size.
+
+    Spark's own range partitioning computes every column to sample its bounds, and samples anew on each run. This reads
+    the ids alone and draws them by a hash, so what reaches the application depends on the ranges and not on the rows.
     """
-    column = F.col(ids.columns[0]).cast("long")
-    count = math.ceil(ids.where(column.isNotNull()).count() / rows_per_range)
-    if count < 2:
-        return []
-    shares = F.lit(",".join(str(step / count) for step in range(1, count)))
-    quantiles = F.percentile_approx(column, F.split(shares, ",").cast("array<double>"), max(10_000, 4 * count))
-    return sorted(set(ids.agg(quantiles).first()[0]))
+    known = ids.select(F.col(ids.columns[0]).cast("long").alias("id")).dropna()
+    rate = n_ranges * DRAWN_PER_RANGE / max(known.count(), 1)
+    drawn = np.sort(known.where(uniform("id") < rate).distinct().toArrow()["id"])
+    return np.unique(drawn[np.arange(1, n_ranges) * len(drawn) // n_ranges]).tolist() if len(drawn) else []
 
 
 def range_number(value: Column, bounds: Sequence[int]) -> Column:

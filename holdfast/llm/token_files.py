@@ -1,7 +1,8 @@
 """A corpus as binary files of Simple-8b coded token ids, in ascending order of document id.
 
-A folder holds ``part-<number>-<attempt>.s8b`` files and a Parquet ``manifest`` with a row per file. Each attempt of
-a task writes under a new name, and Spark commits the manifest last, so files of lost tasks are never read.
+A folder holds ``part-<range>-<number>-<attempt>.s8b`` files and a Parquet ``manifest`` with a row per file. A task
+writes one range of ids. Each attempt does so under new names, and Spark commits the manifest last, so files of lost
+tasks are never read.
 
 A file is a sequence of little-endian 64-bit words::
 
@@ -19,13 +20,13 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
 from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.llm import simple8b
@@ -42,14 +43,15 @@ from holdfast.llm.arrays import (
 from holdfast.llm.id_ranges import id_bounds, range_number
 from holdfast.llm.tasks import map_batches
 from holdfast.llm.tokens import TextEncoder, read_vocabulary
+from holdfast.operators.ordering import running_totals
 from holdfast.sources.files import Files
 
 MAGIC = int.from_bytes(b"S8BTOK01", "little")
 BLOCK_IDS = 512
-DOCUMENTS_PER_FILE = 16_384
+FILE_BYTES = 256 << 20
 
 _CODED = "doc_id long, n_tokens long, words binary, block_words array<long>"
-_MANIFEST = "part int, file string, n_documents long, n_tokens long, n_bytes long"
+_MANIFEST = "part int, number int, file string, n_documents long, n_tokens long, n_bytes long"
 _IDS_PER_READ = 1 << 20
 
 
@@ -74,10 +76,12 @@ def _file_system(folder: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", folder), safe=":/@"))
 
 
-def _write_file(folder: str, part: int, batches: Iterable[pa.RecordBatch], block_ids: int) -> pa.RecordBatch:
+def _write_file(
+    folder: str, part: int, number: int, batches: Iterable[pa.RecordBatch], block_ids: int
+) -> pa.RecordBatch:
     system, path = _file_system(folder)
     system.create_dir(path)
-    name = f"part-{part:07d}-{uuid.uuid4().hex[:12]}.s8b"
+    name = f"part-{part:07d}-{number:04d}-{uuid.uuid4().hex[:12]}.s8b"
     block_words, documents = [], []
     with system.open_output_stream(f"{path}/{name}") as stream:
         for batch in batches:
@@ -90,10 +94,22 @@ def _write_file(folder: str, part: int, batches: Iterable[pa.RecordBatch], block
         stream.write(np.concatenate([block_offsets, table.ravel(), footer]).astype("<i8").tobytes())
         size = stream.tell()
     counts = {"n_documents": [len(table)], "n_tokens": [int(table[:, 2].sum())], "n_bytes": [size]}
-    return pa.record_batch({"part": pa.array([part], pa.int32()), "file": [name], **counts})
+    return pa.record_batch({"part": np.int32([part]), "number": np.int32([number]), "file": [name], **counts})
 
 
-def _write(coded: DataFrame, ids: DataFrame, folder: str, documents_per_file: int, block_ids: int) -> DataFrame:
+def _by_file(batches: Iterable[pa.RecordBatch], file_bytes: int) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Consecutive batches in groups of about ``file_bytes``, under ascending numbers."""
+    passed = 0
+
+    def number_of(batch: pa.RecordBatch) -> int:
+        nonlocal passed
+        number, passed = passed // file_bytes, passed + batch.nbytes
+        return number
+
+    return groupby(batches, number_of)
+
+
+def _write(coded: DataFrame, ids: DataFrame, folder: str, file_bytes: int, block_ids: int) -> DataFrame:
     spark = coded.sparkSession
     files = Files(spark, folder)
     if files.exists(f"{folder}/manifest"):
@@ -102,10 +118,12 @@ def _write(coded: DataFrame, ids: DataFrame, folder: str, documents_per_file: in
 
     def write_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (part,), rows in sorted_groups(batches, "part"):
-            yield _write_file(target, part, rows, block_ids)
+            for number, contents in _by_file(rows, file_bytes):
+                yield _write_file(target, part, number, contents, block_ids)
 
-    parted = coded.withColumn("part", range_number(F.col("doc_id"), id_bounds(ids, documents_per_file)))
-    ordered = parted.repartition("part").sortWithinPartitions("doc_id", "words")
+    bounds = id_bounds(ids, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    parted = coded.withColumn("part", range_number(F.col("doc_id"), bounds))
+    ordered = parted.repartitionById(len(bounds) + 1, "part").sortWithinPartitions("doc_id", "words")
     map_batches(ordered, write_parts, _MANIFEST).write.parquet(f"{folder}/manifest")
     return read_manifest(spark, folder)
 
@@ -115,7 +133,7 @@ def write_token_ids(
     folder: str,
     id_col: str = "doc_id",
     ids_col: str = "ids",
-    documents_per_file: int = DOCUMENTS_PER_FILE,
+    file_bytes: int = FILE_BYTES,
     block_ids: int = BLOCK_IDS,
 ) -> DataFrame:
     """Store arrays of integers in a new folder and return its manifest.
@@ -130,7 +148,7 @@ def write_token_ids(
                 yield _code(batch["doc_id"][first:last], *from_lists(batch["ids"][first:last]), block_ids)
 
     rows = sequences.select(F.col(id_col).cast("long").alias("doc_id"), F.array_compact(ids_col).alias("ids"))
-    return _write(map_batches(rows, code, _CODED), rows.select("doc_id"), folder, documents_per_file, block_ids)
+    return _write(map_batches(rows, code, _CODED), rows.select("doc_id"), folder, file_bytes, block_ids)
 
 
 def write_texts(
@@ -140,7 +158,7 @@ def write_texts(
     end_id: int | None = 0,
     id_col: str = "doc_id",
     text_col: str = "text",
-    documents_per_file: int = DOCUMENTS_PER_FILE,
+    file_bytes: int = FILE_BYTES,
     block_ids: int = BLOCK_IDS,
 ) -> DataFrame:
     """As :func:`write_token_ids`, for the ids of each whole text (null: empty) followed by ``end_id``.
@@ -158,14 +176,14 @@ def write_texts(
                 done += len(offsets) - 1
 
     rows = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.make_valid_utf8(text_col).alias("text"))
-    return _write(map_batches(rows, code, _CODED), rows.select("doc_id"), folder, documents_per_file, block_ids)
+    return _write(map_batches(rows, code, _CODED), rows.select("doc_id"), folder, file_bytes, block_ids)
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """A row per file with its sizes and ``start``, the number of ids in the files before it."""
-    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     manifest = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
-    return manifest.withColumn("start", F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0)))
+    summed = running_totals(manifest, [], ["part", "number"], ["n_tokens"])
+    return summed.select(*manifest.columns, (F.col("n_tokens_so_far") - F.col("n_tokens")).alias("start"))
 
 
 class TokenFile:
@@ -219,4 +237,4 @@ def read_token_ids(spark: SparkSession, folder: str, with_ids: bool = True) -> D
 
     schema = "doc_id long, start long, n_tokens long, ids_crc32 long, part int" + ", ids array<long>" * with_ids
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return map_batches(read_manifest(spark, folder).repartition(tasks, "part"), read_files, schema)
+    return map_batches(read_manifest(spark, folder).repartition(tasks), read_files, schema)

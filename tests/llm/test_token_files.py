@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 from holdfast.llm import queries, simple8b, tokens
 from holdfast.llm.arrays import offsets_of
 from holdfast.llm.frames import read_corpus
+from holdfast.llm.id_ranges import id_bounds
 from holdfast.llm.token_files import TokenFile, read_token_ids, write_texts, write_token_ids
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents_of, prose
@@ -88,7 +89,7 @@ def test_another_kind_of_tokenizer_gets_whole_texts():
 def test_texts_come_back_in_id_order_from_many_files(spark, tokenizer, tmp_path, as_if_large):
     texts = dict(zip(range(500, -500, -7), [*ODD_TEXTS, *(prose(seed, seed) for seed in range(100))]))
     documents = spark.createDataFrame(texts.items(), "doc_id long, text string").withColumn("part", F.lit("mine"))
-    manifest = write_texts(documents, str(tmp_path / "a folder"), documents_per_file=16, block_ids=32).collect()
+    manifest = write_texts(documents, str(tmp_path / "a folder"), block_ids=32).collect()
     assert len(manifest) >= 6
     found = read_token_ids(spark, str(tmp_path / "a folder")).select("doc_id", "start", "n_tokens", "ids_crc32")
     assert_same_rows(found, expected_rows(tokenizer, texts))
@@ -98,6 +99,21 @@ def test_texts_come_back_in_id_order_from_many_files(spark, tokenizer, tmp_path,
         assert tokenizer.decode(file.ids(5, 6)[:-1].tolist()) == texts[file.doc_ids[5].as_py()]
 
 
+def test_crowded_ids_are_cut_into_even_ranges(spark):
+    ids = spark.range(100_000).select(F.pow("id", 3).cast("long").alias("doc_id"))
+    sizes = np.diff(np.cbrt([0, *id_bounds(ids, 10), 100_000**3]))
+    assert len(sizes) == 10 and sizes.max() < 15_000
+
+
+def test_a_range_that_outgrows_a_file_goes_on_in_the_next(spark, configure, tmp_path):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "10"})
+    sequences = spark.range(800).select(F.col("id").alias("doc_id"), F.array_repeat(F.col("id") + 2**40, 50).alias("ids"))
+    manifest = write_token_ids(sequences, str(tmp_path), file_bytes=10_000).collect()
+    assert max(row.n_bytes for row in manifest) < 15_000
+    found = read_token_ids(spark, str(tmp_path)).select("doc_id", "ids", "start")
+    assert_same_rows(found, sequences.withColumn("start", F.col("doc_id") * 50))
+
+
 def test_null_repeated_and_wide_ids(spark, tmp_path):
     rows = [(None, [1]), (3, None), (2, [5, None, 6]), (2, [5, None, 6]), (1, [-100, 2**63 - 1]), (4, [])]
     write_token_ids(spark.createDataFrame(rows, "doc_id long, ids array<long>"), str(tmp_path))
