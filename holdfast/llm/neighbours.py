@@ -18,11 +18,14 @@ from holdfast.llm.multiprobe import Probing, ShardIndex
 from holdfast.sources.scratch import pinned
 
 SHARD_BYTES = 32 << 20
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 32 << 20
+
+# Every block costs a copy of all vectors and their indexing, which fewer queries than this do not repay.
+_LEAST_QUERIES = 256
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    vectors = rows.select(F.col(id_col).cast("long"), F.col(vector_col).cast("array<double>")).toDF("id", "vector")
+    vectors = rows.select(F.col(id_col).cast("long"), vector_col).toDF("id", "vector")
     is_finite = F.forall("vector", lambda value: F.abs(value) < float("inf"))
     usable = vectors.where(F.col("id").isNotNull() & is_finite & F.exists("vector", lambda value: value != 0))
     return pinned(usable.groupBy("id").agg(F.max("vector").alias("vector")))
@@ -59,8 +62,10 @@ def nearest_neighbours(
     indexed, asking = _usable(vectors, id_col, vector_col), _usable(queries, id_col, vector_col)
     extents = [rows.agg(F.count("*"), F.max(F.size("vector"))).first() for rows in (indexed, asking)]
     dimensions = max(longest or 1 for _, longest in extents)
-    shards = max(1, math.ceil(extents[0][0] * 8 * (dimensions + probing.tables) / shard_bytes))
-    blocks = max(1, math.ceil(extents[1][0] * 8 * (dimensions + 4 * k) / block_bytes))
+    (n_vectors, _), (n_queries, _) = extents
+    shards = max(1, math.ceil(n_vectors * 8 * (dimensions + probing.tables) / shard_bytes))
+    to_fill_the_cores = min(vectors.sparkSession.sparkContext.defaultParallelism // shards, n_queries // _LEAST_QUERIES)
+    blocks = max(1, to_fill_the_cores, math.ceil(n_queries * 8 * (dimensions + 4 * k) / block_bytes))
     # A shard holds a random share of a query's neighbours, and very rarely more than this many of them.
     depth = min(k, math.ceil(k / shards + 3 * math.sqrt(k / shards)) + 1)
 
