@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import from_lists, portions, to_lists
@@ -38,6 +38,23 @@ class QualityModel:
         """The rows that score at least ``threshold``, unchanged and without a shuffle."""
         return documents.where(self.score(text_col) >= threshold)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder, as Parquet with one row per array."""
+        arrays = {"vectors": self.vectors, **asdict(self.network)}
+        columns = {
+            "name": list(arrays),
+            "shape": [np.shape(array) for array in arrays.values()],
+            "values": [np.ravel(array).astype(float) for array in arrays.values()],
+        }
+        spark.createDataFrame(pa.table(columns)).write.parquet(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> QualityModel:
+        """The model that :meth:`save` wrote. It gives exactly the same scores."""
+        rows = zip(*spark.read.parquet(folder).toArrow().columns, strict=True)
+        arrays = {name.as_py(): values.values.to_numpy().reshape(shape.as_py()) for name, shape, values in rows}
+        return cls(arrays.pop("vectors").astype(np.float32), Network(**arrays))
+
 
 def _examples(texts: DataFrame, labels: DataFrame, vectors: np.ndarray, limit: int, seed: int) -> pa.Table:
     """``label`` and pooled ``features`` of at most ``limit`` labelled documents, drawn and ordered by a hash."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from holdfast.llm import queries, word_vectors
 from holdfast.llm.frames import read_corpus
 from holdfast.llm.network import fit_network, sigmoid
-from holdfast.llm.quality import train_quality_model
+from holdfast.llm.quality import QualityModel, train_quality_model
 from holdfast.llm.word_vectors import learn_word_vectors, pool, token_slots
 from tests.llm.corpus import ODD_TEXTS, documents_of, plan_of, prose
 
@@ -81,7 +81,7 @@ def test_scores_ignore_held_out_labels_and_all_columns_but_the_text(spark, mediu
     assert {row.doc_id: row for row in queries.quality_scores(spark, str(tmp_path)).collect()} == scores
 
 
-def test_odd_rows_labels_and_clashing_columns(spark):
+def test_odd_rows_labels_and_clashing_columns(spark, tmp_path):
     # Made up for the test: junk that repeats one word between bars.
     good, junk = [prose(seed, 80) for seed in range(40)], [f"{prose(seed, 1)} | " * 60 for seed in range(40)]
     documents = documents_of(spark, [*good, *junk, *ODD_TEXTS])
@@ -97,6 +97,9 @@ def test_odd_rows_labels_and_clashing_columns(spark):
     assert sorted(row.text for row in accepted.collect()) == sorted([*good, *good[:2], good[0]])
     assert "Exchange" not in plan_of(model.accepted(documents_of(spark, good)))
 
+    model.save(spark, str(tmp_path / "model"))
+    assert dict(documents.select("text", QualityModel.load(spark, str(tmp_path / "model")).score()).collect()) == found
+
 
 @pytest.mark.parametrize(("texts", "marks", "score"), [([], [], 0.5), (["a b", "c"], [(0, 1), (1, 1)], 0.75)])
 def test_without_both_labels_all_texts_score_alike(spark, texts, marks, score):
