@@ -1,11 +1,13 @@
 """From raw documents to training batches: filter by quality, drop near duplicates, pseudonymise, mix and pack.
 
 A stage takes a session, the documents that the stage before it kept, and the folder of input tables.
-All but the last return the columns of the documents.
+All but the last return the columns of the documents, whatever other columns those have, and no rows give no rows.
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,21 +18,31 @@ from holdfast.llm.packing import plan_batches
 from holdfast.llm.pseudonyms import pseudonymise, session_key
 from holdfast.llm.queries import END_ID, WEIGHT_CYCLE, corpus_quality_model
 from holdfast.llm.tokens import token_count
+from holdfast.session import get_session
 from holdfast.sources.scratch import scratch_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects. It learns from the folder's documents, which are what its labels describe."""
+    """Drop what the classifier rejects. It learns from the folder's documents, which are what its labels describe.
+
+    Only the text decides, so repeated rows stay or go together, and a null text fares as an empty one does.
+    """
     return corpus_quality_model(spark, sf_dir).accepted(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of every group of exact and near copies."""
+    """Keep the smallest id of every group of exact and near copies.
+
+    A repeated id stays once. Texts without words are no copies of each other, and rows without an id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by pseudonyms under the session's key, and count the characters of changed texts anew."""
+    """Replace personal data by pseudonyms under the session's key, and count the characters of changed texts anew.
+
+    Every row stays, and one without personal data, as with a null or empty text, stays as it is.
+    """
     rewritten = pseudonymise(docs.select("text", F.struct("*").alias("row")), session_key(spark))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -40,14 +52,20 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat whole documents until each source has its target share of the words."""
+    """Drop and repeat whole documents until each source has its target share of the words.
+
+    Null is a source like any other. Rows with the same id and source are repeated alike, and texts without words go.
+    """
     sizes = mixing.measure(docs, mixing.word_count())
     plan = mixing.plan_mix(sizes, mixing.cyclic_weights(sizes, WEIGHT_CYCLE))
     return mixing.apply_mix(docs.select("doc_id", "source", F.struct("*").alias("row")), plan).select("row.*")
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every copy its length bucket, batch and slot."""
+    """Give every piece of every copy its length bucket, batch and slot.
+
+    A long text is cut into several pieces, a null or empty one is just its end token, and repeated rows are all packed.
+    """
     return plan_batches(docs, token_count(end_id=END_ID))
 
 
@@ -60,10 +78,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read back."""
-    docs, folder = read_corpus(spark, sf_dir), scratch_folder(spark)
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents.
+
+    Each result is written to ``<output>/<stage>``, by default in the cluster's shared folder, and read back.
+    """
+    docs, folder = read_corpus(spark, sf_dir), output or scratch_folder(spark)
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, metavar="FOLDER", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, metavar="FOLDER", help="a new folder for the result of each stage")
+    args = parser.parse_args()
+    run(get_session("holdfast corpus pipeline"), args.input, args.output)
