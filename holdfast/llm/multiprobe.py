@@ -1,7 +1,7 @@
 """The hash tables of one shard of vectors: p-stable hashing (Datar and others, 2004), probed as in Lv and others, 2007.
 
-A table's bucket is a tuple of slots ``floor((a·x + b) / width)`` for Gaussian ``a``. A point at distance ``r`` from the
-query is off by a normal amount of deviation ``r`` along each projection, which gives every bucket near the query's
+A table's bucket is a tuple of slots ``floor((a·x + b) / width)`` for Gaussian ``a``. A point at distance ``r`` from
+the query is off by a normal amount of deviation ``r`` along each projection, which gives every bucket near the query's
 own an estimated chance of holding that point.
 """
 

@@ -90,6 +90,7 @@ def pseudonymise(
 
     name, text = unused_name(documents, "rewritten"), F.col(text_col)
     # Texts that cannot hold any of the formats never leave the JVM.
-    marked = documents.withColumn(name, map_texts(F.when(text.rlike(HINT), F.make_valid_utf8(text)), rewritten, _RESULT))
+    suspect = F.when(text.rlike(HINT), F.make_valid_utf8(text))
+    marked = documents.withColumn(name, map_texts(suspect, rewritten, _RESULT))
     result = F.col(name)
     return marked.withColumns({text_col: F.coalesce(result["text"], text), "pii_spans": result["spans"]}).drop(name)

@@ -91,8 +91,9 @@ def test_other_settings_and_hardly_any_hot_shingles(spark, tangle, monkeypatch,
 
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     first, second, long = prose(1, 104).split(), prose(2, 104).split(), prose(3, 60_000)
-    texts = [*map(" ".join, (first, first[:84], second, second[:83])), long, edited(long, 1200, 1), edited(long, 1600, 2)]
-    assert [row.component_id for row in sorted(jaccard_join(documents_of(spark, texts)).collect())] == [0, 0, 2, 3, 4, 4, 6]
+    short = map(" ".join, (first, first[:84], second, second[:83]))
+    found = jaccard_join(documents_of(spark, [*short, long, edited(long, 1200, 1), edited(long, 1600, 2)]))
+    assert [row.component_id for row in sorted(found.collect())] == [0, 0, 2, 3, 4, 4, 6]
 
 
 def test_a_large_group_of_near_copies_needs_no_visits_between_blocks(spark, checkpointed_plans):
@@ -105,7 +106,8 @@ def test_a_large_group_of_near_copies_needs_no_visits_between_blocks(spark, chec
 
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     text = prose(1, 100)
-    rows = [(5, text), (5, text), (7, edited(text, 1, 1)), (8, "a"), (8, "b"), (9, "B"), (None, text), (1, None), (2, None)]
+    rows = [(5, text), (5, text), (7, edited(text, 1, 1)), (8, "a"), (8, "b"), (9, "B")]
+    rows += [(None, text), (1, None), (2, None)]
     documents = spark.createDataFrame(rows, "doc_id long, text string")
     documents = documents.select(F.lit("x").alias("count"), "*", F.lit("y").alias("component_id"))
     expected = [("x", *row, "y") for row in [(5, text), (8, "b"), (None, text), (1, None), (2, None)]]

@@ -78,7 +78,7 @@ def test_a_third_of_all_vectors_being_equal_ties_to_the_smaller_ids(spark):
 
 def test_unusable_repeated_and_short_vectors_with_clashing_columns(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
-    given = [*enumerate(unusable), (None, [9.0, 9.0]), (10, [1.0, 2.0]), (10, [1.0, 2.0]), (11, [3.0]), (12, [-1.0, 0.5])]
+    given = [*enumerate(unusable), (None, [9.0, 9.0]), *[(10, [1.0, 2.0])] * 2, (11, [3.0]), (12, [-1.0, 0.5])]
     rows = spark.createDataFrame(given, VECTORS).withColumns({name: F.lit("mine") for name in ("id", "shard", "score")})
     expected = [(10, 1, 11, 3), (10, 2, 12, 0), (11, 1, 10, 3), (11, 2, 12, -3), (12, 1, 10, 0), (12, 2, 11, -3)]
     assert sorted(row[:4] for row in nearest_neighbours(rows, rows).collect()) == expected

@@ -5,7 +5,6 @@ import zlib
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from holdfast.llm import queries, queries_sql
 from holdfast.llm.frames import read_corpus
@@ -38,7 +37,7 @@ def test_growing_moves_a_fair_share_and_only_into_the_new_shard(spark):
 
 def test_null_repeated_and_text_keys_with_clashing_columns(spark, as_if_large):
     keys = [None, None, *["hot"] * 50, *map(str, range(100))]
-    rows = spark.createDataFrame([(key, "x", "y", 1, 2) for key in keys], "key string, shard string, slot string, rows int, row int")
+    rows = spark.createDataFrame([(key, "x", "y", 1, 2) for key in keys], ["key", "shard", "slot", "rows", "row"])
     placed = number_slots(assign_shards(rows, 4, "key"), "key").collect()
     assert Counter(row.key for row in placed) == Counter(keys)
     assert {(row.rows, row.row) for row in placed} == {(1, 2)}
@@ -73,5 +72,6 @@ def test_the_query_matches_its_statement(spark, medium_dir):
 def test_the_query_measures_odd_texts_in_bytes(spark, tmp_path):
     documents_of(spark, ODD_TEXTS).write.parquet(str(tmp_path / "documents.parquet"))
     texts = {row.doc_id: (row.text or "").encode() for row in read_corpus(spark, str(tmp_path)).collect()}
-    found = {row.doc_id: (row.size, row.text_crc32) for row in queries.shard_assignments(spark, str(tmp_path)).collect()}
+    rows = queries.shard_assignments(spark, str(tmp_path)).collect()
+    found = {row.doc_id: (row.size, row.text_crc32) for row in rows}
     assert found == {key: (len(text) + 16, zlib.crc32(text)) for key, text in texts.items()}

@@ -107,7 +107,7 @@ def test_crowded_ids_are_cut_into_even_ranges(spark):
 
 def test_a_range_that_outgrows_a_file_goes_on_in_the_next(spark, configure, tmp_path):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "10"})
-    sequences = spark.range(800).select(F.col("id").alias("doc_id"), F.array_repeat(F.col("id") + 2**40, 50).alias("ids"))
+    sequences = spark.range(800).selectExpr("id AS doc_id", f"array_repeat(id + {2**40}, 50) AS ids")
     manifest = write_token_ids(sequences, str(tmp_path), file_bytes=10_000).collect()
     assert max(row.n_bytes for row in manifest) < 15_000
     found = read_token_ids(spark, str(tmp_path)).select("doc_id", "ids", "start")

@@ -83,10 +83,13 @@ def test_verdicts_equal_replaying_the_lists(spark, as_if_large, checkpointed_pla
 
 
 def test_odd_urls_and_clashing_columns(spark):
-    blocked = ["HTTP://user:pw@WWW.A.Test.:8080/x?y#z", "a.test", "//a.test?b.test", "http://[::1]:80/", "a.test" + "/p" * 9000]
-    clear = [None, "", "not a url", "http:///x", "http://b.test/a.test", "http://a.test@b.test", "http://b.test?@a.test"]
+    blocked = ["HTTP://user:pw@WWW.A.Test.:8080/x?y#z", "a.test", "//a.test?b.test", "http://[::1]:80/"]
+    blocked.append("a.test" + "/p" * 9000)
+    clear = [None, "", "not a url", "http:///x"]
+    clear += ["http://b.test/a.test", "http://a.test@b.test", "http://b.test?@a.test"]
     rows = [(url, day(1)) for url in blocked + clear] + [("a.test", None)]
-    captures = spark.createDataFrame(rows, CAPTURES).withColumns(dict.fromkeys(("key", "blocked", "row"), F.lit("mine")))
+    clashing = dict.fromkeys(("key", "blocked", "row"), F.lit("mine"))
+    captures = spark.createDataFrame(rows, CAPTURES).withColumns(clashing)
     entries = entries_of(spark, [("spam", "a.test", "block", 0, None), ("spam", "[::1]", "block", 0, None)])
     found = judge_captures(captures, entries).select("url", "key", "blocked")
     assert_same_rows(found, [(url, "mine", url in blocked and at is not None) for url, at in rows])
