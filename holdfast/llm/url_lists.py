@@ -75,9 +75,12 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     )
 
 
-def _covering_patterns(url: str, max_labels: int, max_segments: int) -> Column:
-    """Every pattern up to the given depths that covers the URL, each with its number of labels and segments."""
-    labels, segments = _labels(url), _segments(url)
+def _covering_patterns(max_labels: int, max_segments: int) -> Column:
+    """Every pattern up to the given depths that covers a URL's ``labels`` and ``segments``, with its own depths.
+
+    Those must be columns. Spark would evaluate an expression anew for every pattern.
+    """
+    labels, segments = F.col("labels"), F.col("segments")
 
     def of_host(n_labels: Column) -> Column:
         return F.transform(
@@ -115,7 +118,8 @@ def judge_captures(
 
     key = F.struct(F.col(url_col).alias("url"), F.col(time_col).try_cast("timestamp").alias("at"))
     visits = captures.select(key.alias("key")).distinct()
-    probes = visits.select("key", F.inline(_covering_patterns("key.url", max_labels or 1, max_segments or 0)))
+    parsed = visits.withColumns({"labels": _labels("key.url"), "segments": _segments("key.url")})
+    probes = parsed.select("key", F.inline(_covering_patterns(max_labels or 1, max_segments or 0)))
     at = F.col("key.at")
     in_force = lookup_join(probes, intervals, ["pattern"], "key", broadcast_bytes).where(
         (F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (at < F.col("valid_to")))
