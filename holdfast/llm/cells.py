@@ -41,6 +41,7 @@ POSTINGS_PER_PART = 1 << 20
 
 _PORTION_BYTES = 4 << 20
 _LEAST_REPEATS = 3
+_CONTENDERS_PER_PLACE = 64
 _COLD = np.uint32(1 << 31)
 
 
@@ -68,11 +69,13 @@ def summarise(texts: DataFrame, width: int) -> DataFrame:
     return map_batches(texts, summaries, schema)
 
 
-def _hot_shingles(summaries: DataFrame) -> tuple[np.ndarray, ...]:
+def _hot_shingles(summaries: DataFrame, n_postings: int) -> tuple[np.ndarray, ...]:
     """Ascending hashes, counts and anchors of at most ``HOT_SHINGLES`` shingles. Any choice gives the same links."""
     counted = summaries.select("doc_id", F.inline("repeats")).groupBy("shingle")
     counted = counted.agg(F.sum("count").alias("count"), F.min("doc_id").alias("anchor"))
-    table = counted.orderBy(F.desc("count"), "shingle").limit(HOT_SHINGLES).toArrow().sort_by("shingle")
+    # Only so many shingles can have this share of the postings, which bounds the one task that ranks them.
+    contenders = counted.where(F.col("count") >= n_postings / (_CONTENDERS_PER_PLACE * HOT_SHINGLES))
+    table = contenders.orderBy(F.desc("count"), "shingle").limit(HOT_SHINGLES).toArrow().sort_by("shingle")
     return tuple(column.to_numpy() for column in table.columns)
 
 
@@ -83,10 +86,10 @@ def _shared_shingles(texts: DataFrame, summaries: DataFrame, width: int) -> Data
     previous document. Shingles that agree in both are taken for one, which can add a comparison but never lose one.
     Postings of hot shingles are dealt by document instead, and carry their place in the table of hot shingles.
     """
-    hot_hashes, hot_counts, hot_anchors = _hot_shingles(summaries)
-    postings = summaries.agg(F.sum("n_shingles")).first()[0] or 0
+    n_postings = summaries.agg(F.sum("n_shingles")).first()[0] or 0
+    hot_hashes, hot_counts, hot_anchors = _hot_shingles(summaries, n_postings)
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_parts = max(4 * tasks, math.ceil(postings / POSTINGS_PER_PART))
+    n_parts = max(4 * tasks, math.ceil(n_postings / POSTINGS_PER_PART))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hot = pa.array(hot_hashes)
@@ -111,7 +114,7 @@ def _shared_shingles(texts: DataFrame, summaries: DataFrame, width: int) -> Data
                 }
             )
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, runs in sorted_groups(batches, "part"):
             rows = pa.concat_batches(list(runs))
             data, bounds = utf8_bytes(rows["codes"])
@@ -124,16 +127,13 @@ def _shared_shingles(texts: DataFrame, summaries: DataFrame, width: int) -> Data
             codes, counts, anchors = codes[lists[:-1]], np.diff(lists), np.minimum.reduceat(owners, lists[:-1])
             places = codes[codes < _COLD]
             counts[: len(places)], anchors[: len(places)] = hot_counts[places], hot_anchors[places]
+            ranked = {"level": np.frexp(counts)[1], "anchor": anchors, "doc_ids": to_lists(owners, lists)}
+            yield pa.record_batch(ranked).filter(counts > 1)
 
-            levels = np.repeat(np.frexp(counts)[1], np.diff(lists))
-            shared = pa.table({"doc_id": owners, "level": levels, "anchor": np.repeat(anchors, np.diff(lists))})
-            counted = shared.filter(levels > 1).group_by(shared.column_names, use_threads=False)
-            yield from counted.aggregate([([], "count_all")]).rename_columns({"count_all": "shingles"}).to_batches()
-
-    blocks = map_batches(texts, deal, "part long, codes binary, gaps binary").repartition("part")
-    parts = blocks.sortWithinPartitions("part")
-    tallies = map_batches(parts, tally, "doc_id long, level int, anchor long, shingles long")
-    return tallies.groupBy("doc_id", "level", "anchor").agg(F.sum("shingles").alias("shingles"))
+    parts = map_batches(texts, deal, "part long, codes binary, gaps binary").repartition("part")
+    shared = map_batches(parts.sortWithinPartitions("part"), invert, "level int, anchor long, doc_ids array<long>")
+    postings = shared.select(F.explode("doc_ids").alias("doc_id"), "level", "anchor")
+    return postings.groupBy(postings.columns).agg(F.count("*").alias("shingles"))
 
 
 def cell_members(texts: DataFrame, summaries: DataFrame, sets: DataFrame, threshold: Fraction, width: int) -> DataFrame:

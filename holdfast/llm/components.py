@@ -10,7 +10,7 @@ from holdfast.sources.scratch import pinned
 
 def _with_best(edges: DataFrame) -> DataFrame:
     """The distinct edges with ``best``, the smallest parent of their node. The checkpoint cuts the lineage."""
-    distinct = edges.repartition("node").groupBy("node", "parent").agg(F.bool_or("moved").alias("moved"))
+    distinct = edges.groupBy("node", "parent").agg(F.bool_or("moved").alias("moved"))
     return pinned(distinct.withColumn("best", F.min("parent").over(Window.partitionBy("node"))))
 
 
@@ -19,8 +19,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two columns of node ids. Every edge points from the greater node to the smaller, its parent. A round
     hangs a node and its other parents on its best parent, or on that one's best if it has any, until only stars remain.
-    Rows are grouped by the child alone. A parent with very many children is the key of a plain join of checkpoints,
-    which adaptive execution splits.
+    Equal edges are merged before a shuffle, so a task sees only the distinct parents of a node. A parent with very many
+    children is the key of a plain join of checkpoints, which adaptive execution splits.
     """
     ends = [F.col(name) for name in edges.columns]
     directed = edges.where(ends[0] != ends[1]).select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))

@@ -11,9 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import from_lists, portions, to_lists
+from holdfast.llm.frames import uniform
 from holdfast.llm.network import Network, fit_network
 from holdfast.llm.tasks import map_batches, map_texts
 from holdfast.llm.word_vectors import learn_word_vectors, pool
+from holdfast.sources.scratch import pinned
 
 MAX_EXAMPLES = 20_000
 THRESHOLD = 0.3
@@ -66,15 +68,17 @@ def _examples(texts: DataFrame, labels: DataFrame, vectors: np.ndarray, limit: i
             yield portion.drop_columns("text").append_column("features", column)
 
     # A union and not a join, so that repeats on either side are merged before the shuffle.
-    known = (
+    known = pinned(
         labels.unionByName(texts.select("doc_id", F.lit(True).alias("exists")), allowMissingColumns=True)
         .groupBy("doc_id")
         .agg(F.min("label").alias("label"), F.max("label").alias("other"), F.bool_or("exists").alias("exists"))
         .where(F.col("exists") & (F.col("label") == F.col("other")))
-        .select("doc_id", "label", F.xxhash64(F.lit(seed), "doc_id").alias("draw"))
+        .select("doc_id", "label", uniform(F.lit(seed), "doc_id").alias("draw"))
     )
-    chosen = texts.join(F.broadcast(known.orderBy("draw").limit(limit)), "doc_id").select("draw", "label", "text")
-    rows = map_batches(chosen, pooled, "draw long, label int, features array<double>")
+    # The lowest draws lie well under this bound. Without it, every task would send ``limit`` rows to a single one.
+    lowest = known.where(F.col("draw") * known.count() < 2 * limit + 100).orderBy("draw").limit(limit)
+    chosen = texts.join(F.broadcast(lowest), "doc_id").select("draw", "label", "text")
+    rows = map_batches(chosen, pooled, "draw double, label int, features array<double>")
     return rows.groupBy("draw", "label").agg(F.max("features").alias("features")).toArrow().sort_by("draw")
 
 

@@ -84,6 +84,7 @@ def test_the_join_equals_comparing_all_pairs(spark, tangle, block_load, count_li
 
 def test_other_settings_and_hardly_any_hot_shingles(spark, tangle, monkeypatch, as_if_large):
     monkeypatch.setattr(cells, "HOT_SHINGLES", 3)
+    monkeypatch.setattr(cells, "_CONTENDERS_PER_PLACE", 1000)
     monkeypatch.setattr(frames, "BITMAP_WORDS", 1)
     found = jaccard_join(spark.createDataFrame(tangle.items(), "doc_id long, text string"), 0.55, 2, count_links=True)
     assert_same_rows(found.drop("copy_of"), compare_all_pairs(tangle, "0.55", 2))

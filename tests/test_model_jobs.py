@@ -120,6 +120,9 @@ def test_a_backtest_keeps_finished_folds_and_skips_empty_ones(with_features, sto
     for fold, split, loss in backtest.losses.read().where("n_trees = 2").select("fold", "split", "logloss").collect():
         scores = backtest.scores.read().where((F.col("fold") == fold) & (F.col("split") == split.removeprefix("e")))
         assert loss == pytest.approx(brute_force.log_loss(*zip(*scores.select("churn", "prob").collect(), strict=True)))
+    unbroken = Backtest(with_features, backtest_id=2)
+    unbroken.run([first, second], QUICK)
+    assert_same_rows(backtest.scores.read(), unbroken.scores.read())
     with pytest.raises(ValueError, match="was started with"):
         backtest.run([first], BoostedTrees(trees=2))
     with pytest.raises(ValueError, match="was started with other .'features'"):
