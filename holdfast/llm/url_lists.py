@@ -96,6 +96,33 @@ def _covering_patterns(max_labels: int, max_segments: int) -> Column:
     return F.when(F.size(labels) > 0, F.flatten(F.transform(depths, of_host)))
 
 
+def _period(time: str) -> Column:
+    """The period in which a time lies: negative before the first, and the last for all later times and for null."""
+    last_start, first_start = F.col("last_start"), F.col("first_start")
+    length = (last_start - first_start + 1) / F.col("periods")
+    return F.floor((F.least(F.unix_micros(time), last_start) - first_start) / length)
+
+
+def _nearby_intervals(probes: DataFrame, intervals: DataFrame, broadcast_bytes: int) -> DataFrame:
+    """Each probe with the intervals of its ``pattern`` that lie near its time, among them all that contain it.
+
+    A list's history of a pattern is cut into as many equal periods as it has intervals, and the period is part of the
+    join key. The captures of a host therefore do not meet its whole history, however often it was listed and removed.
+    """
+    intervals, start = intervals.withColumn("history", F.struct("list_name", "pattern")), F.unix_micros("valid_from")
+    calendars = intervals.groupBy("history").agg(
+        F.min(start).alias("first_start"), F.max(start).alias("last_start"), F.count("*").alias("periods")
+    )
+    periods = F.explode(F.sequence(_period("valid_from"), _period("valid_to"))).alias("period")
+    dated = intervals.join(calendars, "history").select("history", periods, "action", "valid_from", "valid_to")
+
+    by_pattern = calendars.select("history.*", "first_start", "last_start", "periods")
+    listed = lookup_join(probes, by_pattern, ["pattern"], "key", broadcast_bytes).withColumns(
+        {"history": F.struct("list_name", "pattern"), "period": _period("key.at")}
+    )
+    return lookup_join(listed, dated, ["history", "period"], "key", broadcast_bytes)
+
+
 def judge_captures(
     captures: DataFrame,
     entries: DataFrame,
@@ -121,7 +148,7 @@ def judge_captures(
     parsed = visits.withColumns({"labels": _labels("key.url"), "segments": _segments("key.url")})
     probes = parsed.select("key", F.inline(_covering_patterns(max_labels or 1, max_segments or 0)))
     at = F.col("key.at")
-    in_force = lookup_join(probes, intervals, ["pattern"], "key", broadcast_bytes).where(
+    in_force = _nearby_intervals(probes, intervals, broadcast_bytes).where(
         (F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (at < F.col("valid_to")))
     )
     verdicts = (

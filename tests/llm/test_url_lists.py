@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.llm.url_lists import ACTIONS, drop_blocked, judge_captures, validity_intervals
+from holdfast.llm.url_lists import ACTIONS, _nearby_intervals, drop_blocked, judge_captures, validity_intervals
 from tests.compare import assert_same_rows
 from tests.llm.corpus import plan_of
 
@@ -82,6 +82,18 @@ def test_verdicts_equal_replaying_the_lists(spark, as_if_large, checkpointed_pla
     assert ("BroadcastHashJoin" in plans) == bool(broadcast_bytes)
 
 
+def test_a_busy_host_does_not_meet_its_whole_history(spark):
+    days = range(3000)
+    entries = entries_of(spark, [(None, "a.test", "remove" if start % 3 else "block", start, None) for start in days])
+    times = [-(10**4), *days, 10**6]
+    captures = spark.createDataFrame([("a.test", day(number)) for number in times], CAPTURES)
+    blocked = judge_captures(captures, entries).where("blocked").select("fetched_at")
+    assert_same_rows(blocked, [(day(number),) for number in days[::3]])
+
+    probes = captures.select(F.col("url").alias("pattern"), F.struct(F.col("fetched_at").alias("at")).alias("key"))
+    assert _nearby_intervals(probes, validity_intervals(entries), 1 << 20).count() <= 2 * len(times)
+
+
 def test_odd_urls_and_clashing_columns(spark):
     blocked = ["HTTP://user:pw@WWW.A.Test.:8080/x?y#z", "a.test", "//a.test?b.test", "http://[::1]:80/"]
     blocked.append("a.test" + "/p" * 9000)
