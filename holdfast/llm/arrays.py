@@ -33,6 +33,12 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_edge)
 
 
+def places_in_runs(*columns: np.ndarray) -> np.ndarray:
+    """The place of each row, from 0, in its run of :func:`run_offsets`."""
+    lengths = np.diff(run_offsets(*columns))
+    return ranges(np.zeros_like(lengths), lengths)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A well-mixed 64-bit hash of each integer: the output function of SplitMix64."""
     mixed = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
@@ -51,6 +57,14 @@ def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return pc.list_flatten(lists).to_numpy(zero_copy_only=False), offsets_of(lengths)
 
 
+def to_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """Lists of numbers as rows that are padded with zeros. Floats stay floats, and all else becomes double."""
+    values, offsets = from_lists(lists)
+    matrix = np.zeros((len(lists), width), np.float32 if values.dtype == np.float32 else float)
+    matrix[np.arange(width) < np.diff(offsets)[:, None]] = values
+    return matrix
+
+
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Bytes and offsets of a text column; a null text is empty."""
     filled = texts.cast(pa.large_binary()).fill_null(b"")

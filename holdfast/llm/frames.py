@@ -32,6 +32,12 @@ def uniform(*keys: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(1 << 53)
 
 
+def lowest_draws(rows: DataFrame, limit: int) -> DataFrame:
+    """The ``limit`` rows with the lowest ``draw``, a :func:`uniform` number, or all if there are no more."""
+    # The lowest draws lie well under this bound. Without it, every task would send ``limit`` rows to a single one.
+    return rows.where(F.col("draw") * rows.count() < 2 * limit + 100).orderBy("draw").limit(limit)
+
+
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, limit: int = BROADCAST_BYTES
 ) -> DataFrame:

@@ -1,53 +1,62 @@
-"""The hash tables of one shard of vectors: p-stable hashing (Datar and others, 2004), probed as in Lv and others, 2007.
+"""p-stable hash tables (Datar and others, 2004), probed in order of estimated success (Lv and others, 2007).
 
 A table's bucket is a tuple of slots ``floor((a·x + b) / width)`` for Gaussian ``a``. A point at distance ``r`` from
 the query is off by a normal amount of deviation ``r`` along each projection, which gives every bucket near the query's
 own an estimated chance of holding that point.
+
+All vectors are scaled into the unit ball and lifted onto its sphere by one more component. For a unit query, the
+squared distance is then 2 minus twice the scaled inner product, so the nearest point has the greatest inner product.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
+from bisect import bisect_left
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
-from holdfast.llm.arrays import ranges, run_offsets
+from holdfast.llm.arrays import scramble
+
+# The keys of all tables' buckets are numbers below 2 ** KEY_BITS, and each table has its own stretch of them.
+KEY_BITS = 31
+
+_MOVES = np.array([-1, 0, 1])
+_LEAST_DISTANCE = 1e-6
 
 
 @dataclass(frozen=True)
 class Probing:
-    """``width`` is in units of the usual neighbour distance, which a shard measures on ``fit_rows`` of its rows.
-
-    A query probes until the furthest neighbour that it needs has been found with the chance ``recall``.
+    """The settings of a search.
+
+    Attributes:
+        tables: independent hash tables. Each costs a shuffled copy of the vectors.
+        probes: the buckets that a query visits in each table.
+        width: the width of a slot, in units of the distance within which the wanted share of neighbours lies.
+        recall: that share. Buckets get as many hashes, up to ``max_hashes``, as still let the probes find it.
+        pilot_queries: the most queries that are answered by brute force, to measure that distance and the recall.
     """
 
-    tables: int = 32
-    hashes: int = 10
-    width: float = 2.6
-    probes_per_table: int = 96
+    tables: int = 3
+    probes: int = 128
+    width: float = 3.0
     recall: float = 0.95
-    fit_rows: int = 64
+    max_hashes: int = 40
+    pilot_queries: int = 256
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        if min(self.tables, self.probes, self.pilot_queries) < 1 or self.width <= 0 or not 0 < self.recall <= 1:
+            raise ValueError("A search needs a table, a probe, a pilot query, a positive width and a recall up to 1")
 
-def perturbation_sets(hashes: int, count: int) -> np.ndarray:
-    """The ``count`` most promising sets of slot boundaries to cross, as 0/1 rows, the empty set first.
 
-    Boundaries are ranked by their distance from the query, so ranks ``j`` and ``2 * hashes - 1 - j`` are the two sides
-    of one slot and exclude each other. Sets leave a heap in the order of their expected squared distance.
-    """
-    sides = 2 * hashes
-    sets, heap = [()], [(1, (0,))]
-    while heap and len(sets) < count:
-        _, crossed = heapq.heappop(heap)
-        if not any(sides - 1 - rank in crossed for rank in crossed):
-            sets.append(crossed)
-        if (following := crossed[-1] + 1) < sides:
-            for successor in ((*crossed[:-1], following), (*crossed, following)):
-                heapq.heappush(heap, (sum((rank + 1) ** 2 for rank in successor), successor))
-    return np.array([[rank in crossed for rank in range(sides)] for crossed in sets], float)
+class Pilot(NamedTuple):
+    """Some queries with their true neighbours: ``neighbours[i]`` is one of ``queries[askers[i]]``."""
+
+    queries: np.ndarray
+    askers: np.ndarray
+    neighbours: np.ndarray
 
 
 def _normal_tail(deviations: np.ndarray) -> np.ndarray:
@@ -55,109 +64,77 @@ def _normal_tail(deviations: np.ndarray) -> np.ndarray:
     return 0.5 - 0.5 * np.tanh(math.sqrt(2 / math.pi) * deviations * (1 + 0.044715 * deviations**2))
 
 
-def _lengths(vectors: np.ndarray) -> np.ndarray:
-    """Euclidean lengths that neither overflow nor vanish for extreme components."""
-    return np.hypot.reduce(vectors, axis=-1, initial=0)
+def _lifted_vectors(vectors: np.ndarray, scale: float) -> np.ndarray:
+    scaled = vectors.astype(float) / scale
+    return np.column_stack([scaled, np.sqrt(np.maximum(1 - np.square(scaled).sum(axis=1), 0))])
+
+
+def _lifted_queries(queries: np.ndarray) -> np.ndarray:
+    """Scaled by the largest component first, so that no length overflows or vanishes."""
+    scaled = queries.astype(float) / np.abs(queries).max(axis=1, keepdims=True)
+    return np.column_stack([scaled / np.linalg.norm(scaled, axis=1, keepdims=True), np.zeros(len(queries))])
 
 
-class ShardIndex:
-    """Finds the greatest inner products among ``vectors``, whose ``ids`` ascend.
+@dataclass(frozen=True)
+class HashTables:
+    """The hash functions for vectors no longer than ``scale``. They follow from these few numbers alone.
 
-    All vectors are scaled into the unit ball and lifted onto its sphere by one more component. For a unit query,
-    the squared distance is then 2 minus twice the scaled inner product, so the nearest point is the wanted one.
-    ``depth`` is the number of nearest vectors that must be found reliably.
+    Without ``hashes``, a table is one bucket, which makes the search exact.
     """
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, depth: int, probing: Probing) -> None:
-        self.ids, self.vectors, self.depth, self.probing = ids, vectors, min(depth, len(ids)), probing
-        lengths = _lengths(vectors)
-        self._scale = lengths.max()
-        lifted = np.column_stack([vectors / self._scale, np.sqrt(1 - (lengths / self._scale) ** 2)])
-
-        random, shape = np.random.default_rng(probing.seed), (probing.tables, probing.hashes)
-        fitted, rank = random.permutation(len(ids))[: probing.fit_rows], -min(depth + 1, len(ids))
-        scores = np.partition(vectors[fitted] / lengths[fitted, None] @ vectors.T, rank, axis=1)[:, rank]
-        self._width = probing.width * float(np.mean(self._distance(scores)))
-        self._projections = random.normal(size=(*shape, lifted.shape[1])) / self._width
-        self._shifts = random.random(shape)
-        # A bucket's key is a random combination of its slots, so crossing a boundary adds or subtracts one factor.
-        self._factors = random.integers(1 << 44, size=shape)
-        self._table_keys = random.integers(1 << 62, size=probing.tables)
-        self._sets = perturbation_sets(probing.hashes, probing.probes_per_table).T
-
-        tables = zip(self._projections, self._shifts, self._factors, self._table_keys, strict=True)
-        keys = np.concatenate(
-            [np.floor(lifted @ a.T + b).astype(np.int64) @ factors + key for a, b, factors, key in tables]
-        )
-        order = np.argsort(keys)
-        self._rows, self._offsets = order % len(ids), run_offsets(keys[order])
-        self._keys = keys[order[self._offsets[:-1]]]
-
-    def search(self, query: np.ndarray, k: int, excluded_id: int | None) -> tuple[np.ndarray, np.ndarray, int]:
-        """Ids and exact scores of the ``k`` best vectors found, and the number of vectors that were scored.
-
-        Buckets of all tables are visited in descending order of their estimated chance. If they run out before the
-        wanted recall is reached, or hold too few vectors, the rest of the shard is scored too.
+    probing: Probing
+    scale: float
+    distance: float = 1.0
+    hashes: int = 0
+
+    @classmethod
+    def fit(cls, pilot: Pilot, scale: float, probing: Probing) -> HashTables:
+        """The tables with the smallest buckets in which the pilot still finds the wanted share of its neighbours."""
+        gaps = _lifted_vectors(pilot.neighbours, scale) - _lifted_queries(pilot.queries)[pilot.askers]
+        distance = max(float(np.quantile(np.linalg.norm(gaps, axis=1), probing.recall)), _LEAST_DISTANCE)
+
+        def loses_too_many(hashes: int) -> bool:
+            return cls(probing, scale, distance, hashes).recall(pilot) < probing.recall
+
+        return cls(probing, scale, distance, bisect_left(range(1, probing.max_hashes + 1), True, key=loses_too_many))
+
+    def recall(self, pilot: Pilot) -> float:
+        """The share of the pilot's neighbours that lie in a bucket which their query probes."""
+        probed = np.arange(len(pilot.queries))[:, None, None] << KEY_BITS | self.probes(pilot.queries)
+        homes = pilot.askers[:, None, None] << KEY_BITS | self.buckets(pilot.neighbours)
+        return float(np.isin(homes, probed).any(axis=(1, 2)).mean())
+
+    def buckets(self, vectors: np.ndarray) -> np.ndarray:
+        """For each vector and table, the key of its one bucket."""
+        positions, factors = self._project(_lifted_vectors(vectors, self.scale))
+        return self._keys((np.floor(positions).astype(np.int64) * factors).sum(axis=0))
+
+    def probes(self, queries: np.ndarray) -> np.ndarray:
+        """For each query and table, the keys of the most promising buckets, in descending order of their chance.
+
+        A bucket's chance is a product over its slots. So the best buckets all continue one of the best choices
+        for the slots before, and are found by perturbing one slot after another.
         """
-        length = _lengths(query)
-        keys, gaps, nearest = self._probes(query / length)
-        order = np.argsort(-self._chances(gaps, nearest, self._width / self.probing.width))
-        seen = self.ids == excluded_id if excluded_id is not None else np.zeros(len(self.ids), bool)
-        rows, scores, visited, scored = np.zeros(0, int), np.zeros(0), 0, 0
-        wanted = self.probing.tables
-        while wanted > visited:
-            found = self._members(keys[order[visited:wanted]]) if visited < len(order) else True
-            new = np.flatnonzero(found & ~seen)
-            seen[new] = True
-            exact = np.einsum("ij,j->i", self.vectors.take(new, axis=0), query)
-            rows, scores = _best(np.append(rows, new), np.append(scores, exact), k)
-            visited, scored = wanted, scored + len(new)
-            if seen.all():
-                break
-            wanted = 4 * visited
-            if len(rows) == k:
-                # A point is in one bucket per table, so it is missed with a chance of at most exp(-sum of chances).
-                chances = self._chances(gaps, nearest, self._distance(scores[self.depth - 1] / length))
-                enough = np.searchsorted(np.cumsum(chances[order]), -math.log1p(-self.probing.recall))
-                wanted = min(wanted, enough + 1) if enough < len(order) else wanted
-        return self.ids[rows], scores, scored
-
-    def _distance(self, unit_scores: np.ndarray) -> np.ndarray:
-        return np.sqrt(np.maximum(2 - 2 * unit_scores / self._scale, 1e-12))
-
-    def _probes(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Keys of all perturbed buckets, the gaps to the lower and upper boundaries, and those boundaries by rank."""
-        positions = self._projections[:, :, :-1] @ unit + self._shifts
-        slots = np.floor(positions)
-        gaps = np.hstack([positions - slots, slots + 1 - positions])
-        nearest = np.argsort(gaps, axis=1)
-        steps = np.take_along_axis(np.hstack([-self._factors, self._factors]), nearest, axis=1)
-        home = (slots.astype(np.int64) * self._factors).sum(axis=1) + self._table_keys
-        return (home[:, None] + (steps @ self._sets).astype(np.int64)).ravel(), gaps, nearest
-
-    def _chances(self, gaps: np.ndarray, nearest: np.ndarray, distance: float) -> np.ndarray:
-        """For each probe, the chance that a point at ``distance`` is in its bucket."""
-        beyond = _normal_tail(gaps * (self._width / distance))
-        crosses = np.maximum(beyond - _normal_tail((gaps + 1) * (self._width / distance)), 1e-300)
-        stays = np.maximum(1 - beyond[:, : self.probing.hashes] - beyond[:, self.probing.hashes :], 1e-300)
-        changes = np.take_along_axis(np.log(crosses) - np.tile(np.log(stays), 2), nearest, axis=1)
-        return np.exp(np.log(stays).sum(axis=1, keepdims=True) + changes @ self._sets).ravel()
-
-    def _members(self, keys: np.ndarray) -> np.ndarray:
-        """Marks the rows that are in any of the buckets, which merges the candidates of the tables."""
-        keys = np.sort(keys)
-        buckets = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
-        buckets = buckets[self._keys[buckets] == keys]
-        starts = self._offsets[buckets]
-        is_member = np.zeros(len(self.ids), bool)
-        is_member[self._rows[ranges(starts, self._offsets[buckets + 1] - starts)]] = True
-        return is_member
-
-
-def _best(rows: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` greatest scores in descending order, with ties to the smaller row."""
-    if len(rows) > k:
-        contends = scores >= np.partition(scores, -k)[-k]
-        rows, scores = rows[contends], scores[contends]
-    best = np.lexsort((rows, -scores))[:k]
-    return rows[best], scores[best]
+        shape = (len(queries), self.probing.tables)
+        chances, codes = np.ones((*shape, 1)), np.zeros((*shape, 1), np.int64)
+        for positions, factors in zip(*self._project(_lifted_queries(queries)), strict=True):
+            slots = np.floor(positions).astype(np.int64) + _MOVES
+            lower, upper = (_normal_tail((edge - positions) * self.probing.width) for edge in (slots, slots + 1))
+            chances = (chances[:, :, None] * (lower - upper)[..., None]).reshape(*shape, -1)
+            codes = (codes[:, :, None] + (slots * factors)[..., None]).reshape(*shape, -1)
+            best = np.argsort(-chances, axis=2, kind="stable")[..., : self.probing.probes]
+            chances, codes = np.take_along_axis(chances, best, 2), np.take_along_axis(codes, best, 2)
+        return self._keys(codes)
+
+    def _project(self, lifted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions in units of a slot, by hash, row and table, and the factors that combine slots into a code."""
+        shape = (self.hashes, 1, self.probing.tables, 1)
+        for_directions, for_shifts, for_factors = np.random.default_rng(self.probing.seed).spawn(3)
+        directions = for_directions.normal(size=(self.hashes, lifted.shape[1], self.probing.tables))
+        positions = (lifted @ directions)[..., None] / (self.probing.width * self.distance) + for_shifts.random(shape)
+        return positions, for_factors.integers(1 << 62, size=shape)
+
+    def _keys(self, codes: np.ndarray) -> np.ndarray:
+        stretch = (1 << KEY_BITS) // self.probing.tables
+        firsts = np.arange(self.probing.tables, dtype=np.uint64)[:, None] * stretch
+        return (firsts + scramble(codes) % stretch).astype(np.int32)

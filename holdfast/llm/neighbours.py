@@ -1,41 +1,103 @@
 """Approximate nearest neighbours by inner product, with multiprobe p-stable hashing and exact reranking.
 
-The vectors are dealt into shards by a hash of their id, not by bucket, so a crowded bucket is spread over all tasks
-and no vector is copied per table. A task holds one shard and one block of queries, both of bounded size.
+1. A pilot of a few hundred queries is answered by brute force, in one pass that shuffles no vector.
+2. The hash tables get the smallest buckets with which that pilot still reaches the wanted recall.
+3. All vectors are shuffled by bucket, once per table, and every query visits its most promising buckets.
+4. The candidates of the tables are merged and ranked by their exact inner products.
 """
 
 from __future__ import annotations
 
+import logging
 import math
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.llm.arrays import from_lists
-from holdfast.llm.multiprobe import Probing, ShardIndex
+from holdfast.llm.arrays import to_matrix
+from holdfast.llm.bucket_join import TaskSize, find_candidates
+from holdfast.llm.frames import lowest_draws, uniform
+from holdfast.llm.multiprobe import HashTables, Pilot, Probing
+from holdfast.llm.reranking import Shard
+from holdfast.llm.tasks import map_batches
 from holdfast.sources.scratch import pinned
 
-SHARD_BYTES = 32 << 20
-BLOCK_BYTES = 32 << 20
+log = logging.getLogger(__name__)
 
-# Every block costs a copy of all vectors and their indexing, which fewer queries than this do not repay.
-_LEAST_QUERIES = 256
+# A task holds vectors with about so many components, 64 MB of floats, and so many queries stream past them.
+SHARD_VALUES = 1 << 24
+BLOCK_QUERIES = 1 << 18
 
+# A small table is cut into smaller shards to use all cores, but not into any that would not repay their task.
+_LEAST_SHARD_ROWS = 2048
 
-def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    vectors = rows.select(F.col(id_col).cast("long"), vector_col).toDF("id", "vector")
-    is_finite = F.forall("vector", lambda value: F.abs(value) < float("inf"))
-    usable = vectors.where(F.col("id").isNotNull() & is_finite & F.exists("vector", lambda value: value != 0))
-    return pinned(usable.groupBy("id").agg(F.max("vector").alias("vector")))
 
+class _Usable(NamedTuple):
+    """Rows of one ``vector`` per ``id``, with their number and their greatest size and Euclidean length."""
+
+    rows: DataFrame
+    n_rows: int
+    dimensions: int
+    longest: float
 
-def _matrix(vectors: pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    values, offsets = from_lists(vectors)
-    matrix = np.zeros((len(vectors), dimensions))
-    matrix[np.arange(dimensions) < np.diff(offsets)[:, None]] = values
-    return matrix
+
+def _usable(rows: DataFrame, id_col: str, vector_col: str) -> _Usable:
+    """Vectors are shuffled only if a look at the ids finds one repeated."""
+    vectors = rows.select(F.col(id_col).cast("long"), vector_col).toDF("id", "vector")
+    is_finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
+    usable = vectors.where(F.col("id").isNotNull() & is_finite & F.exists("vector", lambda value: value != 0))
+    length = F.aggregate("vector", F.lit(0.0), lambda so_far, value: F.hypot(so_far, value))
+    by_id = usable.groupBy("id").agg(
+        F.count("*").alias("copies"), F.max(F.size("vector")).alias("size"), F.max(length).alias("length")
+    )
+    n_rows, copies, dimensions, longest = by_id.agg(F.count("*"), *map(F.max, ("copies", "size", "length"))).first()
+    if n_rows and copies > 1:
+        usable = pinned(usable.groupBy("id").agg(F.max("vector").alias("vector")))
+    return _Usable(usable, n_rows, dimensions or 1, longest or 1.0)
+
+
+def _rank() -> Column:
+    return F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+
+
+def _run_pilot(
+    vectors: DataFrame, queries: DataFrame, dimensions: int, k: int, is_allowed: Column, probing: Probing
+) -> Pilot:
+    """Draw the pilot's queries by a hash, and find their true neighbours among all vectors."""
+    drawn = lowest_draws(queries.withColumn("draw", uniform(F.lit(probing.seed), "id")), probing.pilot_queries)
+    chosen = drawn.toArrow().sort_by("id")
+    query_ids, matrix = chosen["id"].to_numpy(), to_matrix(chosen["vector"], dimensions)
+
+    def score_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            ids, digests = rows["id"].to_numpy(), rows["digest"].to_numpy()
+            one_bucket = Shard(ids, to_matrix(rows["vector"], dimensions), np.zeros_like(ids), digests, k + 1)
+            best, _ = one_bucket.search(matrix, np.zeros_like(query_ids), np.arange(len(matrix) + 1))
+            yield pa.record_batch({"query_id": query_ids[best.askers], "vec_id": best.ids, "score": best.scores})
+
+    described = vectors.withColumn("digest", F.xxhash64("vector"))
+    scores = map_batches(described, score_all, "query_id long, vec_id long, score double").where(is_allowed)
+    # At most k rows for each of the pilot's queries.
+    nearest = F.broadcast(pinned(scores.withColumn("rank", _rank()).where(F.col("rank") <= k)))
+    truth = vectors.join(nearest, F.col("id") == F.col("vec_id")).select("query_id", "vector").toArrow()
+    return Pilot(matrix, np.searchsorted(query_ids, truth["query_id"]), to_matrix(truth["vector"], dimensions))
+
+
+def _merge(candidates: DataFrame, k: int, is_allowed: Column) -> DataFrame:
+    """Each query's ``k`` best among the candidates of all tables, in a single shuffle."""
+    return (
+        candidates.repartition("query_id")
+        .groupBy("query_id", "vec_id")
+        .agg(F.max("score").alias("score"), F.sum("n_scored").alias("n_scored"))
+        .withColumn("n_scored", F.sum("n_scored").over(Window.partitionBy("query_id")))
+        .where(is_allowed)
+        .select("query_id", _rank().alias("rank"), "vec_id", "score", "n_scored")
+        .where(F.col("rank") <= k)
+    )
 
 
 def nearest_neighbours(
@@ -46,50 +108,40 @@ def nearest_neighbours(
     exclude_own_id: bool = True,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
-    shard_bytes: int = SHARD_BYTES,
-    block_bytes: int = BLOCK_BYTES,
+    shard_values: int = SHARD_VALUES,
+    block_queries: int = BLOCK_QUERIES,
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of the ``k`` nearest vectors found for each query.
 
     The score is the inner product of the original vectors in double precision, and ties go to the smaller id. A query
-    gets all candidates if there are fewer than ``k``. ``n_scored`` says how many were reranked for it.
+    whose probes bring fewer than ``k`` is answered exactly, so it gets all candidates if there are no more than that.
+    ``n_scored`` says how many inner products it took. The neighbours depend on the rows and ``probing`` alone.
 
     A row takes no part if its id is null, or its vector is null, zero, or has a null or non-finite component. Of rows
-    that share an id, the greatest vector counts. Shorter vectors are padded with zeros. Other columns are ignored.
+    that share an id, the greatest vector counts. Shorter vectors are padded with zeros. Other columns are ignored,
+    and without vectors or queries there are no rows.
     """
-    if k < 1 or not 0 < probing.recall < 1:
-        raise ValueError("A search needs k of at least 1 and a recall between 0 and 1")
+    if k < 1:
+        raise ValueError(f"A search needs k of at least 1, not {k}")
     indexed, asking = _usable(vectors, id_col, vector_col), _usable(queries, id_col, vector_col)
-    extents = [rows.agg(F.count("*"), F.max(F.size("vector"))).first() for rows in (indexed, asking)]
-    dimensions = max(longest or 1 for _, longest in extents)
-    (n_vectors, _), (n_queries, _) = extents
-    shards = max(1, math.ceil(n_vectors * 8 * (dimensions + probing.tables) / shard_bytes))
-    to_fill_the_cores = min(vectors.sparkSession.sparkContext.defaultParallelism // shards, n_queries // _LEAST_QUERIES)
-    blocks = max(1, to_fill_the_cores, math.ceil(n_queries * 8 * (dimensions + 4 * k) / block_bytes))
-    # A shard holds a random share of a query's neighbours, and very rarely more than this many of them.
-    depth = min(k, math.ceil(k / shards + 3 * math.sqrt(k / shards)) + 1)
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64))]
-        if shard.num_rows and block.num_rows:
-            shard = shard.sort_by("id")
-            index = ShardIndex(shard["id"].to_numpy(), _matrix(shard["vector"], dimensions), depth, probing)
-            for query_id, query in zip(block["id"].to_pylist(), _matrix(block["vector"], dimensions), strict=True):
-                ids, scores, scored = index.search(query, k, query_id if exclude_own_id else None)
-                found.append((np.full(len(ids), query_id), ids, scores, scored * (np.arange(len(ids)) == 0)))
-        columns = [np.concatenate(column) for column in zip(*found, strict=True)]
-        return pa.table(columns, ["query_id", "vec_id", "score", "n_scored"])
-
-    def dealt(rows: DataFrame, own: str, owns: int, other: str, others: int) -> DataFrame:
-        placed = rows.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(owns)).cast("int"))
-        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
-        # Searching costs far more than its bytes suggest, so the partitions must not be merged by size.
-        return copied.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "shard", "block")
-
-    tasks = dealt(indexed, "shard", shards, "block", blocks).groupBy("shard", "block")
-    tasks = tasks.cogroup(dealt(asking, "block", blocks, "shard", shards).groupBy("shard", "block"))
-    candidates = tasks.applyInArrow(search, "query_id long, vec_id long, score double, n_scored long")
-    of_query = Window.partitionBy("query_id")
-    rank = F.row_number().over(of_query.orderBy(F.desc("score"), "vec_id")).alias("rank")
-    ranked = candidates.select("query_id", rank, "vec_id", "score", F.sum("n_scored").over(of_query).alias("n_scored"))
-    return ranked.where(F.col("rank") <= k)
+    dimensions, askers = max(indexed.dimensions, asking.dimensions), pinned(asking.rows)
+    is_allowed = (F.col("query_id") != F.col("vec_id")) | F.lit(not exclude_own_id)
+
+    def search(rows: DataFrame, tables: HashTables) -> DataFrame:
+        per_core = indexed.n_rows * tables.probing.tables // vectors.sparkSession.sparkContext.defaultParallelism + 1
+        size = TaskSize(min(math.ceil(shard_values / dimensions), max(per_core, _LEAST_SHARD_ROWS)), block_queries)
+        return _merge(find_candidates(indexed.rows, rows, tables, dimensions, k + 1, size), k, is_allowed)
+
+    one_bucket = HashTables(Probing(tables=1), indexed.longest)
+    pilot = _run_pilot(indexed.rows, askers, dimensions, k, is_allowed, probing)
+    if not len(pilot.neighbours):
+        return search(askers, one_bucket)
+    tables = HashTables.fit(pilot, indexed.longest, probing)
+    log.info("With %d hashes, %d pilot queries recall %.3f", tables.hashes, len(pilot.queries), tables.recall(pilot))
+
+    found = pinned(search(askers, tables))
+    served = found.where(F.col("rank") == k).select("query_id")
+    unserved = askers.join(served, F.col("id") == F.col("query_id"), "left_anti")
+    if unserved.isEmpty():
+        return found
+    return found.join(served, "query_id", "left_semi").union(search(pinned(unserved), one_bucket))

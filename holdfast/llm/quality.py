@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import from_lists, portions, to_lists
-from holdfast.llm.frames import uniform
+from holdfast.llm.frames import lowest_draws, uniform
 from holdfast.llm.network import Network, fit_network
 from holdfast.llm.tasks import map_batches, map_texts
 from holdfast.llm.word_vectors import learn_word_vectors, pool
@@ -75,9 +75,7 @@ def _examples(texts: DataFrame, labels: DataFrame, vectors: np.ndarray, limit: i
         .where(F.col("exists") & (F.col("label") == F.col("other")))
         .select("doc_id", "label", uniform(F.lit(seed), "doc_id").alias("draw"))
     )
-    # The lowest draws lie well under this bound. Without it, every task would send ``limit`` rows to a single one.
-    lowest = known.where(F.col("draw") * known.count() < 2 * limit + 100).orderBy("draw").limit(limit)
-    chosen = texts.join(F.broadcast(lowest), "doc_id").select("draw", "label", "text")
+    chosen = texts.join(F.broadcast(lowest_draws(known, limit)), "doc_id").select("draw", "label", "text")
     rows = map_batches(chosen, pooled, "draw double, label int, features array<double>")
     return rows.groupBy("draw", "label").agg(F.max("features").alias("features")).toArrow().sort_by("draw")
 

@@ -4,12 +4,16 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from holdfast.llm import queries
+from holdfast.llm.bucket_join import TaskSize, lay_out, route
 from holdfast.llm.frames import read_corpus
-from holdfast.llm.multiprobe import Probing, ShardIndex, perturbation_sets
+from holdfast.llm.multiprobe import HashTables, Pilot, Probing
 from holdfast.llm.neighbours import nearest_neighbours
+from holdfast.llm.reranking import Shard
 from tests.compare import assert_same_rows
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -38,41 +42,93 @@ def clustered(rows: int, clusters: int, noise: float) -> np.ndarray:
     return points / np.linalg.norm(points, axis=1, keepdims=True)
 
 
-def test_perturbations_come_cheapest_first_and_never_cross_both_sides():
-    sets = perturbation_sets(3, 100)
-    assert len({tuple(row) for row in sets}) == len(sets) == 3**3
-    assert not (sets * sets[:, ::-1]).any()
-    assert (np.diff(sets @ np.arange(1, 7) ** 2) >= 0).all()
+def pilot_of(vectors: np.ndarray, rows: slice, k: int) -> Pilot:
+    nearest = np.argsort(-vectors[rows] @ vectors.T)[:, :k]
+    return Pilot(vectors[rows], np.repeat(np.arange(len(nearest)), k), vectors[nearest.ravel()])
 
 
-def test_clustered_vectors_need_only_a_small_share_to_be_scored():
+def frame_of(spark, vectors: np.ndarray):
+    return spark.createDataFrame(enumerate(vectors.tolist()), VECTORS)
+
+
+def test_buckets_are_probed_in_the_order_in_which_they_hold_neighbours():
+    # The estimate takes the projections for independent, which they nearly are in this many dimensions.
+    dimensions, distance = 400, 0.1
+    query = np.eye(1, dimensions)
+    around = query + np.random.default_rng(4).normal(size=(20_000, dimensions)) * distance / dimensions**0.5
+    around /= np.linalg.norm(around, axis=1, keepdims=True)
+    every, first = (HashTables(Probing(tables=2, probes=probes, width=2), 1, distance, 4) for probes in (100, 10))
+    assert np.array_equal(every.probes(query)[..., :10], first.probes(query))
+    assert np.array_equal(every.probes(query)[..., :1], every.buckets(query))
+    for probes, homes in zip(every.probes(query)[0], every.buckets(around)[..., 0].T, strict=True):
+        held = (homes == probes[:, None]).mean(axis=1)
+        assert len(set(probes)) == 3**4 and held.sum() > 0.9
+        assert (np.cumsum(held) > np.cumsum(np.sort(held)[::-1]) - 0.03).all()
+
+
+def test_fitted_tables_keep_their_recall_for_queries_outside_the_pilot():
+    for vectors in (clustered(6000, 100, 0.25), clustered(6000, 1, 100)):
+        tables = HashTables.fit(pilot_of(vectors, slice(256), 10), 1, Probing())
+        assert tables.hashes > 8 and tables.recall(pilot_of(vectors, slice(1000, 1500), 10)) >= 0.92
+
+
+@given(st.integers(0, 2**32), st.integers(1, 400), st.integers(1, 6))
+@settings(deadline=None)
+def test_a_shard_gives_the_best_of_exactly_the_probed_buckets(seed, n_vectors, k):
+    random = np.random.default_rng(seed)
+    vectors, asking = random.integers(-2, 3, (n_vectors, 3)), random.integers(-2, 3, (7, 3))
+    ids, keys, probes = random.permutation(n_vectors), random.integers(3, size=n_vectors), random.integers(5, size=14)
+    shard = Shard(ids, vectors.astype(float), keys, vectors @ [25, 5, 1], k)
+    best, _ = shard.search(asking, probes, np.arange(0, 15, 2))
+    for asker, (query, probed) in enumerate(zip(asking, probes.reshape(7, 2), strict=True)):
+        met = np.isin(keys, probed)
+        expected = sorted(zip(-vectors[met] @ query, ids[met], strict=True))[:k]
+        assert list(zip(-best.scores[best.askers == asker], best.ids[best.askers == asker], strict=True)) == expected
+
+
+def test_clustered_vectors_need_only_a_small_share_to_be_scored(spark):
     vectors = clustered(8000, 100, 0.25)
-    index = ShardIndex(np.arange(8000), vectors, 10, Probing())
-    hits = scored = 0
-    for key in range(50):
-        ids, _, count = index.search(vectors[key], 10, None)
-        hits, scored = hits + len(set(ids) & set(np.argsort(-vectors @ vectors[key])[:10])), scored + count
-    assert hits >= 0.9 * 500 and scored < 0.05 * 50 * 8000
+    rows = frame_of(spark, vectors)
+    found = nearest_neighbours(rows, rows.where("vec_id < 500"), 10).collect()
+    assert recall_of(found, vectors, range(500), 10) >= 0.9
+    assert np.mean([row.n_scored for row in found]) < 0.05 * 8000
+
+
+def test_a_query_visits_few_shards_and_a_crowded_bucket_is_split(spark):
+    vectors = clustered(9000, 299, 0.1)
+    vectors[::3] = vectors[0]
+    rows, size = frame_of(spark, vectors).toDF("id", "vector"), TaskSize(shard_rows=100, block_rows=10**6)
+    asking = rows.where("id < 300 and id % 3 > 0")
+    tables = HashTables.fit(pilot_of(vectors, slice(99), 5), 1, Probing(probes=32))
+    layout = lay_out(rows, asking, tables, 32, size)
+    stored = route(rows, tables.buckets, 32, layout, "shard", "block").groupBy("range", "shard").count().collect()
+    assert sum(row["count"] for row in stored) == 3 * 9000 and max(row["count"] for row in stored) < 2 * 100
+    assert route(asking, tables.probes, 32, layout, "block", "shard").count() < 0.1 * 200 * len(stored)
 
 
-def test_a_query_whose_probes_run_out_is_answered_exactly():
-    vectors = np.random.default_rng(2).normal(size=(500, 16))
-    index = ShardIndex(np.arange(500), vectors, 5, Probing(tables=1, probes_per_table=2))
-    assert index.search(-vectors[0], 5, None)[0].tolist() == np.argsort(vectors @ vectors[0])[:5].tolist()
+def test_a_query_whose_probes_run_out_is_answered_exactly(spark):
+    vectors = np.vstack([clustered(600, 20, 0.01), np.eye(1, 32)])
+    rows = frame_of(spark, vectors)
+    found = nearest_neighbours(rows, rows.where("vec_id % 10 = 0"), 5).collect()
+    stray = [row for row in found if row.query_id == 600]
+    assert recall_of(stray, vectors, range(600, 601), 5) == 1 and stray[0].n_scored == len(vectors)
+    assert recall_of(found, vectors, range(0, 601, 10), 5) >= 0.9
 
 
 def test_recall_over_many_shards_with_unequal_lengths(spark, as_if_large):
     vectors = clustered(3000, 30, 1.0) * np.random.default_rng(3).lognormal(0, 0.5, (3000, 1))
-    rows = spark.createDataFrame(enumerate(vectors.tolist()), VECTORS)
-    found = nearest_neighbours(rows, rows.where("vec_id % 50 = 0"), 10, shard_bytes=1 << 18, block_bytes=1 << 14)
+    rows = frame_of(spark, vectors)
+    asking = rows.where("vec_id % 50 = 0")
+    found = nearest_neighbours(rows, asking, 10, shard_values=32 * 300, block_queries=16)
     assert recall_of(found.collect(), vectors, range(0, 3000, 50), 10) >= 0.9
+    assert_same_rows(found, nearest_neighbours(rows.repartition(3), asking, 10))
 
 
 def test_a_third_of_all_vectors_being_equal_ties_to_the_smaller_ids(spark):
     vectors = clustered(900, 300, 1.0)
     vectors[::3] = vectors[0]
-    rows = spark.createDataFrame(enumerate(vectors.tolist()), VECTORS)
-    found = nearest_neighbours(rows, rows.where("vec_id = 6"), 4, shard_bytes=1 << 17).orderBy("rank").collect()
+    rows = frame_of(spark, vectors)
+    found = nearest_neighbours(rows, rows.where("vec_id = 6"), 4, shard_values=32 * 100).orderBy("rank").collect()
     assert [row.vec_id for row in found] == [0, 3, 9, 12]
 
 
