@@ -248,6 +248,15 @@ def test_reloaded_fold_models_give_their_stored_scores_and_score_later_months(sp
     assert_same_rows(replay.select(*replay.columns[:-2], agrees), run_sql(small_dir, expected)[1])
 
 
+def test_a_replay_can_be_written_as_it_is(spark, with_features, tmp_path):
+    backtest = Backtest(with_features)
+    backtest.run(BACKTEST_FOLDS[-2:], QUICK, features=FeatureSet(("tenure", "monthly_leads"), complete_accounts=True))
+    backtest.replay().write.parquet(f"{tmp_path}/replay")
+    replay = spark.read.parquet(f"{tmp_path}/replay")
+    agreement = replay.select("fold", "horizon", F.col("prob") == F.col("backtest_prob")).distinct()
+    assert_same_rows(agreement, [(date(2024, 3, 1), 1, True), (date(2024, 3, 1), 2, None), (date(2024, 4, 1), 1, True)])
+
+
 def test_unknown_features_and_settings_are_named():
     with pytest.raises(ValueError, match="no features named .'churn', 'tenur'"):
         FeatureSet(("tenur", "tenure", "churn"))
