@@ -108,6 +108,21 @@ def test_elimination_removes_the_dominant_feature_and_reports_the_price(planted)
     assert second.logloss_given_up == second.val_logloss - first.val_logloss > 0.05
 
 
+def test_a_refit_on_fewer_features_encodes_nothing_again_and_gives_the_same_model(planted, monkeypatch):
+    fewer, shared, passes = ["strong", "absent"], TrainingSet(planted.rows, planted.counts), []
+    alone = QUICK.fit(TrainingSet(planted.rows, planted.counts), fewer)
+    in_fixed_order = TrainingSet.in_fixed_order
+
+    def record(training, features):
+        passes.append(list(features))
+        return in_fixed_order(training, features)
+
+    monkeypatch.setattr(TrainingSet, "in_fixed_order", record)
+    QUICK.fit(shared, PLANTED)
+    assert_same_rows(QUICK.fit(shared, fewer).score(planted.rows), alone.score(planted.rows))
+    assert passes == [PLANTED]
+
+
 def test_a_fit_ignores_row_order_and_everything_in_the_validation_month(planted):
     is_altered = (F.col("period_int") == FOLD.val.first) & (F.col("account_id") > 100)
     altered = planted.rows.withColumns(
