@@ -97,20 +97,34 @@ def shapley_values(input_array: Column, leaves: list[Leaf]) -> Column:
 
     A leaf's worth is a product with one factor per input: its share if the input is withheld, else 1 or 0. The Shapley
     value of such a product is the integral of its gradient from "all withheld" to "all known" (Owen, 1972). That is
-    a polynomial, which a few Gauss-Legendre points integrate exactly.
+    a polynomial, which a few Gauss-Legendre points integrate exactly. It depends only on which of the leaf's
+    conditions a row meets, so it is worked out per combination of them unless those outnumber the rows.
     """
     points, weights = np.polynomial.legendre.leggauss(max(len(leaf.inputs) for leaf in leaves) // 2 + 1)
-    known, weights, plain_leaves = (points[:, None, None] + 1) / 2, weights / 2, list(map(tuple, leaves))
+    known, weights, (conditions, paths) = (points[:, None, None] + 1) / 2, weights / 2, distinct_conditions(leaves)
+    plain_leaves = [(leaf.log_odds, leaf.inputs, leaf.shares, path) for leaf, path in zip(leaves, paths, strict=True)]
+
+    def integrate(log_odds: float, shares: np.ndarray, is_met: np.ndarray) -> np.ndarray:
+        changes = is_met - shares
+        factors = shares + known * changes
+        others = factors.prod(axis=1, keepdims=True) / factors
+        return log_odds * changes * np.einsum("p,pir->ir", weights, others)
 
     @F.arrow_udf("array<double>")
     def contributions_of(arrays: pa.Array) -> pa.Array:
         values = arrays.flatten().to_numpy().reshape(len(arrays), -1).T.copy()
+        met = [(values[tested] > low) & (values[tested] <= high) for tested, low, high in conditions]
         found = np.zeros_like(values)
-        for _, log_odds, inputs, lows, highs, shares in plain_leaves:
-            changes = ((values[inputs] > lows) & (values[inputs] <= highs)) - shares
-            factors = shares + known * changes
-            others = factors.prod(axis=1, keepdims=True) / factors
-            found[inputs] += log_odds * changes * np.einsum("p,pir->ir", weights, others)
+        for log_odds, inputs, shares, path in filter(itemgetter(3), plain_leaves):
+            is_met, n_combinations = np.array([met[number] for number in path]), 2 ** len(path)
+            if n_combinations > len(arrays):
+                found[inputs] += integrate(log_odds, shares, is_met)
+                continue
+            bits = (1 << np.arange(len(path))[:, None]).astype(np.min_scalar_type(n_combinations))
+            combination = (is_met * bits).sum(axis=0, dtype=bits.dtype).astype(np.intp)
+            table = integrate(log_odds, shares, (np.arange(n_combinations) & bits) > 0)
+            for tested, worths in zip(inputs, table, strict=True):
+                found[tested] += worths.take(combination)
         return pa.ListArray.from_arrays(np.arange(0, found.size + 1, len(found), np.int32), found.T.ravel())
 
     return contributions_of(input_array)

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from holdfast.models import leaves
@@ -21,3 +22,18 @@ def test_a_repeated_split_is_tested_once_and_counts_in_every_tree(spark):
     rows = spark.range(2).selectExpr("int(id) AS churn", "array(double(id)) AS inputs")
     scores = 1 / (1 + np.exp(-np.array([[-0.75, 2.25], [-0.25, -0.75]])))
     assert leaves.staged_losses(rows, model, 0.25) == pytest.approx([brute_force.log_loss([0, 1], p) for p in scores])
+
+
+@pytest.mark.parametrize("n_rows", [1, 100])
+def test_contributions_are_integrated_per_combination_and_not_per_row(monkeypatch, n_rows):
+    widths, einsum = [], np.einsum
+
+    def record(subscripts, weights, others):
+        widths.append(others.shape[-1])
+        return einsum(subscripts, weights, others)
+
+    monkeypatch.setattr(np, "einsum", record)
+    monkeypatch.setattr(leaves.F, "arrow_udf", lambda _: lambda function: function)
+    found = leaves.shapley_values(pa.array([[row % 2, 7.0] for row in range(n_rows)]), stump(0, -1.0, 3.0, 0.25))
+    assert np.allclose(found.to_pylist(), [[1.0 if row % 2 else -3.0, 0.0] for row in range(n_rows)])
+    assert widths == [min(n_rows, 2)] * 2
