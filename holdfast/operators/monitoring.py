@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
-from operator import add
+from operator import add, or_
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from holdfast.operators.ordering import running_totals
 from holdfast.operators.reshape import each_value
 from holdfast.operators.splits import in_months
 from holdfast.periods import Months
+from holdfast.sources.scratch import pinned
 
 # A value must exceed an edge by more than this, so that a rounding error cannot move it to the next bin.
 EDGE_TOLERANCE = 1e-9
@@ -22,33 +25,84 @@ EDGE_TOLERANCE = 1e-9
 # Stands in for smaller shares of a bin, since an empty one would make the index infinite.
 SMALLEST_SHARE = 1e-4
 
+# Quantiles are first located in cells that are about 1% wide. Values beyond the limit share the outermost two.
+_CELLS_PER_ROOT_UNIT = 1024
+_CELL_LIMIT = 1e30
+
+
+def _cell(value: Column) -> Column:
+    """A whole number that never falls as ``value`` rises. It comes from a 16th root, which costs less than a log."""
+    root = F.sqrt(F.sqrt(F.sqrt(F.sqrt(F.least(F.abs(value), F.lit(_CELL_LIMIT))))))
+    return F.floor(root * F.when(value < 0, -_CELLS_PER_ROOT_UNIT).otherwise(_CELLS_PER_ROOT_UNIT))
+
 
 def _quantile_edges(rows: DataFrame, features: Sequence[str], bins: int) -> DataFrame:
-    """Per ``position`` of a feature with values: the exact ``edges`` at which each share of them is reached."""
-    values = rows.select(each_value(features)).dropna()
-    counted = values.groupBy("position", "value").agg(F.count("*").alias("copies"))
-    so_far, total = F.col("copies_so_far"), F.col("copies_total")
-    edges = (F.min(F.when(so_far * bins >= total * number, F.col("value"))) for number in range(1, bins))
-    ranked = running_totals(counted, ["position"], ["value"], ["copies"])
+    """Per ``position`` of a feature with values: the exact ``edges`` at which each share of them is reached.
+
+    One pass counts the values per cell, and a second sorts only those of the cells in which an edge lies.
+    """
+    values = rows.select(each_value(features)).dropna().withColumn("cell", _cell(F.col("value")))
+    before, total, ascending = F.col("before"), F.col("total"), Window.partitionBy("position").orderBy("cell")
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def reaches(count: Column, number: int) -> Column:
+        return count * bins >= total * number
+
+    crossings = (~reaches(before, number) & reaches(before + F.col("count"), number) for number in range(1, bins))
+    cells = (
+        values.groupBy("position", "cell")
+        .count()
+        .withColumns({"before": F.sum("count").over(ascending) - F.col("count"), "total": F.sum("count").over(whole)})
+        .where(reduce(or_, crossings))
+    )
+    # At most one row per feature and edge.
+    near_edges = values.join(F.broadcast(pinned(cells)), ["position", "cell"])
+    counted = near_edges.groupBy("position", "before", "total", "value").agg(F.count("*").alias("copies"))
+    so_far = before + F.col("copies_so_far")
+    edges = (F.min(F.when(reaches(so_far, number), F.col("value"))) for number in range(1, bins))
+    ranked = running_totals(counted, ["position", "before"], ["value"], ["copies"])
     return ranked.groupBy("position").agg(F.array(*edges).alias("edges"))
 
 
+def _count_bins(rows: DataFrame, features: Sequence[str], edges: Mapping[int, list[float]], bins: int) -> DataFrame:
+    """Per task, month and ``position`` of a feature: the ``sizes`` of its bins, with that of the nulls last."""
+    cuts = [np.array(edges.get(position, []), float)[:, None] for position in range(len(features))]
+    schema = pa.schema({"period_int": pa.int32(), "position": pa.int32(), "sizes": pa.list_(pa.int64())})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {}
+        for batch in batches:
+            months = batch.column(0).dictionary_encode(null_encoding="encode")
+            offsets, found = months.indices.to_numpy() * (bins + 1), []
+            for column, cut in zip(batch.columns[1:], cuts, strict=True):
+                # Counted from the top, so that NaN exceeds every edge, as it does in Spark.
+                exceeded = len(cut) - (column.to_numpy(zero_copy_only=False) - cut <= EDGE_TOLERANCE).sum(axis=0)
+                numbers = np.where(column.is_null().to_numpy(zero_copy_only=False), bins, exceeded)
+                found.append(np.bincount(offsets + numbers, minlength=len(months.dictionary) * (bins + 1)))
+            by_month = np.reshape(found, (len(cuts), len(months.dictionary), bins + 1)).swapaxes(0, 1)
+            for period, sizes in zip(months.dictionary.to_pylist(), by_month, strict=True):
+                totals[period] = totals.get(period, 0) + sizes
+        for period, sizes in totals.items():
+            yield pa.record_batch([[period] * len(cuts), list(range(len(cuts))), sizes.tolist()], schema=schema)
+
+    values = (F.col(name).cast("double").alias(f"value_{position}") for position, name in enumerate(features))
+    return rows.select("period_int", *values).mapInArrow(count, "period_int int, position int, sizes array<bigint>")
+
+
 def population_stability(rows: DataFrame, features: Sequence[str], baseline: Months, bins: int = 10) -> DataFrame:
     """Per feature and month: its rows, its nulls and the population stability index ``psi`` against ``baseline``.
 
     The bins are cut at exact quantiles of the baseline months, and nulls have one more bin. An index above 0.25 is
-    commonly taken for a real shift. There are no rows if the baseline has none. ``rows`` is read twice.
+    commonly taken for a real shift. There are no rows if the baseline has none. ``rows`` is read three times.
     """
     # One row per feature.
-    edges = F.broadcast(_quantile_edges(rows.where(in_months(baseline)), features, bins))
-    exceeded = (indicator(F.col("value") - F.col("edges")[place] > EDGE_TOLERANCE) for place in range(bins - 1))
+    edges = dict(_quantile_edges(rows.where(in_months(baseline)), features, bins).collect())
     sizes = [f"in_bin_{number}" for number in range(bins + 1)]
     counts = (
-        rows.select("period_int", each_value(features))
-        .join(edges, "position", "left")
-        .withColumn("bin", F.when(F.isnull("value"), bins).otherwise(reduce(add, exceeded)))
+        _count_bins(rows, features, edges, bins)
         .groupBy("position", "period_int")
-        .agg(F.count("*").alias("n_rows"), *(F.count_if(F.col("bin") == n).alias(size) for n, size in enumerate(sizes)))
+        .agg(*(F.sum(F.col("sizes")[number]).alias(size) for number, size in enumerate(sizes)))
+        .withColumn("n_rows", reduce(add, map(F.col, sizes)))
     )
 
     def in_baseline(count: str) -> Column:

@@ -3,9 +3,12 @@
 import math
 from datetime import date, datetime
 
+import numpy as np
+
 from holdfast.jobs import monitoring
 from holdfast.operators.labels import build_panel
 from holdfast.operators.monitoring import population_stability
+from holdfast.operators.ordering import running_totals
 from holdfast.operators.ranking import cumulative_lift
 from holdfast.operators.reshape import literal_rows
 from holdfast.periods import Months
@@ -37,6 +40,29 @@ def test_stability_of_a_shifted_and_of_an_always_missing_feature(spark):
     assert population_stability(rows, ["shifted"], Months(202401, 202401)).isEmpty()
 
 
+def test_stability_is_exact_but_sorts_only_the_values_near_an_edge(spark, monkeypatch):
+    sorted_values = {}
+
+    def record(counted, *arguments):
+        sorted_values.update(counted.groupBy("position").count().collect())
+        return running_totals(counted, *arguments)
+
+    monkeypatch.setattr("holdfast.operators.monitoring.running_totals", record)
+    features = {"spread": "randn(1)", "crowded": "1 + rand(2) / 1e4", "vast": "randn(3) * 1e40", "tied": "id % 7 - 3"}
+    named = (f"double({values}) AS {name}" for name, values in features.items())
+    rows = spark.range(0, 20_001, 1, 2).selectExpr("int(202301 + id % 2) AS period_int", *named)
+    table, expected = rows.toPandas(), []
+    for name in features:
+        months = [np.sort(values) for _, values in table.groupby("period_int")[name]]
+        edges = months[0][[math.ceil(number * len(months[0]) / 10) - 1 for number in range(1, 10)]]
+        bins = [(values[:, None] - edges > 1e-9).sum(axis=1) for values in months]
+        old, new = (np.maximum(np.bincount(found, minlength=10) / len(found), 1e-4) for found in bins)
+        expected += [(name, JANUARY, 0.0), (name, FEBRUARY, float((new - old) @ np.log(new / old)))]
+    stability = population_stability(rows, list(features), Months(202301, 202301))
+    assert_same_rows(stability.select("feature", "month_period", "psi"), expected)
+    assert sorted_values[0] < 1000
+
+
 def test_predictions_are_confirmed_revised_filled_or_unmatched(spark, workspace):
     snapshots = [snapshot(account_id, 202301) for account_id in (1, 2, 3)]
     panel = build_panel(raw_tables(spark, snapshots=snapshots, withdrawals=[request(1, "2023-02-09")]))
