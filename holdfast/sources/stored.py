@@ -34,6 +34,11 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A CSV file whose fields may hold line breaks cannot be split, so one task has to read all of it.
+CSV_ROWS_PER_FILE = 200_000
+
+_WRITE_OPTIONS = {"csv": {"maxRecordsPerFile": CSV_ROWS_PER_FILE}}
+
 _UNPARTITIONED = ""
 
 
@@ -182,12 +187,13 @@ class StoredTable:
         write = f"write={self.version() + 1:06d}-{uuid.uuid4().hex[:8]}"
         folder = f"{self.root}/{write}"
         self._own_writes.append(folder)
+        options = self._options | _WRITE_OPTIONS.get(self.file_format, {})
         if not self.partition_by:
-            rows.write.save(folder, self.file_format, **self._options)
+            rows.write.save(folder, self.file_format, **options)
             return {_UNPARTITIONED: write}
         if self.rebalance:
             rows = rows.hint("rebalance", self.partition_by)
-        rows.write.save(folder, self.file_format, partitionBy=self.partition_by, **self._options)
+        rows.write.save(folder, self.file_format, partitionBy=self.partition_by, **options)
         return {name: write for name in self._files.names(folder) if name.startswith(f"{self.partition_by}=")}
 
     def _publish(self, version: int, schema: StructType, folders: dict[str, str], notes: dict[str, Any]) -> None:
