@@ -1,8 +1,15 @@
 """How much data the jobs move, and how much of it falls to one task."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from holdfast.jobs.exports import export_predictions
+from holdfast.jobs.features import store_features
+from holdfast.jobs.panel import prepare_panel
+from holdfast.sources.inputs import read_raw
 
 
 def test_a_large_export_is_read_back_in_pieces(spark, workspace):
@@ -17,3 +24,18 @@ def test_a_large_export_is_read_back_in_pieces(spark, workspace):
     export_predictions(run, workspace)
     per_file = workspace.predictions.read().select(F.input_file_name().alias("file")).groupBy("file").count()
     assert sorted(n_rows for _, n_rows in per_file.collect()) == [50_000, 200_000]
+
+
+def test_the_stages_are_stored_compactly_and_without_a_shuffle_of_their_own(spark, small_dir, workspace, monkeypatch):
+    raw, plans, save = read_raw(spark, small_dir), [], DataFrameWriter.save
+
+    def record(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().optimizedPlan().toString())
+        save(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", record)
+    prepare_panel(raw, workspace)
+    store_features(raw.accounts, workspace)
+    assert ["RebalancePartitions" in plan for plan in plans] == [False, False]
+    files = Path(workspace.root).rglob("part-*.parquet")
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
