@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from holdfast.functions.dates import period_month
 from holdfast.functions.numeric import indicator
 from holdfast.operators.ordering import running_totals
-from holdfast.operators.reshape import each_value
 from holdfast.operators.splits import in_months
+from holdfast.operators.value_counts import partial_value_counts
 from holdfast.periods import Months
 from holdfast.sources.scratch import pinned
 
@@ -41,23 +41,35 @@ def _quantile_edges(rows: DataFrame, features: Sequence[str], bins: int) -> Data
 
     One pass counts the values per cell, and a second sorts only those of the cells in which an edge lies.
     """
-    values = rows.select(each_value(features)).dropna().withColumn("cell", _cell(F.col("value")))
+    cell = _cell(F.col("value"))
     before, total, ascending = F.col("before"), F.col("total"), Window.partitionBy("position").orderBy("cell")
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
+    def cell_of(values: np.ndarray) -> np.ndarray:
+        """Exactly :func:`_cell`, since square roots are rounded in the same way everywhere."""
+        root = np.sqrt(np.sqrt(np.sqrt(np.sqrt(np.minimum(np.abs(values), _CELL_LIMIT)))))
+        return np.floor(np.copysign(root, values) * _CELLS_PER_ROOT_UNIT)
+
     def reaches(count: Column, number: int) -> Column:
         return count * bins >= total * number
 
     crossings = (~reaches(before, number) & reaches(before + F.col("count"), number) for number in range(1, bins))
-    cells = (
-        values.groupBy("position", "cell")
-        .count()
+    cells = pinned(
+        partial_value_counts(rows, features, cell_of)
+        .groupBy("position", cell.alias("cell"))
+        .agg(F.sum("copies").alias("count"))
         .withColumns({"before": F.sum("count").over(ascending) - F.col("count"), "total": F.sum("count").over(whole)})
         .where(reduce(or_, crossings))
     )
     # At most one row per feature and edge.
-    near_edges = values.join(F.broadcast(pinned(cells)), ["position", "cell"])
-    counted = near_edges.groupBy("position", "before", "total", "value").agg(F.count("*").alias("copies"))
+    wanted = dict(cells.groupBy("position").agg(F.collect_list("cell")).collect())
+
+    def is_near_edge(position: int, values: np.ndarray) -> np.ndarray:
+        return np.isin(cell_of(values), wanted.get(position, []))
+
+    candidates = partial_value_counts(rows, features, is_wanted=is_near_edge).withColumn("cell", cell)
+    near_edges = candidates.join(F.broadcast(cells), ["position", "cell"])
+    counted = near_edges.groupBy("position", "before", "total", "value").agg(F.sum("copies").alias("copies"))
     so_far = before + F.col("copies_so_far")
     edges = (F.min(F.when(reaches(so_far, number), F.col("value"))) for number in range(1, bins))
     ranked = running_totals(counted, ["position", "before"], ["value"], ["copies"])

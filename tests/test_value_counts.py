@@ -7,6 +7,8 @@ import pytest
 
 from holdfast.models.encoding import bucket_edges
 from holdfast.operators import value_counts
+from holdfast.operators.monitoring import population_stability
+from holdfast.periods import Months
 from tests.compare import assert_same_rows
 
 
@@ -49,3 +51,10 @@ def test_bucket_edges_need_no_row_per_value_and_respect_cell_borders(spark, exec
     rows = rows.selectExpr("odd", "if(odd < 0, -2, 2) AS mirrored")
     assert bucket_edges(rows, rows.columns, 31) == [[-1.0, 0.0, below_one, 1.0, 2.0], [2.0]]
     assert executed_plans and not any("posexplode" in plan for plan in executed_plans)
+
+
+def test_drift_needs_no_row_per_value(spark, executed_plans):
+    rows = spark.range(0, 100, 1, 2).selectExpr("202301 AS period_int", "id - 50 AS spread")
+    stability = population_stability(rows, ["spread"], Months(202301, 202301))
+    assert_same_rows(stability.select("n_rows", "psi"), [(100, 0.0)])
+    assert executed_plans and not any("posexplode" in plan for plan in executed_plans)
