@@ -39,3 +39,15 @@ def test_the_stages_are_stored_compactly_and_without_a_shuffle_of_their_own(spar
     assert ["RebalancePartitions" in plan for plan in plans] == [False, False]
     files = Path(workspace.root).rglob("part-*.parquet")
     assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def test_repaired_features_are_stored_in_the_order_in_which_they_are_built(spark, awkward_dir, workspace):
+    raw = read_raw(spark, awkward_dir)
+    prepare_panel(raw, workspace)
+    stored = store_features(raw.accounts, workspace, repair_flags=True)
+    files = [pq.ParquetFile(file).read().to_pydict() for file in Path(stored.root).rglob("part-*.parquet")]
+    keys = [list(zip(file["account_id"], file["month_period"], strict=True)) for file in files]
+    assert sum(map(len, keys)) == workspace.panel.read().count() > 0
+    assert all(in_file == sorted(in_file) for in_file in keys)
+    accounts = [account for file in files for account in set(file["account_id"])]
+    assert len(accounts) == len(set(accounts))
