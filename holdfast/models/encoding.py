@@ -23,6 +23,22 @@ BUCKETS = 32
 # Values are counted in cells that are 0.1% wide, so the range of a double bounds the number of cells.
 _CELLS_PER_LOG_UNIT = 1000
 
+# The JVM only interprets a method of more bytes than this.
+_LARGEST_COMPILED_METHOD = 8000
+_METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
+
+
+def apply_stages(stages: PipelineModel, rows: DataFrame) -> DataFrame:
+    """``rows`` passed through an encoder or a whole model.
+
+    Spark would encode all features in one method that is too large to be compiled. Unless the session has its own
+    limit on the size of such methods, it gets the JVM's. The limit stays set, since the rows are computed later.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_METHOD_LIMIT, None) is None:
+        settings.set(_METHOD_LIMIT, _LARGEST_COMPILED_METHOD)
+    return stages.transform(rows)
+
 
 def _derive(expressions: Mapping[str, str]) -> SQLTransformer:
     derived = ", ".join(f"{expression} AS `{name}`" for name, expression in expressions.items())

@@ -17,7 +17,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.models.encoding import INPUT_PREFIX
+from holdfast.models.encoding import INPUT_PREFIX, apply_stages
 from holdfast.models.leaves import Leaf, expected_log_odds, read_leaves, shapley_values, staged_losses
 
 
@@ -65,11 +65,11 @@ class ChurnModel:
 
     def score(self, rows: DataFrame, output: str = "prob") -> DataFrame:
         """Add each row's churn probability. Works on streams, and needs neither a label nor a shuffle."""
-        return self.pipeline.transform(rows).select(*rows.columns, self._probability().alias(output))
+        return apply_stages(self.pipeline, rows).select(*rows.columns, self._probability().alias(output))
 
     def loss_per_tree(self, rows: DataFrame) -> list[float]:
         """Boosted trees only: the log loss over labelled ``rows`` after each tree, found in one pass."""
-        encoded = self.encoder.transform(rows).select("churn", vector_to_array(F.col("features")).alias("inputs"))
+        encoded = apply_stages(self.encoder, rows).select("churn", vector_to_array(F.col("features")).alias("inputs"))
         return staged_losses(encoded, self.leaves, self.intercept)
 
     def explain(self, rows: DataFrame, kept: Sequence[str], output: str = "prob") -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.columns import ACCOUNT_MONTH, CANDIDATE_FEATURES, MODEL_FEATURES
-from holdfast.models.encoding import BUCKETS, bucket_edges, bucket_encoder
+from holdfast.models.encoding import BUCKETS, apply_stages, bucket_edges, bucket_encoder
 from holdfast.operators.features import keep_complete_accounts
 from holdfast.operators.splits import in_months
 from holdfast.periods import Months
@@ -104,7 +104,7 @@ class TrainingSet:
 
     def _bucket(self, features: Sequence[str]) -> _Bucketed:
         edges = dict(zip(features, bucket_edges(self.rows, features, BUCKETS - 1), strict=True))
-        encoded = bucket_encoder(edges, features).transform(self.in_fixed_order(features))
+        encoded = apply_stages(bucket_encoder(edges, features), self.in_fixed_order(features))
         # The metadata would have the buckets taken for unordered categories. Hundreds of jobs read these rows:
         # pinned, they survive a lost executor in the same order, and no task carries the plan that made them.
         rows = encoded.select("churn", F.col("features").alias("buckets")).withMetadata("buckets", {})
