@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.columns import MODEL_FEATURES
+from holdfast.models.boosting import BucketBoosting
 from holdfast.models.encoding import BUCKETS, standard_encoder
 from holdfast.models.model import ChurnModel
 from holdfast.models.training_set import TrainingSet
@@ -23,6 +24,9 @@ log = logging.getLogger(__name__)
 
 TREES_PER_CHECKPOINT = 20
 
+# On fewer rows, starting the Python tasks of each job costs more time than their faster sums save.
+MIN_ROWS_FOR_HISTOGRAMS = 200_000
+
 # MLlib never shrinks its first tree. Where churners hold this share of the weight, that tree still counts for little.
 CHURNER_SHARE = 0.05
 
@@ -89,7 +93,7 @@ class BoostedTrees(Learner):
         row_weight = max(training.churn_rate * (1 - training.churn_rate), 0.25 / training.n_rows)
         if self.trees * self.learning_rate < 1:
             log.warning("%d trees at rate %s will overstate a low risk of churn", self.trees, self.learning_rate)
-        return GBTClassifier(
+        classifier = GBTClassifier(
             labelCol="churn",
             weightCol="weight",
             maxIter=self.trees,
@@ -104,6 +108,9 @@ class BoostedTrees(Learner):
             seed=self.seed,
             checkpointInterval=TREES_PER_CHECKPOINT,
         )
+        if training.n_rows < MIN_ROWS_FOR_HISTOGRAMS:
+            return classifier
+        return BucketBoosting(classifier, training.n_rows, training.churners, self.churner_weight(training))
 
 
 @dataclass(frozen=True)
