@@ -72,7 +72,7 @@ def tune_and_store(
         scored = numbered[number].fit(training, features.names).score(holdout.rows)
         return scored.select(F.lit(number).alias("candidate"), "account_id", "churn", "prob")
 
-    scores = pinned(stack(training.run_fits(trial, list(numbered))))
+    scores = pinned(stack(training.run_fits(trial, list(numbered), BoostedTrees.fits_at_once)))
     losses = dict(calibration(scores, ["candidate"]).select("candidate", "logloss").collect())
     # Rounded, since the order in which tasks add up equal losses can change their last bit.
     best = min(numbered, key=lambda number: round(losses[number], 12))
