@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from holdfast.columns import RATIOS
 from holdfast.jobs.exports import export_predictions
 from holdfast.jobs.features import store_features
 from holdfast.jobs.panel import prepare_panel
@@ -51,3 +52,12 @@ def test_repaired_features_are_stored_in_the_order_in_which_they_are_built(spark
     assert all(in_file == sorted(in_file) for in_file in keys)
     accounts = [account for file in files for account in set(file["account_id"])]
     assert len(accounts) == len(set(accounts))
+
+
+def test_ratios_are_stored_without_a_dictionary(spark, awkward_dir, workspace):
+    raw = read_raw(spark, awkward_dir)
+    prepare_panel(raw, workspace)
+    files = Path(store_features(raw.accounts, workspace).root).rglob("part-*.parquet")
+    columns = [column for file in files for column in pq.read_metadata(file).row_group(0).to_dict()["columns"]]
+    with_dictionary = {column["path_in_schema"] for column in columns if column["has_dictionary_page"]}
+    assert with_dictionary and not with_dictionary & set(RATIOS)
