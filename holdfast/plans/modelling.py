@@ -83,7 +83,7 @@ def score_with_named_model(spark: SparkSession, data_dir: str, learner: Learner
     newer, older = model_name(datetime(2025, 1, 1)), model_name(datetime(2024, 12, 1))
     versions = {newer: Months.ending(202411, 6), older: Months.ending(202410, 6)}
     data = TrainingSet.of(workspace.features.read())
-    models = data.run_fits(lambda months: learner.fit(data.during(months)), list(versions.values()))
+    models = data.run_fits(learner.fit, list(map(data.during, versions.values())), learner.fits_at_once)
     for (name, months), model in zip(versions.items(), models, strict=True):
         workspace.models.save(name, model, training_notes(workspace, months, learner))
 

@@ -3,6 +3,7 @@
 import shutil
 from collections import defaultdict
 from datetime import date, datetime
+from threading import Barrier
 
 import numpy as np
 import pytest
@@ -167,6 +168,20 @@ def test_a_named_and_the_latest_model_score_the_newest_month(spark, small_dir):
     assert scores.select("account_id", "y_pred").distinct().count() > newest[1]
 
 
+def test_both_model_versions_are_fitted_side_by_side_on_large_tables(spark, small_dir, with_features, monkeypatch):
+    both_begun = Barrier(2, timeout=30)
+
+    class Waiting(BoostedTrees):
+        def fit(self, training):
+            both_begun.wait()
+            raise Stopped("models")
+
+    monkeypatch.setattr(TrainingSet, "n_tasks", 10**6)
+    monkeypatch.setattr(modelling, "workspace_with_features", lambda *_: with_features)
+    with pytest.raises(Stopped):
+        modelling.score_with_named_model(spark, small_dir, Waiting())
+
+
 def test_decay_is_reported_under_the_month_that_was_scored(spark, small_dir, prepared):
     expected = f"""
         SELECT month_period, date_diff('month', DATE '2023-09-01', month_period), count(*), sum(churn),
