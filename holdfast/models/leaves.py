@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from itertools import groupby
 from operator import and_, itemgetter
@@ -66,15 +66,39 @@ def distinct_conditions(leaves: list[Leaf]) -> tuple[list[tuple[int, float, floa
     return list(positions), paths
 
 
-def staged_losses(rows: DataFrame, leaves: list[Leaf], intercept: float) -> list[float]:
-    """The mean log loss after each tree, for rows with ``churn`` and an array of ``inputs``."""
+def _condition_test(
+    conditions: list[tuple[int, float, float]], edges: Sequence[Sequence[float]] | None
+) -> Callable[[pa.Array], list[np.ndarray]]:
+    """Tells per condition which arrays of inputs meet it. With ``edges``, the inputs are first put into buckets."""
+
+    def in_order(doubles: Sequence[float]) -> np.ndarray:
+        """Integers that compare as doubles do in a ``Bucketizer``, where -0.0 lies below 0.0."""
+        bits = np.asarray(doubles, float).view(np.int64)
+        return bits ^ ((bits >> 63) & (2**63 - 1))
+
+    def test(arrays: pa.Array) -> list[np.ndarray]:
+        values = arrays.flatten().to_numpy().reshape(len(arrays), -1).T.copy()
+        for place, own in enumerate(edges or ()):
+            values[place] = (in_order(values[place]) >= in_order(own)[:, None]).sum(axis=0, dtype=np.uint16)
+        return [(values[tested] > low) & (values[tested] <= high) for tested, low, high in conditions]
+
+    return test
+
+
+def staged_losses(
+    rows: DataFrame, leaves: list[Leaf], intercept: float, edges: Sequence[Sequence[float]] | None = None
+) -> list[float]:
+    """The mean log loss after each tree, for rows with ``churn`` and an array of ``inputs``.
+
+    With ``edges``, the trees see the number of its edges that each input reaches.
+    """
     n_trees, (conditions, paths) = leaves[-1].tree + 1, distinct_conditions(leaves)
+    test = _condition_test(conditions, edges)
     plain_leaves = [(leaf.tree, leaf.log_odds, path) for leaf, path in zip(leaves, paths, strict=True)]
 
     def sum_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = batch["inputs"].flatten().to_numpy().reshape(batch.num_rows, -1).T.copy()
-            met = [(values[tested] > low) & (values[tested] <= high) for tested, low, high in conditions]
+            met = test(batch["inputs"])
             so_far, sign, losses = np.zeros(batch.num_rows), 1.0 - 2 * batch["churn"].to_numpy(), np.zeros(n_trees)
             for tree, tree_leaves in groupby(plain_leaves, itemgetter(0)):
                 for _, log_odds, path in tree_leaves:

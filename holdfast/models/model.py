@@ -11,7 +11,7 @@ from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import ElementwiseProduct, Normalizer, VectorAssembler
+from pyspark.ml.feature import Bucketizer, ElementwiseProduct, Normalizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +30,15 @@ class SplitGain(NamedTuple):
     mean_gain: float
 
 
+class _TreeInputs(NamedTuple):
+    """After ``stages``, the array ``values`` has the inputs of ``leaves``, which ``edges`` may still have to bucket."""
+
+    stages: PipelineModel
+    values: Column
+    leaves: list[Leaf]
+    edges: list[list[float]] | None
+
+
 @dataclass(frozen=True)
 class ChurnModel:
     """An encoder of the features, a classifier and, if churners were weighted, the stages that undo that.
@@ -69,8 +78,9 @@ class ChurnModel:
 
     def loss_per_tree(self, rows: DataFrame) -> list[float]:
         """Boosted trees only: the log loss over labelled ``rows`` after each tree, found in one pass."""
-        encoded = apply_stages(self.encoder, rows).select("churn", vector_to_array(F.col("features")).alias("inputs"))
-        return staged_losses(encoded, self.leaves, self.intercept)
+        stages, values, leaves, edges = self._tree_inputs
+        inputs = apply_stages(stages, rows).select("churn", values.alias("inputs"))
+        return staged_losses(inputs, leaves, self.intercept, edges)
 
     def explain(self, rows: DataFrame, kept: Sequence[str], output: str = "prob") -> DataFrame:
         """Boosted trees only: the ``kept`` columns of each row once per ``feature``, with its ``contribution``.
@@ -112,6 +122,21 @@ class ChurnModel:
         """What the pipeline adds to the log-odds of its classifier."""
         return math.log(self.pipeline.stages[-2].getScalingVec()[1]) if self._is_corrected else 0.0
 
+    @cached_property
+    def _tree_inputs(self) -> _TreeInputs:
+        """Building the whole vector row by row costs more than the trees, so they take just the values they test."""
+        stages = self.encoder.stages
+        if len(stages) < 2 or not (isinstance(stages[-2], Bucketizer) and stages[-2].isSet("splitsArray")):
+            return _TreeInputs(self.encoder, vector_to_array(F.col("features")), self.leaves, None)
+        names, splits = stages[-2].getInputCols(), stages[-2].getSplitsArray()
+        tested = sorted({number for leaf in self.leaves for number in leaf.inputs}) or [0]
+        return _TreeInputs(
+            PipelineModel(stages[:-2]),
+            F.array(*(names[number] for number in tested)),
+            [leaf._replace(inputs=list(map(tested.index, leaf.inputs))) for leaf in self.leaves],
+            [list(splits[number])[1:-1] for number in tested],
+        )
+
     @property
     def _is_corrected(self) -> bool:
         return self.pipeline.stages[-1] is not self.classifier
