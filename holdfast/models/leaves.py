@@ -1,8 +1,9 @@
-"""What MLlib does not compute for boosted trees: the loss after each tree once corrected, and Shapley values."""
+"""Boosted trees on whole batches of rows: scores, the loss after each tree once corrected, and Shapley values."""
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from itertools import groupby
@@ -111,6 +112,26 @@ def staged_losses(
     return [loss for _, loss in sorted(sums.groupBy("tree").agg(F.sum("loss") / F.sum("n_rows")).collect())]
 
 
+def probability(
+    input_array: Column, leaves: list[Leaf], intercept: float, edges: Sequence[Sequence[float]] | None = None
+) -> Column:
+    """The probability after all trees, with ``edges`` as in :func:`staged_losses`. Equal leaves are added as one."""
+    conditions, paths = distinct_conditions(leaves)
+    test, merged = _condition_test(conditions, edges), defaultdict(float)
+    for leaf, path in zip(leaves, paths, strict=True):
+        merged[frozenset(path)] += leaf.log_odds
+
+    @F.arrow_udf("double")
+    def probability_of(arrays: pa.Array) -> pa.Array:
+        met, total = test(arrays), np.full(len(arrays), intercept)
+        for path, log_odds in merged.items():
+            total += log_odds * reduce(and_, (met[number] for number in path)) if path else log_odds
+        with np.errstate(over="ignore"):
+            return pa.array(1 / (1 + np.exp(-total)))
+
+    return probability_of(input_array)
+
+
 def expected_log_odds(leaves: list[Leaf]) -> float:
     """What the trees add when every input is withheld."""
     return math.fsum(leaf.log_odds * leaf.shares.prod() for leaf in leaves)

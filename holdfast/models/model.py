@@ -11,6 +11,7 @@ from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.feature import Bucketizer, ElementwiseProduct, Normalizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.models.encoding import INPUT_PREFIX, apply_stages
-from holdfast.models.leaves import Leaf, expected_log_odds, read_leaves, shapley_values, staged_losses
+from holdfast.models.leaves import Leaf, expected_log_odds, probability, read_leaves, shapley_values, staged_losses
 
 
 class SplitGain(NamedTuple):
@@ -74,7 +75,11 @@ class ChurnModel:
 
     def score(self, rows: DataFrame, output: str = "prob") -> DataFrame:
         """Add each row's churn probability. Works on streams, and needs neither a label nor a shuffle."""
-        return apply_stages(self.pipeline, rows).select(*rows.columns, self._probability().alias(output))
+        if not isinstance(self.classifier, GBTClassificationModel):
+            return apply_stages(self.pipeline, rows).select(*rows.columns, self._probability().alias(output))
+        stages, values, leaves, edges = self._tree_inputs
+        score = probability(values, leaves, self.intercept, edges)
+        return apply_stages(stages, rows).select(*rows.columns, score.alias(output))
 
     def loss_per_tree(self, rows: DataFrame) -> list[float]:
         """Boosted trees only: the log loss over labelled ``rows`` after each tree, found in one pass."""

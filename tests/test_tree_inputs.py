@@ -38,3 +38,8 @@ def test_losses_agree_with_the_pipeline_on_odd_values(model, expected):
     labels, scores = zip(*expected.select("churn", "own").collect(), strict=True)
     assert len(set(scores)) == 5
     assert model.loss_per_tree(expected)[-1] == pytest.approx(brute_force.log_loss(labels, scores), abs=1e-12)
+
+
+def test_scores_agree_with_the_pipeline_on_odd_values(model, expected):
+    found, own = zip(*model.score(expected).select("prob", "own").collect(), strict=True)
+    assert found == pytest.approx(own, abs=1e-12)
