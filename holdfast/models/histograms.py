@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import partial
+from functools import cache, partial
 from itertools import batched
 from operator import add
 
@@ -63,7 +63,8 @@ def packed_rows(rows: DataFrame, n_rows: int, seeds: Sequence[int], row_sample:
 def stretch_after(packed: RDD, trees: Sequence[Tree]) -> Iterator[RDD]:
     """The cached blocks with their margins after ``trees``, and with the draws of the stretch that follows."""
     shared = packed.context.broadcast(list(trees))
-    blocks = packed.map(lambda row: _unpack(row, shared.value)).persist(StorageLevel.MEMORY_AND_DISK)
+    # At any other level PySpark compresses the cache, and every job would have to expand it again.
+    blocks = packed.map(lambda row: _unpack(row, shared.value)).persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
         yield blocks
     finally:
@@ -79,7 +80,7 @@ def residual_sums(
     A histogram has the rows, their weight and their weighted residuals, each per feature and bucket. ``recent`` are
     the finished trees of this stretch.
     """
-    parts = blocks.map(partial(_sum_block, recent, churner_weight, growing, nodes))
+    parts = blocks.mapPartitions(partial(_sum_blocks, recent, churner_weight, growing, nodes))
     # No more than about 256 tasks report to one place.
     sums = parts.treeReduce(add, depth=max(1, math.ceil(math.log(blocks.getNumPartitions(), 256))))
     return [(node[:-1].reshape(3, -1, BUCKETS), float(node[-1])) for node in sums]
@@ -116,41 +117,81 @@ def _unpack(row: Row, trees: Sequence[Tree]) -> Block:
     return words, churn, draws, _add_margins(np.zeros(len(churn)), words, trees) if trees else None
 
 
-def _leaf_numbers(words: np.ndarray, tree: Tree, number: int = 0) -> np.ndarray:
+def _bucket_reader(words: np.ndarray) -> Callable[[int], np.ndarray]:
+    """Gives a feature's buckets as bytes, unpacking each feature once however many splits test it."""
+
+    @cache
+    def buckets_of(feature: int) -> np.ndarray:
+        word, place = divmod(feature, _FEATURES_PER_WORD)
+        return (words[word] >> place * _BITS).astype(np.uint8) & (2**_BITS - 1)
+
+    return buckets_of
+
+
+def _leaf_numbers(buckets_of: Callable[[int], np.ndarray], tree: Tree, number: int = 0) -> np.ndarray:
     """The leaf in which each row ends, or a single number if there is no split."""
     if (split := tree[number][1]) is None:
         return np.min_scalar_type(len(tree)).type(number)
     feature, threshold, *children = split
-    word, place = divmod(feature, _FEATURES_PER_WORD)
-    goes_left = (words[word] & ((2**_BITS - 1) << place * _BITS)) <= int(threshold) << place * _BITS
-    left, right = (_leaf_numbers(words, tree, child) for child in children)
+    goes_left = buckets_of(feature) <= int(threshold)
+    left, right = (_leaf_numbers(buckets_of, tree, child) for child in children)
     # As np.where(goes_left, left, right), which is many times slower on rows in no order.
     return right ^ (goes_left.view(np.uint8) * (left ^ right))
 
 
 def _add_margins(margins: np.ndarray, words: np.ndarray, trees: Sequence[Tree]) -> np.ndarray:
+    buckets_of = _bucket_reader(words)
     for tree in trees:
-        margins += np.array([margin for margin, _ in tree]).take(_leaf_numbers(words, tree))
+        margins += np.array([margin for margin, _ in tree]).take(_leaf_numbers(buckets_of, tree))
     return margins
 
 
-def _sums_per_bucket(words: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The rows' ``values`` added up per feature and bucket. One sweep fills the grid of two features."""
-    grids = np.zeros((len(words), _PAIRS_PER_WORD, 4**_BITS), values.dtype)
+def _add_to_grids(grids: np.ndarray, words: np.ndarray, values: np.ndarray) -> None:
+    """Add the rows' ``values`` to their cells. One sweep fills the grid of two features."""
+    shifted, cells = np.empty(len(values), words.dtype), np.empty(len(values), np.intp)
     for word, word_grids in zip(words, grids, strict=True):
         for place, grid in enumerate(word_grids):
-            np.add.at(grid, ((word >> 2 * place * _BITS) & (len(grid) - 1)).astype(np.intp), values)
-    grids = grids.reshape(-1, 2**_BITS, 2**_BITS)
-    return np.stack([grids.sum(axis=1), grids.sum(axis=2)], axis=1)[:, :, :BUCKETS].ravel()
+            np.right_shift(word, 2 * place * _BITS, out=shifted)
+            shifted &= len(grid) - 1
+            cells[:] = shifted
+            np.add.at(grid, cells, values)
+
+
+def _sums_per_bucket(grids: np.ndarray) -> np.ndarray:
+    """Per node, its grids added up per feature and bucket."""
+    grids = grids.reshape(len(grids), -1, 2**_BITS, 2**_BITS)
+    return np.stack([grids.sum(axis=2), grids.sum(axis=3)], axis=2)[..., :BUCKETS].reshape(len(grids), -1)
+
+
+def _sum_blocks(
+    recent: Sequence[Tree], churner_weight: float, growing: Tree, nodes: Sequence[int], blocks: Iterator[Block]
+) -> Iterator[np.ndarray]:
+    """The sums of a whole task. Its blocks fill the same grids, which are turned into histograms only once."""
+    grids, squares = None, np.zeros(len(nodes))
+    for block in blocks:
+        if grids is None:
+            shape = len(nodes), len(block[0]), _PAIRS_PER_WORD, 4**_BITS
+            grids = np.zeros(shape, complex), np.zeros(shape)
+        squares += _sum_block(recent, churner_weight, growing, nodes, block, *grids)
+    if grids is not None:
+        found, churned = map(_sums_per_bucket, grids)
+        yield np.column_stack([found.imag, found.imag + (churner_weight - 1) * churned, found.real, squares])
 
 
 def _sum_block(
-    recent: Sequence[Tree], churner_weight: float, growing: Tree, nodes: Sequence[int], block: Block
-) -> np.ndarray:
+    recent: Sequence[Tree],
+    churner_weight: float,
+    growing: Tree,
+    nodes: Sequence[int],
+    block: Block,
+    row_grids: np.ndarray,
+    churner_grids: np.ndarray,
+) -> list[float]:
+    """Add the block's drawn rows to the grids of their nodes, and return each node's weighted squared residuals."""
     all_words, churn, draws, margins = block
-    is_drawn, sums = (draws & (1 << len(recent))) > 0, []
-    leaves = _leaf_numbers(all_words, growing)
-    for node in nodes:
+    is_drawn, squares = (draws & (1 << len(recent))) > 0, []
+    leaves = _leaf_numbers(_bucket_reader(all_words), growing)
+    for node, of_rows, of_churners in zip(nodes, row_grids, churner_grids, strict=True):
         rows = np.flatnonzero(is_drawn & (leaves == node))
         words, is_churner = all_words.take(rows, axis=1), churn.take(rows)
         churners, signs = np.flatnonzero(is_churner), 2.0 * is_churner - 1
@@ -163,8 +204,10 @@ def _sum_block(
         # As complex numbers, the residuals and the rows are added up together.
         weighted = residuals + 1j
         weighted.real[churners] *= churner_weight
-        found = _sums_per_bucket(words, weighted)
-        churned = _sums_per_bucket(words.take(churners, axis=1), np.ones(len(churners)))
-        weights = found.imag + (churner_weight - 1) * churned
-        sums.append(np.concatenate([found.imag, weights, found.real, [(weighted.real * residuals).sum()]]))
-    return np.array(sums)
+        # Each block starts from zero, so that the rounding error does not grow with the size of the task.
+        found = np.zeros_like(of_rows)
+        _add_to_grids(found, words, weighted)
+        of_rows += found
+        _add_to_grids(of_churners, words.take(churners, axis=1), np.ones(len(churners)))
+        squares.append((weighted.real * residuals).sum())
+    return squares
