@@ -103,7 +103,10 @@ class TrainingSet:
         return bucket_encoder(found.edges, features), rows.select("churn", "features")
 
     def _bucket(self, features: Sequence[str]) -> _Bucketed:
-        edges = dict(zip(features, bucket_edges(self.rows, features, BUCKETS - 1), strict=True))
+        # Each task reports thousands of counts per feature, however few of its rows lie in these months.
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        gathered = self.rows.coalesce(cores * max(1, math.ceil(self.n_rows / (cores * MAX_ROWS_PER_TASK))))
+        edges = dict(zip(features, bucket_edges(gathered, features, BUCKETS - 1), strict=True))
         encoded = apply_stages(bucket_encoder(edges, features), self.in_fixed_order(features))
         # The metadata would have the buckets taken for unordered categories. Hundreds of jobs read these rows:
         # pinned, they survive a lost executor in the same order, and no task carries the plan that made them.

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 # A task counts about this many values at a time, which take 64 MB.
 VALUES_PER_CHUNK = 2**23
 
+# It carries at most this many counts on to its next chunk, which take 32 MB.
+MAX_HELD_COUNTS = 2**21
+
 
 def partial_value_counts(
     rows: DataFrame,
@@ -21,9 +24,9 @@ def partial_value_counts(
 ) -> DataFrame:
     """The ``copies`` of each ``value`` per ``position`` in ``names``, leaving out null and NaN.
 
-    Each chunk of rows is counted on its own, so the caller has to add the counts up. ``is_wanted(position, values)``
-    chooses the values to count. With ``cell_of``, consecutive values of one cell count as the lowest of them, and
-    a value whose cell is NaN stays on its own.
+    A task reports its counts when it ends or holds too many, so the caller has to add them up.
+    ``is_wanted(position, values)`` chooses the values to count. With ``cell_of``, consecutive values of one cell count
+    as the lowest of them, and a value whose cell is NaN stays on its own.
     """
     chunk_rows = VALUES_PER_CHUNK // max(len(names), 1)
 
@@ -38,7 +41,13 @@ def partial_value_counts(
         if held:
             yield pa.Table.from_batches(held)
 
+    def reported(held: dict[int, tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        for position, (values, copies) in held.items():
+            positions = np.full(len(values), position, np.int32)
+            yield pa.record_batch({"position": positions, "value": values, "copies": copies})
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = {}
         for chunk in chunks(batches):
             for position, column in enumerate(chunk.columns):
                 values = column.to_numpy()
@@ -48,11 +57,19 @@ def partial_value_counts(
                     values, copies = values[wanted], copies[wanted]
                 if not len(values):
                     continue
+                if position in held:
+                    values, copies = map(np.concatenate, zip(held[position], (values, copies), strict=True))
+                    order = values.argsort(kind="stable")
+                    values, copies = values[order], copies[order]
+                is_new = np.append(True, values[1:] != values[:-1])
                 if cell_of:
-                    starts = np.flatnonzero(np.diff(cell_of(values), prepend=np.nan) != 0)
-                    values, copies = values[starts], np.add.reduceat(copies, starts)
-                positions = np.full(len(values), position, np.int32)
-                yield pa.record_batch({"position": positions, "value": values, "copies": copies})
+                    is_new &= np.diff(cell_of(values), prepend=np.nan) != 0
+                starts = np.flatnonzero(is_new)
+                held[position] = values[starts], np.add.reduceat(copies, starts)
+            if sum(len(values) for values, _ in held.values()) > MAX_HELD_COUNTS:
+                yield from reported(held)
+                held = {}
+        yield from reported(held)
 
     doubles = (F.col(name).cast("double").alias(f"value_{position}") for position, name in enumerate(names))
     return rows.select(*doubles).mapInArrow(count, "position int, value double, copies bigint")

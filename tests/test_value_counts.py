@@ -43,6 +43,16 @@ def test_counts_add_up_over_chunks_and_leave_out_missing_values(spark, configure
     assert_same_rows(totals(cell_of=np.floor), [(1, -1.5, 20), (1, 2.25, 40)])
 
 
+@pytest.mark.parametrize(("most_held", "n_counts"), [(5, 5), (4, 50)])
+def test_a_task_reports_each_value_once_unless_it_holds_too_many(spark, configure, monkeypatch, most_held, n_counts):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "10"})
+    monkeypatch.setattr(value_counts, "VALUES_PER_CHUNK", 10)
+    monkeypatch.setattr(value_counts, "MAX_HELD_COUNTS", most_held)
+    counts = value_counts.partial_value_counts(spark.range(0, 100, 1, 1).selectExpr("id % 5 AS few"), ["few"])
+    assert counts.count() == n_counts
+    assert_same_rows(counts.groupBy("value").sum("copies"), [(float(value), 20) for value in range(5)])
+
+
 def test_bucket_edges_need_no_row_per_value_and_respect_cell_borders(spark, executed_plans):
     below_one = math.nextafter(1, 0)
     values = [-math.inf, -2.0, -1.0, 0.0, below_one, 1.0, 1.0001, 1.0002, 2.0, math.inf, math.nan]
