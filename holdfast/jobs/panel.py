@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ from holdfast.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
+# A task sorts its rows by month before it writes them, and this many take about 100 MB.
+ROWS_PER_WRITER = 500_000
+
 
 def panel_notes(policy: LabelPolicy, origin: Origin | None) -> dict[str, object]:
     """How a panel was labelled, and from which files if that is known. It is stored with the panel."""
@@ -32,15 +36,20 @@ def prepare_panel(
     outcomes = labels.resolve_outcomes(pinned(labels.churn_evidence(raw, policy)), policy)
     labelled = labels.label_snapshots(raw.snapshots, labels.month_labels(outcomes))
     panel = labelled.where(~labels.is_idle(policy)).select(schemas.PANEL.names)
-    workspace.panel.replace(panel, panel_notes(policy, origin))
+    counts = count_outcomes(outcomes).first()
+    labelled_rows = counts.current_rows - counts.rows_after_churn - counts.unresolved_rows
+    # Every task writes a file for every month, and a small file takes longer to create than to fill.
+    cores = workspace.spark.sparkContext.defaultParallelism
+    writers = cores * max(1, math.ceil(labelled_rows / (cores * ROWS_PER_WRITER)))
+    workspace.panel.replace(panel.coalesce(writers), panel_notes(policy, origin))
 
     # The idle rows are the remainder, which saves a second pass over the snapshots.
-    counts, panel_rows = count_outcomes(outcomes).first(), workspace.panel.read().count()
+    panel_rows = workspace.panel.read().count()
     report = {
         "panel_rows": panel_rows,
         "backfilled_labels": counts.backfilled_labels,
         "removed_accounts": counts.unresolved_accounts,
-        "removed_idle_rows": counts.current_rows - counts.rows_after_churn - counts.unresolved_rows - panel_rows,
+        "removed_idle_rows": labelled_rows - panel_rows,
     }
     log.info("Stored the panel in %s: %s", workspace.panel.root, report)
     return report

@@ -61,7 +61,8 @@ def raw_to_scores_run(spark: SparkSession, data_dir: str, learner: Learner = Boo
     """Resume a run that stopped after its feature stage, and summarise the exported predictions by month."""
     workspace = workspace_with_features(spark, data_dir)
     run_stages(data_dir, workspace, learner=learner)
-    predictions, by_month = read_predictions(workspace), ["month_period"]
+    # Both measures read the predictions, and parsing their text costs more than either.
+    predictions, by_month = pinned(read_predictions(workspace).select("month_period", "y", "y_pred")), ["month_period"]
     mean_scores = calibration(predictions, by_month, "y", "y_pred").select("month_period", "mean_score")
     return (
         ranking_quality(predictions, by_month, "y", "y_pred")

@@ -10,6 +10,8 @@ from holdfast.columns import RATIOS
 from holdfast.jobs.exports import export_predictions
 from holdfast.jobs.features import store_features
 from holdfast.jobs.panel import prepare_panel
+from holdfast.models.learners import BoostedTrees
+from holdfast.plans.modelling import raw_to_scores_run
 from holdfast.sources.inputs import read_raw
 
 
@@ -61,3 +63,17 @@ def test_ratios_are_stored_without_a_dictionary(spark, awkward_dir, workspace):
     columns = [column for file in files for column in pq.read_metadata(file).row_group(0).to_dict()["columns"]]
     with_dictionary = {column["path_in_schema"] for column in columns if column["has_dictionary_page"]}
     assert with_dictionary and not with_dictionary & set(RATIOS)
+
+
+def test_many_small_partitions_do_not_multiply_the_files_of_the_panel(spark, small_dir, workspace, configure, as_if_large):
+    cores = spark.sparkContext.defaultParallelism
+    configure({"spark.sql.shuffle.partitions": str(4 * cores)})
+    prepare_panel(read_raw(spark, small_dir), workspace)
+    months = Path(workspace.panel.root).glob("write=*/period_int=*")
+    assert 0 < max(len(list(month.glob("part-*.parquet"))) for month in months) <= cores
+
+
+def test_the_run_summary_does_not_parse_the_export_for_each_measure(spark, small_dir):
+    summary = raw_to_scores_run(spark, small_dir, BoostedTrees(trees=1))
+    assert "csv" not in summary._jdf.queryExecution().optimizedPlan().toString()
+    assert summary.where("mean_score BETWEEN 0 AND 1").count() == summary.count() > 0
