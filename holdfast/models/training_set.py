@@ -99,7 +99,11 @@ class TrainingSet:
                 found = self._bucket(features)
                 self._bucketed.append(found)
         places = list(map(list(found.edges).index, features))
-        rows = VectorSlicer(inputCol="buckets", outputCol="features", indices=places).transform(found.rows)
+        if places == list(range(len(found.edges))):
+            # A slicer would build every vector anew on each of a fit's passes over the rows.
+            rows = found.rows.withColumnRenamed("buckets", "features")
+        else:
+            rows = VectorSlicer(inputCol="buckets", outputCol="features", indices=places).transform(found.rows)
         return bucket_encoder(found.edges, features), rows.select("churn", "features")
 
     def _bucket(self, features: Sequence[str]) -> _Bucketed:
