@@ -70,17 +70,26 @@ def distinct_conditions(leaves: list[Leaf]) -> tuple[list[tuple[int, float, floa
 def _condition_test(
     conditions: list[tuple[int, float, float]], edges: Sequence[Sequence[float]] | None
 ) -> Callable[[pa.Array], list[np.ndarray]]:
-    """Tells per condition which arrays of inputs meet it. With ``edges``, the inputs are first put into buckets."""
+    """Tells per condition which arrays of inputs meet it. With ``edges``, the conditions are on their buckets."""
 
     def in_order(doubles: Sequence[float]) -> np.ndarray:
         """Integers that compare as doubles do in a ``Bucketizer``, where -0.0 lies below 0.0."""
         bits = np.asarray(doubles, float).view(np.int64)
         return bits ^ ((bits >> 63) & (2**63 - 1))
 
+    def last_value(tested: int, bucket: float) -> int:
+        """The greatest of those integers that lies in no bucket above ``bucket``."""
+        if bucket < 0:
+            return -(2**63)
+        return int(in_order(edges[tested])[int(bucket)]) - 1 if bucket < len(edges[tested]) else 2**63 - 1
+
+    if edges:
+        # A range of buckets is a range of values, so no row has to be compared with all edges.
+        conditions = [(tested, last_value(tested, low), last_value(tested, high)) for tested, low, high in conditions]
+
     def test(arrays: pa.Array) -> list[np.ndarray]:
         values = arrays.flatten().to_numpy().reshape(len(arrays), -1).T.copy()
-        for place, own in enumerate(edges or ()):
-            values[place] = (in_order(values[place]) >= in_order(own)[:, None]).sum(axis=0, dtype=np.uint16)
+        values = in_order(values) if edges else values
         return [(values[tested] > low) & (values[tested] <= high) for tested, low, high in conditions]
 
     return test

@@ -1,6 +1,8 @@
 """Work that boosted trees have in common is done once."""
 
 import math
+import tracemalloc
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -37,3 +39,18 @@ def test_contributions_are_integrated_per_combination_and_not_per_row(monkeypatc
     found = leaves.shapley_values(pa.array([[row % 2, 7.0] for row in range(n_rows)]), stump(0, -1.0, 3.0, 0.25))
     assert np.allclose(found.to_pylist(), [[1.0 if row % 2 else -3.0, 0.0] for row in range(n_rows)])
     assert widths == [min(n_rows, 2)] * 2
+
+
+def test_buckets_are_tested_without_comparing_each_value_with_every_edge():
+    edges, values = np.arange(1000.0), np.arange(-2, 1002, 0.25)
+    bounds = [-math.inf, 0.5, 1.0, 499.5, 999.5, 1000.5, math.inf]
+    conditions = [(0, low, high) for low, high in combinations(bounds, 2)]
+    test, arrays = leaves._condition_test(conditions, [edges.tolist()]), pa.array(values[:, None].tolist())
+    tracemalloc.start()
+    try:
+        met, (_, peak_bytes) = test(arrays), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    buckets = np.searchsorted(edges, values, "right")
+    assert np.array_equal(met, [(buckets > low) & (buckets <= high) for _, low, high in conditions])
+    assert peak_bytes < len(edges) * len(values) / 4
